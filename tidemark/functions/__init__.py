@@ -7,6 +7,7 @@ from tidemark.functions.common import (
     money_sum,
     month_start,
     norm_text,
+    ntz_lit,
     ratio_or_zero,
     to_ntz,
     trim_spaces,
@@ -20,6 +21,7 @@ __all__ = [
     "money_sum",
     "month_start",
     "norm_text",
+    "ntz_lit",
     "ratio_or_zero",
     "to_ntz",
     "trim_spaces",

@@ -47,6 +47,15 @@ def to_ntz(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def ntz_lit(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or ``YYYY-MM-DD HH:MM:SS`` text.
+
+    Built from text so the value never passes through the session time zone.
+    """
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_start(ts: Column | str) -> Column:
     """First instant of the calendar month of a zone-less timestamp, still zone-less."""
     return F.trunc(_col(ts).cast("date"), "month").cast("timestamp_ntz")

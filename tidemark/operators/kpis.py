@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import MONEY_TYPE, day_diff, money_sum, month_start, valid_order
+from tidemark.functions import MONEY_TYPE, day_diff, money_sum, month_start, ntz_lit, valid_order
 from tidemark.operators.marts import items_per_order, payments_per_order
 
 # Reference date for the churn and retention questions.
@@ -80,14 +80,14 @@ def average_review_score(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _last_purchase(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
     return (
-        orders.where(valid_order() & (F.col("order_purchase_at") <= F.lit(as_of).cast("timestamp_ntz")))
+        orders.where(valid_order() & (F.col("order_purchase_at") <= ntz_lit(as_of)))
         .groupBy("customer_id")
         .agg(F.max("order_purchase_at").alias("last_order_at"))
     )
 
 
 def _inactive(as_of: dt.datetime, inactive_days: int):
-    return day_diff(F.lit(as_of).cast("timestamp_ntz"), F.col("last_order_at")) > inactive_days
+    return day_diff(ntz_lit(as_of), F.col("last_order_at")) > inactive_days
 
 
 def churn_rate(orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, inactive_days: int = 90) -> DataFrame:
@@ -160,7 +160,7 @@ def retention_targets(
     ltv: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, inactive_days: int = 90, k: int = 100
 ) -> DataFrame:
     """The ``k`` inactive customers with the highest lifetime revenue."""
-    days = day_diff(F.lit(as_of).cast("timestamp_ntz"), F.col("last_order_at"))
+    days = day_diff(ntz_lit(as_of), F.col("last_order_at"))
     inactive = ltv.where(F.col("total_revenue").isNotNull()).select(
         "customer_id", "total_revenue", "last_order_at", days.alias("days_inactive")
     ).where(F.col("days_inactive") > inactive_days)
@@ -202,7 +202,7 @@ def month_category_grid(items: DataFrame, orders: DataFrame, products: DataFrame
         ).where(F.lit(False))
     months = F.explode(
         F.sequence(
-            F.lit(bounds["lo"]).cast("date"), F.lit(bounds["hi"]).cast("date"), F.expr("interval 1 month")
+            ntz_lit(bounds["lo"]).cast("date"), ntz_lit(bounds["hi"]).cast("date"), F.expr("interval 1 month")
         ).cast("array<timestamp_ntz>")
     )
     grid = cells.select("category").distinct().select("category", months.alias("order_month"))
@@ -211,7 +211,7 @@ def month_category_grid(items: DataFrame, orders: DataFrame, products: DataFrame
     )
     prior = F.lag("revenue").over(Window.partitionBy("category").orderBy("order_month"))
     return filled.select("order_month", "category", "revenue", prior.alias("prior_revenue")).where(
-        F.col("order_month") > F.lit(bounds["lo"]).cast("timestamp_ntz")
+        F.col("order_month") > ntz_lit(bounds["lo"])
     )
 
 

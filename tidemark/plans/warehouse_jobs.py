@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import features, kpis, marts
+from tidemark.operators import basket, features, kpis, marts
 from tidemark.plans.inputs import Inputs
 from tidemark.sources.warehouse import MARTS, Warehouse
 
@@ -237,3 +237,13 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return kpis.monthly_kpi_report(i.orders, i.items, i.payments, i.reviews)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return basket.bought_together(i.items, i.orders)
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return basket.recommend_products(i.items, i.orders)
