@@ -115,7 +115,7 @@ def _train_regressor(features: DataFrame, key: str, target: str, inputs: tuple[s
     train = data.where(~F.col("is_test"))
     if data.limit(min_rows).count() < min_rows or train.isEmpty():
         data.unpersist()
-        return None, data.where(F.lit(False))
+        return None, data.withColumn("prediction", F.lit(None).cast("double")).where(F.lit(False))
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
