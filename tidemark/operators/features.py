@@ -9,14 +9,35 @@ from tidemark.functions import MONEY_TYPE, day_diff, money_sum, month_start, val
 from tidemark.operators.marts import items_per_order, payments_per_order
 
 
-def customer_ltv(orders: DataFrame, items: DataFrame, payments: DataFrame, fan_out: bool = True) -> DataFrame:
+def by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with ``customer_id`` replaced by the person (``customer_unique_id``) owning it.
+
+    One person can own several customer ids; orders of ids missing from
+    ``customers`` keep their own id.
+    """
+    owners = customers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
+    joined = orders.join(owners, "customer_id", "left")
+    return joined.withColumn("customer_id", F.coalesce("customer_unique_id", "customer_id")).select(*orders.columns)
+
+
+def customer_ltv(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    fan_out: bool = True,
+    customers: DataFrame | None = None,
+) -> DataFrame:
     """Per-customer lifetime value features over valid orders.
 
     Per order, item value is multiplied by the order's payment rows and
     payment value by its item rows (``fan_out``), as a join of items to
     payments would; ``fan_out=False`` counts each once. Orders without
-    items have NULL value and are skipped by the averages.
+    items have NULL value and are skipped by the averages. With
+    ``customers``, rows are per person (``customer_unique_id``) instead of
+    per customer id.
     """
+    if customers is not None:
+        orders = by_person(orders, customers)
     items_o = items_per_order(items)
     pays_o = payments_per_order(payments)
     per_order = (
@@ -67,15 +88,18 @@ def customer_ltv(orders: DataFrame, items: DataFrame, payments: DataFrame, fan_o
     )
 
 
-def churn_prediction_dataset(orders: DataFrame, gap_days: int = 90) -> DataFrame:
+def churn_prediction_dataset(orders: DataFrame, gap_days: int = 90, customers: DataFrame | None = None) -> DataFrame:
     """Gap in days between each customer's last two valid orders, and a churn label.
 
     The label is 1 when the gap exceeds ``gap_days`` (0 for a single order).
+    With ``customers``, rows are per person (``customer_unique_id``).
     Only the newest two orders per customer are kept; Spark evaluates the
     ``row_number() <= 2`` filter as a partial top-2 on each input partition
     before the shuffle, so a customer with a huge order history sends at
     most two rows per partition to the final task.
     """
+    if customers is not None:
+        orders = by_person(orders, customers)
     newest_first = Window.partitionBy("customer_id").orderBy(F.col("order_purchase_at").desc())
     top2 = (
         orders.where(valid_order())

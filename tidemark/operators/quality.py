@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import ntz_lit
 
@@ -100,3 +101,35 @@ def source_freshness(
     return newest.select(F.lit(table_name).alias("table_name"), "max_loaded_at", age).select(
         "table_name", "max_loaded_at", "age_hours", status.alias("status")
     )
+
+
+VERIFY_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("readable", T.BooleanType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("sample_rows", T.IntegerType()),
+    ]
+)
+
+
+def verify_tables(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], sample: int = 5
+) -> DataFrame:
+    """Row count and a few sample rows of each table; failures are reported, not raised.
+
+    ``builders`` maps a table name to a function returning its DataFrame. A
+    table that cannot be built, read or counted gets ``readable`` false and
+    NULL counts. Only the count and at most ``sample`` rows per table reach
+    the driver.
+    """
+    rows = []
+    for name, build in builders.items():
+        try:
+            df = build()
+            count = df.count()
+            shown = len(df.take(sample))
+            rows.append((name, True, count, shown))
+        except Exception:
+            rows.append((name, False, None, None))
+    return spark.createDataFrame(rows, VERIFY_SCHEMA)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tidemark.operators import features, marts, profiling, quality
 from tidemark.operators.quality import NOT_NULL, UNIQUE
@@ -184,22 +183,12 @@ MODEL_INPUT_TABLES = (
     "product_review_metrics",
 )
 
-_VERIFY_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("readable", T.BooleanType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("sample_rows", T.IntegerType()),
-    ]
-)
-
 
 def verify_source_tables(spark: SparkSession, data_dir: str, sample: int = 5) -> DataFrame:
     """Count rows of each model input table and take a few sample rows.
 
     A table that cannot be built or read is reported with ``readable`` false
-    and never stops the others. Only the counts and at most ``sample`` rows
-    per table reach the driver.
+    and never stops the others.
     """
     i = Inputs(spark, data_dir)
     builders = {
@@ -212,13 +201,4 @@ def verify_source_tables(spark: SparkSession, data_dir: str, sample: int = 5) ->
         "revenue_by_seller": lambda: marts.revenue_by_seller(i.items, i.orders, i.sellers),
         "product_review_metrics": lambda: marts.product_review_metrics(i.reviews, i.items),
     }
-    rows = []
-    for name in MODEL_INPUT_TABLES:
-        try:
-            df = builders[name]()
-            count = df.count()
-            shown = len(df.take(sample))
-            rows.append((name, True, count, shown))
-        except Exception:
-            rows.append((name, False, None, None))
-    return spark.createDataFrame(rows, _VERIFY_SCHEMA)
+    return quality.verify_tables(spark, {name: builders[name] for name in MODEL_INPUT_TABLES}, sample)

@@ -247,3 +247,9 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return basket.recommend_products(i.items, i.orders)
+
+
+def customer_ltv_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value per person: customer ids of one ``customer_unique_id`` grouped together."""
+    i = Inputs(spark, data_dir)
+    return features.customer_ltv(i.orders, i.items, i.payments, customers=i.customers)
