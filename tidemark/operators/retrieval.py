@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import broadcast_if_small
+
 # Accepted knowledge-base file types.
 DEFAULT_EXTENSIONS = ("md", "txt", "sql", "yml", "yaml")
 
@@ -32,6 +34,8 @@ TOKEN_PATTERN = r"(?U)[\p{L}\p{N}_]{2,}"
 
 # Largest question block broadcast to every task for exact vector search.
 MAX_BROADCAST_QUESTIONS = 50_000
+# Largest set of question-term weights broadcast for TF-IDF scoring.
+MAX_BROADCAST_TERMS = 2_000_000
 
 
 def read_documents(files: DataFrame, extensions: Sequence[str] = DEFAULT_EXTENSIONS) -> DataFrame:
@@ -101,22 +105,28 @@ def tfidf_index(chunks: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
 def tfidf_search(postings: DataFrame, vocab: DataFrame, questions: DataFrame, k: int = 4) -> DataFrame:
     """Top ``k`` chunks per question by cosine of TF-IDF weights.
 
-    Questions with the same text are scored once and share the hits. Scores
-    are ranked after rounding to 6 decimals, ties by source then chunk.
+    Questions with the same text are scored once (keyed by their smallest
+    id) and share the hits. When the question-term weights of the batch are
+    few enough (counted first) they are broadcast, so postings are scored
+    where they lie instead of being shuffled by term - a handful of common
+    terms would otherwise pile most postings into a few tasks. Scores are
+    summed map-side per (question, chunk) and ranked after rounding to 6
+    decimals, ties by source then chunk.
     """
     asked = questions.where(F.col("question").isNotNull()).select("question_id", "question")
-    texts = asked.select("question").distinct()
-    q_weights = _unit_weights(term_counts(texts, ["question"], "question"), vocab, ["question"])
-    q_weights = q_weights.select("question", "term", F.col("weight").alias("qw"))
+    texts = asked.groupBy("question").agg(F.min("question_id").alias("qk"))
+    q_weights = _unit_weights(term_counts(texts, ["qk"], "question"), vocab, ["qk"])
+    q_weights = broadcast_if_small(q_weights.select("qk", "term", F.col("weight").alias("qw")), MAX_BROADCAST_TERMS)
     scores = (
-        q_weights.join(postings.select("term", "source", "chunk", "weight"), "term")
-        .groupBy("question", "source", "chunk")
+        postings.select("term", "source", "chunk", "weight")
+        .join(q_weights, "term")
+        .groupBy("qk", "source", "chunk")
         .agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
         .where(F.col("score") > 0)
     )
-    order = Window.partitionBy("question").orderBy(F.round("score", 6).desc(), "source", "chunk")
+    order = Window.partitionBy("qk").orderBy(F.round("score", 6).desc(), "source", "chunk")
     top = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return asked.join(top, "question").select(
+    return asked.join(texts, "question").join(top, "qk").select(
         "question_id", F.col("rank").cast("int").alias("rank"), "source", F.col("chunk").cast("int"), "score"
     )
 
