@@ -90,7 +90,15 @@ def vocabulary(chunks: DataFrame) -> DataFrame:
 
 
 def _unit_weights(tf: DataFrame, vocab: DataFrame, keys: Sequence[str]) -> DataFrame:
-    raw = tf.join(vocab.select("term", "idf"), "term").select(*keys, "term", (F.col("tf") * F.col("idf")).alias("raw"))
+    """Unit-length TF-IDF weights per ``keys``.
+
+    The vocabulary (one row per term) is broadcast when its counted size
+    allows, so the term counts of a very common term are not all shuffled
+    into one task; the norm is a window over one chunk's (or question's)
+    few terms.
+    """
+    idf = broadcast_if_small(vocab.select("term", "idf"), MAX_BROADCAST_TERMS)
+    raw = tf.join(idf, "term").select(*keys, "term", (F.col("tf") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
     return raw.select(*keys, "term", (F.col("raw") / norm).alias("weight")).where(F.col("weight") > 0)
 
