@@ -119,3 +119,23 @@ def test_vector_search_skips_bad_rows(spark):
     index = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = [(r.rank, r.vec_id) for r in retrieval.vector_search(index, index.where("vec_id = 0")).orderBy("rank").collect()]
     assert got == [(1, 0), (2, 1), (3, 5)]
+
+
+def test_embed_chunks_with_and_without_an_encoder(spark):
+    import numpy as np
+
+    chunks = spark.createDataFrame(
+        [("a.md", 0, "revenue grows"), ("a.md", 1, ""), ("b.md", 0, "churn churn falls")],
+        "source string, chunk int, text string",
+    )
+
+    # A stand-in encoder for the test: letter counts of a few characters.
+    def encoder(texts):
+        return [[t.count(c) for c in "aeiou"] for t in texts]
+
+    encoded = {(r.source, r.chunk): r.embedding for r in retrieval.embed_chunks(chunks, encoder).collect()}
+    assert np.linalg.norm(encoded[("a.md", 0)]) == pytest.approx(1.0, rel=1e-6)
+    assert encoded[("a.md", 1)] == [0.0] * 5
+    hashed = {(r.source, r.chunk): r.embedding for r in retrieval.embed_chunks(chunks).collect()}
+    assert len(hashed[("b.md", 0)]) == 4096
+    assert np.linalg.norm(hashed[("b.md", 0)]) == pytest.approx(1.0, rel=1e-6)

@@ -30,6 +30,9 @@ from tidemark.operators.model_inputs import (
 NUM_TREES = 100
 FOREST_SEED = 42
 MAX_DEPTH = 10
+# Statistics memory per training pass: a larger budget splits more nodes per
+# pass over the data; node ids are cached (and checkpointed) between passes.
+FOREST_MEMORY_MB = 1024
 TEST_SIZE = 0.2
 SPLIT_SEED = 42
 
@@ -80,6 +83,8 @@ def train_churn_model(features: DataFrame) -> Trained:
         numTrees=NUM_TREES,
         maxDepth=MAX_DEPTH,
         seed=FOREST_SEED,
+        maxMemoryInMB=FOREST_MEMORY_MB,
+        cacheNodeIds=True,
     )
     model = Pipeline(stages=[_assembler(CHURN_INPUTS), forest]).fit(train)
     predictions = churn_scores(model, data.where(F.col("is_test"))).select(
@@ -123,6 +128,8 @@ def _train_regressor(features: DataFrame, key: str, target: str, inputs: tuple[s
         maxDepth=MAX_DEPTH,
         seed=FOREST_SEED,
         featureSubsetStrategy="all",
+        maxMemoryInMB=FOREST_MEMORY_MB,
+        cacheNodeIds=True,
     )
     model = Pipeline(stages=[_assembler(inputs), forest]).fit(train)
     return model, model.transform(data.where(F.col("is_test")))
