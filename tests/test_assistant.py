@@ -88,6 +88,7 @@ def test_answers_with_a_generator_fall_back_when_empty(spark):
     chunks = spark.createDataFrame([("a.md", 0, "Churn is losing customers.")], "source string, chunk int, text string")
     hits = spark.createDataFrame([(1, 1, "a.md", 0, 1.0), (2, 1, "a.md", 0, 1.0)],
                                  "question_id long, rank int, source string, chunk int, score double")
+    # Made-up questions and a stand-in generator for the test.
     questions = spark.createDataFrame([(1, "What is churn?"), (2, "Define churn"), (3, "my password?")],
                                       "question_id long, question string")
 
@@ -137,5 +138,5 @@ def test_embed_chunks_with_and_without_an_encoder(spark):
     assert np.linalg.norm(encoded[("a.md", 0)]) == pytest.approx(1.0, rel=1e-6)
     assert encoded[("a.md", 1)] == [0.0] * 5
     hashed = {(r.source, r.chunk): r.embedding for r in retrieval.embed_chunks(chunks).collect()}
-    assert len(hashed[("b.md", 0)]) == 4096
+    assert len(hashed[("b.md", 0)]) == 256
     assert np.linalg.norm(hashed[("b.md", 0)]) == pytest.approx(1.0, rel=1e-6)

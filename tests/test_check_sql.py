@@ -4,10 +4,10 @@ import pytest
 
 from compare import compare, duckdb_connection
 from tidemark.plans import assistant_jobs, incremental_jobs, load_jobs, ml_jobs, quality_jobs, warehouse_jobs
-from tidemark.reference_sql import reference_sql
+from tidemark.check_sql import check_sql
 
 JOB_MODULES = (warehouse_jobs, ml_jobs, quality_jobs, load_jobs, incremental_jobs, assistant_jobs)
-CHECKS = reference_sql()
+CHECKS = check_sql()
 
 
 def job(name):

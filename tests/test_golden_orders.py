@@ -15,6 +15,7 @@ def ts(text):
 
 @pytest.fixture(scope="module")
 def staged(spark):
+    # Five made-up orders whose results were worked out by hand.
     orders = [
         ("o1", "c1", "delivered", "2018-01-01 23:59:00", None, None, None, "2018-01-20 00:00:00"),
         ("o2", "c1", "delivered", "2018-04-02 00:01:00", None, None, None, "2018-04-20 00:00:00"),

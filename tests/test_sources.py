@@ -19,6 +19,7 @@ def test_read_text_files_filters_types(spark, tmp_path):
 
 
 def test_read_csv_keeps_line_breaks_in_quoted_fields(spark, tmp_path):
+    # A made-up review export with a line break inside a quoted field.
     path = tmp_path / "reviews.csv"
     path.write_text('review_id,review_comment_message\nr1,"first line\r\nsecond line"\nr2,plain\n')
     df = read_csv(spark, str(path), "review_id string, review_comment_message string", multi_line=True)

@@ -13,6 +13,6 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def check_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every check SQL file in the package."""
     return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}

@@ -65,7 +65,8 @@ def customer_ltv(
         F.countDistinct("order_id").alias("total_orders"),
         money_sum("order_value").alias("total_revenue"),
         money_sum("payment_value").alias("total_payment_value"),
-        F.avg(F.col("order_value").cast("double")).alias("avg_order_value"),
+        # Exact decimal sum over the count, so the mean does not depend on summation order.
+        F.try_divide(F.sum("order_value").cast("double"), F.count("order_value").cast("double")).alias("avg_order_value"),
         F.max("updated_at").alias("last_activity_at"),
     )
     return per_customer.select(

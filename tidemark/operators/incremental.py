@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_lit
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators.staging import ORDER_COLUMNS
 from tidemark.session import ensure_checkpoint_dir
 
@@ -125,6 +126,26 @@ def _swap_in(spark: SparkSession, staged_path: str, target_path: str, partition_
     _touch(spark, f"{staged_path}/_APPLIED")
 
 
+def touched_partitions(existing: DataFrame, updates: DataFrame, keys: list[str], partition_col: str) -> list:
+    """Partition values an upsert must rewrite: those of the updates and of the keys' stored rows.
+
+    Only the key and partition columns of the stored table are read to find
+    where updated keys live now; the result is one value per partition
+    (a month), so it is collected and used as a literal partition filter.
+    """
+    upd_keys = broadcast_if_small(updates.select(*keys))
+    old = existing.select(*keys, partition_col).join(upd_keys, keys, "left_semi").select(partition_col)
+    both = updates.select(partition_col).union(old).distinct()
+    return [r[0] for r in both.collect()]
+
+
+def in_partitions(partition_col: str, values: list):
+    """Filter on a list of partition values; a NULL value selects the NULL partition."""
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    return cond | F.col(partition_col).isNull() if len(present) < len(values) else cond
+
+
 def finish_pending(spark: SparkSession, target_path: str, partition_col: str = PARTITION_COLUMN) -> int:
     """Re-apply staged partition rewrites of ``target_path`` that never completed."""
     root = _pending_root(spark, target_path)
@@ -164,10 +185,9 @@ def upsert_partitions(
     n = upd.count()
     if n == 0:
         return 0
-    upd_keys = upd.select(*keys)
-    old_parts = existing.join(upd_keys, keys, "left_semi").select(partition_col)
-    touched = upd.select(partition_col).union(old_parts).distinct()
-    kept = existing.join(touched, partition_col, "left_semi").join(upd_keys, keys, "left_anti")
+    upd_keys = broadcast_if_small(upd.select(*keys))
+    touched = touched_partitions(existing, upd, keys, partition_col)
+    kept = existing.where(in_partitions(partition_col, touched)).join(upd_keys, keys, "left_anti")
     content = kept.unionByName(upd.select(*existing.columns))
     staged_path = f"{_pending_root(spark, target_path)}/{uuid.uuid4().hex}"
     content.write.mode("errorifexists").parquet(staged_path)

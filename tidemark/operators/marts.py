@@ -34,9 +34,10 @@ def dim_products(products: DataFrame, translation: DataFrame, translate: bool =
     """Products with a display category name and physical size.
 
     By default the product's category slug is matched against the staged
-    *English* name, as the historical model did, so slugs normally stay
-    untranslated; ``translate=True`` matches on the slug itself. The name is
-    the matched English one, else the slug, else ``'unknown'``.
+    *English* name, so slugs normally stay untranslated and published
+    figures keep their established category labels; ``translate=True``
+    matches on the slug itself. The name is the matched English one, else
+    the slug, else ``'unknown'``.
     """
     t = broadcast_if_small(translation.select(
         F.col("product_category_name").alias("t_slug"),

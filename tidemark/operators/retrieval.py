@@ -53,17 +53,17 @@ def chunk_documents(docs: DataFrame, chunk_size: int = 100, overlap: int = 10) -
 
     Windows start every ``chunk_size - overlap`` words, up to and including
     offset ``max(n - overlap - 1, 0)``; a document without words has none.
+    The window texts are built inside one array expression and only they
+    are exploded, so a long document is not copied into every window row
+    (the work stays linear in its length).
     """
     step = chunk_size - overlap
     words = docs.select("source", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("w"))
     n = F.size("w")
     starts = F.sequence(F.lit(0), F.greatest(n - overlap - 1, F.lit(0)), F.lit(step))
-    windows = words.where(n > 0).select("source", "w", F.posexplode(starts).alias("chunk", "start"))
-    return windows.select(
-        "source",
-        F.col("chunk").cast("int").alias("chunk"),
-        F.array_join(F.slice("w", F.col("start") + 1, F.lit(chunk_size)), " ").alias("text"),
-    )
+    texts = F.transform(starts, lambda s: F.array_join(F.slice(F.col("w"), s + 1, F.lit(chunk_size)), " "))
+    windows = words.where(n > 0).select("source", F.posexplode(texts).alias("chunk", "text"))
+    return windows.select("source", F.col("chunk").cast("int").alias("chunk"), "text")
 
 
 def tokens(text_col: str = "text"):
@@ -142,13 +142,15 @@ def tfidf_search(postings: DataFrame, vocab: DataFrame, questions: DataFrame, k:
 def embed_chunks(
     chunks: DataFrame,
     encoder: Callable[[list[str]], Sequence[Sequence[float]]] | None = None,
-    num_features: int = 1 << 12,
+    num_features: int = 256,
 ) -> DataFrame:
     """``source, chunk, text, embedding`` with a unit-length ``array<float>`` per chunk.
 
     With ``encoder`` (a function from a list of texts to a list of vectors,
     such as a sentence-embedding model) the texts are encoded in Arrow
-    batches. Without one, hashed term counts are L2-normalised.
+    batches. Without one, term counts hashed into ``num_features`` buckets
+    are L2-normalised; the stored vector is dense, so the bucket count is
+    kept small.
     """
     if encoder is not None:
         @F.pandas_udf("array<float>")

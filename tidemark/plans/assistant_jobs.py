@@ -68,8 +68,14 @@ def build_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _hits(spark: SparkSession, data_dir: str, questions: DataFrame, k: int = 4):
-    chunks, vocab, postings = _index(spark, data_dir)
+def stored_index(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Chunks, vocabulary and postings as last stored by an indexing run."""
+    wh = Warehouse(spark)
+    return wh.read(CHUNKS), wh.read(VOCABULARY), wh.read(POSTINGS)
+
+
+def _hits(spark: SparkSession, data_dir: str, questions: DataFrame, k: int = 4, rebuild_index: bool = True):
+    chunks, vocab, postings = _index(spark, data_dir) if rebuild_index else stored_index(spark)
     return chunks, retrieval.tfidf_search(postings, vocab, questions, k)
 
 
@@ -99,17 +105,20 @@ def answer_batch(
     data_dir: str,
     generator: Callable[..., Sequence[str]] | None = None,
     k: int = 4,
+    rebuild_index: bool = True,
 ) -> DataFrame:
     """Screen, retrieve, answer and log a batch of questions.
 
     Only safe questions reach retrieval. Every question's outcome is
-    appended to the query log; the answers are returned.
+    appended to the query log; the answers are returned. With
+    ``rebuild_index=False`` the index stored by the last indexing run is
+    searched instead of re-indexing the files first.
     """
     questions = Inputs(spark, data_dir).raw("questions")
     safe = questions.join(
         assistant.screen_questions(questions).where("is_safe").select("question_id"), "question_id", "left_semi"
     )
-    chunks, hits = _hits(spark, data_dir, safe, k)
+    chunks, hits = _hits(spark, data_dir, safe, k, rebuild_index)
     answers = assistant.answer_questions(questions, hits, chunks, generator)
     stored = Warehouse(spark).publish_table(answers, "answer_batch", comment="Answers of the latest batch.")
     Warehouse(spark).append(assistant.query_log(stored, questions), QUERY_LOG)

@@ -13,7 +13,9 @@ sizes, arrival order, replays or restarts:
   rewrites the same fact rows again.
 
 No streaming state store is used; the stored current-orders table is the
-state, partitioned by purchase month like the fact.
+state, partitioned by purchase month like the fact. A batch reads only the
+key and month columns of the state to locate its orders, then the full rows
+of those months alone.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators import marts
 from tidemark.operators.incremental import (
     PARTITION_COLUMN,
+    in_partitions,
     newest_versions,
     purchase_month,
     upsert_partitions,
@@ -54,8 +58,15 @@ def apply_batch(
     """Merge one batch of raw feed rows into the state and the fact; returns changed orders."""
     feed = stage_order_columns(raw_batch, "batch_id", "received_at").withColumn("from_feed", F.lit(1))
     incoming = newest_versions(feed, columns=STATE_COLUMNS, rank_columns=RANK_COLUMNS)
-    state = spark.read.parquet(state_path).select(*STATE_COLUMNS)
-    prior = state.join(incoming.select("order_id"), "order_id", "left_semi")
+    stored = spark.read.parquet(state_path)
+    ids = broadcast_if_small(incoming.select("order_id"))
+    months = [r[0] for r in stored.select("order_id", PARTITION_COLUMN).join(ids, "order_id", "left_semi")
+              .select(PARTITION_COLUMN).distinct().collect()]
+    prior = (
+        stored.where(in_partitions(PARTITION_COLUMN, months))
+        .join(ids, "order_id", "left_semi")
+        .select(*STATE_COLUMNS)
+    )
     merged = newest_versions(prior.unionByName(incoming), columns=STATE_COLUMNS, rank_columns=RANK_COLUMNS)
     same = [merged[c].eqNullSafe(prior[c]) for c in STATE_COLUMNS]
     cond = same[0]
