@@ -276,3 +276,47 @@ def monthly_kpi_report(orders: DataFrame, items: DataFrame, payments: DataFrame,
         "item_revenue",
         "avg_review_score",
     )
+
+
+def payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Monthly payment rows, value and value share per staged payment type, over valid orders.
+
+    Types are compared as staged (lower-cased, not trimmed), so ``'boleto '``
+    and ``'boleto'`` stay apart. The share is the type's value over the
+    month's value, NULL when the month's value is 0.
+    """
+    months = _valid_months(orders).select("order_id", "order_month")
+    per_type = (
+        payments.select("order_id", "payment_type", "payment_value")
+        .join(months, "order_id")
+        .groupBy("order_month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("payments"), money_sum("payment_value").alias("payment_value"))
+    )
+    month_total = F.sum("payment_value").over(Window.partitionBy("order_month"))
+    share = F.when(month_total != 0, F.col("payment_value").cast("double") / month_total.cast("double"))
+    return per_type.select("order_month", "payment_type", "payments", "payment_value", share.alias("value_share"))
+
+
+def review_response_time(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per review month and score: reviews, answered reviews and mean days to answer.
+
+    Reviews of valid orders only; the month is the calendar month of the
+    review's creation, and days count calendar midnights from creation to
+    answer. The mean is an exact integer sum over the count.
+    """
+    valid = orders.where(valid_order()).select("order_id")
+    scoped = reviews.join(valid, "order_id", "left_semi")
+    days = day_diff("review_answered_at", "review_created_at")
+    grouped = scoped.groupBy(month_start("review_created_at").alias("review_month"), "review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_answered_at").alias("answered"),
+        F.sum(days).alias("days"),
+        F.count(days).alias("timed"),
+    )
+    return grouped.select(
+        "review_month",
+        "review_score",
+        "reviews",
+        "answered",
+        F.try_divide(F.col("days").cast("double"), F.col("timed").cast("double")).alias("avg_response_days"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import basket, features, kpis, marts
+from tidemark.operators import basket, features, geography, kpis, marts
 from tidemark.plans.inputs import Inputs
 from tidemark.sources.warehouse import MARTS, Warehouse
 
@@ -253,3 +253,18 @@ def customer_ltv_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value per person: customer ids of one ``customer_unique_id`` grouped together."""
     i = Inputs(spark, data_dir)
     return features.customer_ltv(i.orders, i.items, i.payments, customers=i.customers)
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return kpis.payment_type_mix(i.orders, i.payments)
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return kpis.review_response_time(i.reviews, i.orders)
+
+
+def revenue_by_zip_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return geography.revenue_by_zip_region(i.orders, i.customers, i.items, i.geolocation)
