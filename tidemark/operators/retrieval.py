@@ -114,12 +114,15 @@ def tfidf_search(postings: DataFrame, vocab: DataFrame, questions: DataFrame, k:
     """Top ``k`` chunks per question by cosine of TF-IDF weights.
 
     Questions with the same text are scored once (keyed by their smallest
-    id) and share the hits. When the question-term weights of the batch are
-    few enough (counted first) they are broadcast, so postings are scored
-    where they lie instead of being shuffled by term - a handful of common
-    terms would otherwise pile most postings into a few tasks. Scores are
-    summed map-side per (question, chunk) and ranked after rounding to 6
-    decimals, ties by source then chunk.
+    id) and share the hits. Postings are first clustered by chunk, so every
+    (question, chunk) score is complete inside one task. When the
+    question-term weights of the batch are few enough (counted first) they
+    are broadcast, so the scoring needs no shuffle at all - not by term,
+    where a handful of common terms would pile most postings into a few
+    tasks, nor by (question, chunk) pair, which would move every pair. The
+    top ``k`` per question is then cut on each task before the one shuffle
+    by question. Scores are ranked after rounding to 6 decimals, ties by
+    source then chunk.
     """
     asked = questions.where(F.col("question").isNotNull()).select("question_id", "question")
     texts = asked.groupBy("question").agg(F.min("question_id").alias("qk"))
@@ -127,6 +130,7 @@ def tfidf_search(postings: DataFrame, vocab: DataFrame, questions: DataFrame, k:
     q_weights = broadcast_if_small(q_weights.select("qk", "term", F.col("weight").alias("qw")), MAX_BROADCAST_TERMS)
     scores = (
         postings.select("term", "source", "chunk", "weight")
+        .repartition("source", "chunk")
         .join(q_weights, "term")
         .groupBy("qk", "source", "chunk")
         .agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))
