@@ -77,3 +77,14 @@ def test_ingest_and_refresh_publish_every_object(spark, data_root):
     first = sorted(tuple(r) for r in spark.table("marts.customer_ltv").collect())
     load_jobs.refresh_from_raw(spark).collect()
     assert sorted(tuple(r) for r in spark.table("marts.customer_ltv").collect()) == first
+
+
+def test_cluster_settings_scale_with_input():
+    from tidemark import cluster_settings
+
+    small = cluster_settings(10 << 30)
+    large = cluster_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 4 * 1024
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert large["spark.storage.decommission.shuffleBlocks.enabled"] == "true"

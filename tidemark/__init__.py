@@ -18,6 +18,6 @@ Layout:
                   current from the order change feed.
 """
 
-from tidemark.session import ensure_checkpoint_dir, local_session
+from tidemark.session import cluster_settings, ensure_checkpoint_dir, local_session
 
-__all__ = ["ensure_checkpoint_dir", "local_session"]
+__all__ = ["cluster_settings", "ensure_checkpoint_dir", "local_session"]

@@ -70,3 +70,33 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         target = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir() or target
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of Parquet input.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    before adaptive execution coalesces the small ones; scans are split at
+    the same size; skewed join partitions are split; broadcasts stay below
+    a fixed size; and decommissioning migrates shuffle and cached blocks
+    off executors that are being lost, so finished stages need not rerun.
+    Apply them when building the cluster's session.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    size = f"{partition_bytes // (1 << 20)}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.decommission.enabled": "true",
+        "spark.storage.decommission.enabled": "true",
+        "spark.storage.decommission.shuffleBlocks.enabled": "true",
+        "spark.storage.decommission.rddBlocks.enabled": "true",
+    }
