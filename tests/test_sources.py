@@ -85,6 +85,7 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 << 30)
     large = cluster_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 4 * 1024
+    assert int(cluster_settings(10 << 40)["spark.sql.shuffle.partitions"]) == 10 * 4 * 1024
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert large["spark.storage.decommission.shuffleBlocks.enabled"] == "true"
