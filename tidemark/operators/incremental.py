@@ -172,11 +172,15 @@ def upsert_partitions(
     updates: DataFrame,
     keys: list[str],
     partition_col: str = PARTITION_COLUMN,
+    touched: list | None = None,
 ) -> int:
     """Upsert ``updates`` into the partitioned Parquet table at ``target_path``.
 
     Only partitions that receive an update, or that held an older version
-    of an updated key, are rewritten. Returns the number of update rows.
+    of an updated key, are rewritten. Callers that already know those
+    partitions pass them as ``touched``; otherwise the key and partition
+    columns of the table are read to find them. Returns the number of
+    update rows.
     """
     finish_pending(spark, target_path, partition_col)
     existing = spark.read.parquet(target_path)
@@ -186,7 +190,8 @@ def upsert_partitions(
     if n == 0:
         return 0
     upd_keys = broadcast_if_small(upd.select(*keys))
-    touched = touched_partitions(existing, upd, keys, partition_col)
+    if touched is None:
+        touched = touched_partitions(existing, upd, keys, partition_col)
     kept = existing.where(in_partitions(partition_col, touched)).join(upd_keys, keys, "left_anti")
     content = kept.unionByName(upd.select(*existing.columns))
     staged_path = f"{_pending_root(spark, target_path)}/{uuid.uuid4().hex}"

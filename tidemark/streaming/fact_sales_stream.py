@@ -13,9 +13,10 @@ sizes, arrival order, replays or restarts:
   rewrites the same fact rows again.
 
 No streaming state store is used; the stored current-orders table is the
-state, partitioned by purchase month like the fact. A batch reads only the
-key and month columns of the state to locate its orders, then the full rows
-of those months alone.
+state. It is partitioned by a hash bucket of the order id, so a batch reads
+only the buckets of its own orders. The fact is partitioned by purchase
+month; the months to rewrite are those of the changed orders' old and new
+versions, both at hand, so the fact is never scanned to find them.
 """
 
 from __future__ import annotations
@@ -38,6 +39,18 @@ from tidemark.operators.staging import ORDER_COLUMNS, stage_order_columns
 
 RANK_COLUMNS = ("from_feed", "received_at", "batch_id")
 STATE_COLUMNS = (*ORDER_COLUMNS, *RANK_COLUMNS)
+BUCKET_COLUMN = "order_bucket"
+# Hash buckets of the state table; a batch rewrites only the buckets its orders fall in.
+STATE_BUCKETS = 256
+
+
+def order_bucket(buckets: int = STATE_BUCKETS):
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def _distinct_values(df: DataFrame, column: str) -> list:
+    """The few distinct values of a partition column (months or buckets), collected."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def initialize(spark: SparkSession, snapshot: DataFrame, items: DataFrame, state_path: str, target_path: str) -> None:
@@ -47,8 +60,8 @@ def initialize(spark: SparkSession, snapshot: DataFrame, items: DataFrame, state
         F.lit(0).alias("from_feed"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.lit(None).cast("bigint").alias("batch_id"),
-    ).withColumn(PARTITION_COLUMN, purchase_month())
-    write_partitioned(state, state_path)
+    ).withColumn(BUCKET_COLUMN, order_bucket())
+    write_partitioned(state, state_path, BUCKET_COLUMN)
     write_partitioned(marts.fact_sales(items, snapshot).withColumn(PARTITION_COLUMN, purchase_month()), target_path)
 
 
@@ -60,10 +73,9 @@ def apply_batch(
     incoming = newest_versions(feed, columns=STATE_COLUMNS, rank_columns=RANK_COLUMNS)
     stored = spark.read.parquet(state_path)
     ids = broadcast_if_small(incoming.select("order_id"))
-    months = [r[0] for r in stored.select("order_id", PARTITION_COLUMN).join(ids, "order_id", "left_semi")
-              .select(PARTITION_COLUMN).distinct().collect()]
+    buckets = _distinct_values(incoming.select(order_bucket().alias(BUCKET_COLUMN)), BUCKET_COLUMN)
     prior = (
-        stored.where(in_partitions(PARTITION_COLUMN, months))
+        stored.where(in_partitions(BUCKET_COLUMN, buckets))
         .join(ids, "order_id", "left_semi")
         .select(*STATE_COLUMNS)
     )
@@ -72,13 +84,23 @@ def apply_batch(
     cond = same[0]
     for c in same[1:]:
         cond = cond & c
-    changed = merged.join(prior, cond, "left_anti").withColumn(PARTITION_COLUMN, purchase_month())
-    changed = changed.checkpoint(eager=True)
+    changed = merged.join(prior, cond, "left_anti").checkpoint(eager=True)
     if changed.isEmpty():
         return 0
+    changed_ids = broadcast_if_small(changed.select("order_id"))
+    old_versions = prior.join(changed_ids, "order_id", "left_semi")
+    months = _distinct_values(
+        changed.select(purchase_month().alias(PARTITION_COLUMN)).union(
+            old_versions.select(purchase_month().alias(PARTITION_COLUMN))
+        ),
+        PARTITION_COLUMN,
+    )
     fact_rows = marts.fact_sales(items, changed).withColumn(PARTITION_COLUMN, purchase_month())
-    upsert_partitions(spark, target_path, fact_rows, ["order_id", "order_item_id"])
-    return upsert_partitions(spark, state_path, changed, ["order_id"])
+    upsert_partitions(spark, target_path, fact_rows, ["order_id", "order_item_id"], PARTITION_COLUMN, months)
+    state_rows = changed.withColumn(BUCKET_COLUMN, order_bucket())
+    return upsert_partitions(
+        spark, state_path, state_rows, ["order_id"], BUCKET_COLUMN, _distinct_values(state_rows, BUCKET_COLUMN)
+    )
 
 
 def start(
