@@ -138,7 +138,9 @@ def tfidf_search(postings: DataFrame, vocab: DataFrame, questions: DataFrame, k:
     )
     order = Window.partitionBy("qk").orderBy(F.round("score", 6).desc(), "source", "chunk")
     top = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return asked.join(texts, "question").join(top, "qk").select(
+    # The same text may be asked very often; its ids meet their hits through
+    # a broadcast of the (counted) distinct texts and the top-k rows.
+    return asked.join(broadcast_if_small(texts, MAX_BROADCAST_TERMS), "question").join(top, "qk").select(
         "question_id", F.col("rank").cast("int").alias("rank"), "source", F.col("chunk").cast("int"), "score"
     )
 
