@@ -34,6 +34,10 @@ TOKEN_PATTERN = r"(?U)[\p{L}\p{N}_]{2,}"
 
 # Largest question block broadcast to every task for exact vector search.
 MAX_BROADCAST_QUESTIONS = 50_000
+# Inverted-file cells of approximate vector search: at most this many k-means
+# centres, trained for a fixed number of passes over the index.
+MAX_CELLS = 1024
+KMEANS_ITERATIONS = 10
 # Largest set of question-term weights broadcast for TF-IDF scoring.
 MAX_BROADCAST_TERMS = 2_000_000
 
@@ -264,7 +268,8 @@ def approx_vector_search(
 ) -> DataFrame:
     """Approximate ``k`` nearest neighbours through an inverted file of k-means cells.
 
-    Index vectors are clustered with MLlib k-means (about sqrt(n) cells);
+    Index vectors are clustered with MLlib k-means (about sqrt(n) cells, at
+    most ``MAX_CELLS`` so training stays linear in the index size);
     each question is compared exactly with the vectors of its ``probes``
     nearest cells only (by default half of the cells: embeddings spread
     evenly over the sphere need that many for about 90% recall). Returned
@@ -277,9 +282,9 @@ def approx_vector_search(
     if n == 0:
         return _rank(q.select(F.col(id_col).alias("question_vec_id"), F.lit(None).cast("bigint").alias(id_col),
                               F.lit(None).cast("double").alias("distance")).where(F.lit(False)), k, id_col)
-    n_cells = cells or max(1, int(round(n ** 0.5)))
+    n_cells = cells or min(MAX_CELLS, max(1, int(round(n ** 0.5))))
     vec = idx.select(id_col, vec_col, array_to_vector(vec_col).alias("features"))
-    model = KMeans(k=n_cells, seed=seed, featuresCol="features", predictionCol="cell").fit(vec)
+    model = KMeans(k=n_cells, seed=seed, maxIter=KMEANS_ITERATIONS, featuresCol="features", predictionCol="cell").fit(vec)
     centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     assigned = model.transform(vec).select(id_col, vec_col, "cell")
     centre_b = index.sparkSession.sparkContext.broadcast(centres)
