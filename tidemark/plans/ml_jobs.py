@@ -19,16 +19,10 @@ from tidemark.sources.warehouse import Warehouse
 
 CHURN_MODEL, LTV_MODEL, REVENUE_MODEL = "churn_model", "ltv_model", "revenue_model"
 
-# Score tables written by the scoring jobs, with the model each one needs.
-SCORE_TABLES = {
-    "customer_churn_score": CHURN_MODEL,
-    "customer_ltv_prediction": LTV_MODEL,
-    "revenue_forecast_prediction": REVENUE_MODEL,
-}
 
-
-def model_path(spark: SparkSession, name: str) -> str:
-    return f"{Warehouse(spark).root}/models/{name}"
+def model_path(spark: SparkSession, name: str, model_dir: str | None = None) -> str:
+    """Folder of a saved model: under ``model_dir``, by default ``<warehouse>/models``."""
+    return f"{(model_dir or Warehouse(spark).root + '/models').rstrip('/')}/{name}"
 
 
 def _churn_features(i: Inputs) -> DataFrame:
@@ -64,26 +58,26 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inputs.balanced_class_weights(_churn_features(Inputs(spark, data_dir)), "churn_label")
 
 
-def _save(spark: SparkSession, trained: models.Trained, name: str) -> None:
+def _save(spark: SparkSession, trained: models.Trained, name: str, model_dir: str | None) -> None:
     if trained.model is not None:
-        trained.model.write().overwrite().save(model_path(spark, name))
+        trained.model.write().overwrite().save(model_path(spark, name, model_dir))
 
 
-def _fit_churn(spark: SparkSession, data_dir: str) -> models.Trained:
+def _fit_churn(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> models.Trained:
     trained = models.train_churn_model(_churn_features(Inputs(spark, data_dir)))
-    _save(spark, trained, CHURN_MODEL)
+    _save(spark, trained, CHURN_MODEL, model_dir)
     return trained
 
 
-def _fit_ltv(spark: SparkSession, data_dir: str) -> models.Trained:
+def _fit_ltv(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> models.Trained:
     trained = models.train_ltv_model(_ltv_features(Inputs(spark, data_dir)))
-    _save(spark, trained, LTV_MODEL)
+    _save(spark, trained, LTV_MODEL, model_dir)
     return trained
 
 
-def _fit_revenue(spark: SparkSession, data_dir: str) -> models.Trained:
+def _fit_revenue(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> models.Trained:
     trained = models.train_revenue_model(_forecast_features(Inputs(spark, data_dir)))
-    _save(spark, trained, REVENUE_MODEL)
+    _save(spark, trained, REVENUE_MODEL, model_dir)
     return trained
 
 
@@ -122,9 +116,9 @@ def revenue_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.regression_metrics(_fit_revenue(spark, data_dir).predictions, "revenue", "predicted_revenue")
 
 
-def _load(spark: SparkSession, name: str) -> PipelineModel | None:
+def _load(spark: SparkSession, name: str, model_dir: str | None = None) -> PipelineModel | None:
     try:
-        return PipelineModel.load(model_path(spark, name))
+        return PipelineModel.load(model_path(spark, name, model_dir))
     except Exception:
         return None
 
@@ -171,13 +165,13 @@ def score_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 _COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Reload the three saved models and rewrite the score tables.
 
     When any model is missing nothing is scored or written and no rows
     return. One row per written table with its row count.
     """
-    loaded = {name: _load(spark, name) for name in (CHURN_MODEL, LTV_MODEL, REVENUE_MODEL)}
+    loaded = {name: _load(spark, name, model_dir) for name in (CHURN_MODEL, LTV_MODEL, REVENUE_MODEL)}
     if any(m is None for m in loaded.values()):
         return spark.createDataFrame([], _COUNT_SCHEMA)
     i = Inputs(spark, data_dir)
@@ -197,16 +191,16 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def train_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_revenue_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Whole run: verify inputs, train and save the three models, report metrics, score.
 
     One row per (model, metric). A model with no training rows is skipped
     and reports nothing.
     """
     verify_source_tables(spark, data_dir).count()
-    churn = _fit_churn(spark, data_dir)
-    ltv = _fit_ltv(spark, data_dir)
-    revenue = _fit_revenue(spark, data_dir)
+    churn = _fit_churn(spark, data_dir, model_dir)
+    ltv = _fit_ltv(spark, data_dir, model_dir)
+    revenue = _fit_revenue(spark, data_dir, model_dir)
 
     def long(df: DataFrame, model: str) -> DataFrame:
         cols = df.columns
@@ -223,7 +217,7 @@ def train_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(long(models.regression_metrics(ltv.predictions, "total_revenue", "predicted_ltv"), "ltv"))
     if revenue.model is not None:
         parts.append(long(models.regression_metrics(revenue.predictions, "revenue", "predicted_revenue"), "revenue"))
-    score_saved_models(spark, data_dir).count()
+    score_saved_models(spark, data_dir, model_dir).count()
     if not parts:
         schema = "model string, metric string, value double"
         return spark.createDataFrame([], schema)
