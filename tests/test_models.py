@@ -123,3 +123,13 @@ def test_regression_metrics(spark):
     assert r.r2 == pytest.approx(1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum())
     flat = spark.createDataFrame([(3.0, 1.0), (3.0, 2.0)], "y double, p double")
     assert models.regression_metrics(flat, "y", "p").first().r2 is None
+
+
+def test_regression_metrics_agree_with_mllib(spark, inputs):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    preds = models.train_ltv_model(inputs["ltv"]).predictions.cache()
+    ours = models.regression_metrics(preds, "total_revenue", "predicted_ltv").first()
+    for metric, value in (("mae", ours.mae), ("rmse", ours.rmse), ("r2", ours.r2)):
+        ev = RegressionEvaluator(labelCol="total_revenue", predictionCol="predicted_ltv", metricName=metric)
+        assert value == pytest.approx(ev.evaluate(preds), rel=1e-9)

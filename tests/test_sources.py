@@ -89,3 +89,20 @@ def test_cluster_settings_scale_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert large["spark.storage.decommission.shuffleBlocks.enabled"] == "true"
+
+
+def test_checks_on_stored_layers_match_fresh_checks(spark, data_root):
+    from tidemark.plans import quality_jobs
+
+    data_dir = str(data_root / "sf0.001")
+    load_jobs.refresh_warehouse(spark, data_dir).collect()
+    stored = sorted(tuple(r) for r in quality_jobs.run_stored_checks(spark).collect())
+    fresh = sorted(tuple(r) for r in quality_jobs.run_data_tests(spark, data_dir).collect())
+    assert stored == fresh and len(stored) == 55
+
+
+def test_read_csv_infers_types_without_a_schema(spark, tmp_path):
+    path = tmp_path / "sellers.csv"
+    path.write_text("seller_id,seller_zip_code_prefix,seller_city\ns1,1001,x\ns2,2002,y\n")
+    df = read_csv(spark, str(path))
+    assert dict(df.dtypes) == {"seller_id": "string", "seller_zip_code_prefix": "int", "seller_city": "string"}

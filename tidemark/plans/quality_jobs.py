@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import features, marts, profiling, quality
+from tidemark.operators import features, marts, profiling, quality, staging
 from tidemark.operators.quality import NOT_NULL, UNIQUE
 from tidemark.plans.inputs import Inputs
 from tidemark.sources.raw import RAW_TABLES
+from tidemark.sources.warehouse import MARTS, RAW, Warehouse
 
 # Reference time for the freshness check of the order change feed.
 FRESHNESS_AS_OF = dt.datetime(2024, 3, 1)
@@ -202,3 +203,26 @@ def verify_source_tables(spark: SparkSession, data_dir: str, sample: int = 5) ->
         "product_review_metrics": lambda: marts.product_review_metrics(i.reviews, i.items),
     }
     return quality.verify_tables(spark, {name: builders[name] for name in MODEL_INPUT_TABLES}, sample)
+
+
+# Mart and feature tables the declared checks read from the marts layer.
+CHECKED_MARTS = (
+    "dim_customers", "dim_products", "dim_sellers", "fact_reviews", "fact_sales", "fact_payments",
+    "revenue_summary", "revenue_by_category", "revenue_by_seller", "product_review_metrics",
+    "customer_ltv", "churn_prediction_dataset", "monthly_revenue_forecast", "order_volume_forecast",
+)
+
+
+def stored_check_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The checked tables as stored by the last load and refresh (nothing is recomputed but staging)."""
+    wh = Warehouse(spark)
+    tables = {name: wh.read(name, RAW) for name in RAW_TABLES}
+    for stg_name, (raw_name, stage) in staging.STAGERS.items():
+        tables[stg_name] = stage(tables[raw_name])
+    tables.update({name: wh.read(name, MARTS) for name in CHECKED_MARTS})
+    return tables
+
+
+def run_stored_checks(spark: SparkSession) -> DataFrame:
+    """The 55 declared checks over the stored raw and marts layers (run after a refresh)."""
+    return quality.run_checks(stored_check_tables(spark), declared_checks())
