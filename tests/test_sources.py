@@ -106,3 +106,9 @@ def test_read_csv_infers_types_without_a_schema(spark, tmp_path):
     path.write_text("seller_id,seller_zip_code_prefix,seller_city\ns1,1001,x\ns2,2002,y\n")
     df = read_csv(spark, str(path))
     assert dict(df.dtypes) == {"seller_id": "string", "seller_zip_code_prefix": "int", "seller_city": "string"}
+
+
+def test_publish_without_a_layer_uses_the_default_database(spark):
+    df = spark.createDataFrame([(1,)], "id long")
+    Warehouse(spark).publish_table(df, "plain_table", layer=None)
+    assert spark.table("plain_table").count() == 1

@@ -45,11 +45,18 @@ class Warehouse:
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
-    def path(self, name: str, layer: str = MARTS) -> str:
-        return f"{self.root}/{layer}.db/{name}"
-
-    def ensure_layer(self, layer: str) -> None:
-        """Create the layer database if absent; the name is used verbatim."""
+    def path(self, name: str, layer: str | None = MARTS) -> str:
+        """Folder of a table; tables without a layer live at the warehouse root."""
+        return f"{self.root}/{name}" if layer is None else f"{self.root}/{layer}.db/{name}"
+
+    @staticmethod
+    def qualified(name: str, layer: str | None) -> str:
+        return f"`{name}`" if layer is None else f"`{layer}`.`{name}`"
+
+    def ensure_layer(self, layer: str | None) -> None:
+        """Create the layer database if absent; the name is used verbatim (None: the default database)."""
+        if layer is None:
+            return
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{_quote(self.root)}/{layer}.db'"
         )
@@ -59,10 +66,10 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
 
-    def _register(self, name: str, layer: str, comment: str | None) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    def _register(self, name: str, layer: str | None, comment: str | None) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name, layer)}")
         self.spark.catalog.createTable(
-            f"{layer}.{name}",
+            name if layer is None else f"{layer}.{name}",
             path=self.path(name, layer),
             source="parquet",
             description=comment or "",
@@ -72,7 +79,7 @@ class Warehouse:
         self,
         df: DataFrame,
         name: str,
-        layer: str = MARTS,
+        layer: str | None = MARTS,
         comment: str | None = None,
         column_comments: Mapping[str, str] | None = None,
         partition_by: list[str] | None = None,
@@ -90,7 +97,7 @@ class Warehouse:
         writer.save(self.path(name, layer))
         self._register(name, layer, comment)
         if partition_by:
-            self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name, layer)} RECOVER PARTITIONS")
         return self.read(name, layer)
 
     def append(self, df: DataFrame, name: str, layer: str = MARTS) -> DataFrame:
