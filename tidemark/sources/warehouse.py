@@ -107,13 +107,6 @@ class Warehouse:
         self._register(name, layer, None)
         return self.read(name, layer)
 
-    def exists(self, name: str, layer: str = MARTS) -> bool:
-        path = self.path(name, layer)
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
     def read(self, name: str, layer: str = MARTS) -> DataFrame:
         """Read a stored table from its folder (works from any session)."""
         return self.spark.read.parquet(self.path(name, layer))
