@@ -118,7 +118,12 @@ def start(
     path resumes after the last committed batch.
     """
     def each(batch: DataFrame, epoch_id: int) -> None:
-        apply_batch(spark, batch, items, state_path, target_path)
+        # The batch is read several times (keys, buckets, merge); keep it for the batch's duration.
+        batch.persist()
+        try:
+            apply_batch(spark, batch, items, state_path, target_path)
+        finally:
+            batch.unpersist()
 
     return (
         feed.writeStream.foreachBatch(each)
