@@ -27,6 +27,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knowledge-base files of accepted text types."""
     return _documents(spark, data_dir)
 
 
@@ -80,23 +81,27 @@ def _hits(spark: SparkSession, data_dir: str, questions: DataFrame, k: int = 4,
 
 
 def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top four chunks per question by TF-IDF cosine."""
     questions = Inputs(spark, data_dir).raw("questions")
     return _hits(spark, data_dir, questions)[1]
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation prompt per question from its retrieved chunks."""
     questions = Inputs(spark, data_dir).raw("questions")
     chunks, hits = _hits(spark, data_dir, questions)
     return assistant.build_prompts(questions, hits, chunks)
 
 
 def extractive_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that return the retrieved chunks verbatim."""
     questions = Inputs(spark, data_dir).raw("questions")
     chunks, hits = _hits(spark, data_dir, questions)
     return assistant.extractive_answers(questions, hits, chunks)
 
 
 def screen_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safe or unsafe mark per question by the disallowed patterns."""
     return assistant.screen_questions(Inputs(spark, data_dir).raw("questions"))
 
 
@@ -126,6 +131,7 @@ def answer_batch(
 
 
 def answer_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question (extractive) and append the outcomes to the query log."""
     return answer_batch(spark, data_dir)
 
 
@@ -148,10 +154,12 @@ def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact four nearest stored vectors per question vector."""
     index, questions = _vectors(spark, data_dir)
     return retrieval.vector_search(index, questions)
 
 
 def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate four nearest stored vectors per question vector."""
     index, questions = _vectors(spark, data_dir)
     return retrieval.approx_vector_search(index, questions)

@@ -39,22 +39,27 @@ def _forecast_features(i: Inputs) -> DataFrame:
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn model inputs: labelled customers with lifetime features and ratios."""
     return _churn_features(Inputs(spark, data_dir))
 
 
 def ltv_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime-value model inputs for customers with revenue."""
     return _ltv_features(Inputs(spark, data_dir))
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue model inputs: index, month of year, difference, two-month lag."""
     return _forecast_features(Inputs(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of churn feature rows (by key hash)."""
     return model_inputs.train_test_split(_churn_features(Inputs(spark, data_dir)), "customer_id")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-label row weights that balance the churn labels."""
     return model_inputs.balanced_class_weights(_churn_features(Inputs(spark, data_dir)), "churn_label")
 
 
@@ -97,22 +102,27 @@ def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision and recall of the churn model on its test rows."""
     return models.classification_metrics(_fit_churn(spark, data_dir).predictions)
 
 
 def churn_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the churn model on its test rows."""
     return models.roc_auc(_fit_churn(spark, data_dir).predictions)
 
 
 def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with averages."""
     return models.classification_report(_fit_churn(spark, data_dir).predictions)
 
 
 def ltv_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and R squared of the lifetime-value model."""
     return models.regression_metrics(_fit_ltv(spark, data_dir).predictions, "total_revenue", "predicted_ltv")
 
 
 def revenue_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and R squared of the monthly revenue model."""
     return models.regression_metrics(_fit_revenue(spark, data_dir).predictions, "revenue", "predicted_revenue")
 
 

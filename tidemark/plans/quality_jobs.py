@@ -94,27 +94,33 @@ def declared_checks() -> list[tuple[str, str, str]]:
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The nine raw exports, schema-checked, by table name."""
     i = Inputs(spark, data_dir)
     return {name: i.raw(name) for name in RAW_TABLES}
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column profile of every raw table."""
     return profiling.profile_columns(raw_tables(spark, data_dir))
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count, names and types of every raw table."""
     return profiling.profile_shape(spark, raw_tables(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five columns with most NULLs per raw table."""
     return profiling.profile_nulls(raw_tables(spark, data_dir))
 
 
 def profile_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw columns whose values identify their table's rows."""
     return profiling.profile_candidate_keys(raw_tables(spark, data_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct counts of every raw column."""
     return profiling.approx_distinct_profile(raw_tables(spark, data_dir))
 
 

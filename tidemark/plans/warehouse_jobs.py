@@ -58,67 +58,82 @@ def publish(spark: SparkSession, df: DataFrame, name: str, layer: str = MARTS) -
 # Staging results: row-preserving views over the raw exports.
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged order snapshot: typed stamps and the last-change time per order."""
     return Inputs(spark, data_dir).orders
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged items with the exact item value (price plus freight)."""
     return Inputs(spark, data_dir).items
 
 
 def stg_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments with a lower-cased payment type."""
     return Inputs(spark, data_dir).payments
 
 
 def stg_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reviews: space-trimmed comments and typed stamps."""
     return Inputs(spark, data_dir).reviews
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged customers with trimmed, lower-cased city and state."""
     return Inputs(spark, data_dir).customers
 
 
 def stg_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sellers with trimmed, lower-cased city and state."""
     return Inputs(spark, data_dir).sellers
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged products with the length columns renamed."""
     return Inputs(spark, data_dir).products
 
 
 def stg_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged category names with trimmed, lower-cased English names."""
     return Inputs(spark, data_dir).translation
 
 
 def stg_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged zip-prefix coordinates with normalised city and state."""
     return Inputs(spark, data_dir).geolocation
 
 
 # Dimensions and facts, stored in the marts layer.
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension, stored in the marts layer."""
     return publish(spark, marts.dim_customers(Inputs(spark, data_dir).customers), "dim_customers")
 
 
 def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller dimension, stored in the marts layer."""
     return publish(spark, marts.dim_sellers(Inputs(spark, data_dir).sellers), "dim_sellers")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension with a display category and physical size."""
     i = Inputs(spark, data_dir)
     return marts.dim_products(i.products, i.translation)
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment fact, stored in the marts layer."""
     i = Inputs(spark, data_dir)
     return publish(spark, marts.fact_payments(i.payments, i.orders), "fact_payments")
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review fact, stored in the marts layer."""
     i = Inputs(spark, data_dir)
     return publish(spark, marts.fact_reviews(i.reviews, i.orders), "fact_reviews")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact (one row per item of a known order), stored in the marts layer."""
     i = Inputs(spark, data_dir)
     return publish(spark, marts.fact_sales(i.items, i.orders), "fact_sales")
 
@@ -126,26 +141,31 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # Revenue marts.
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row revenue summary over valid orders."""
     i = Inputs(spark, data_dir)
     return marts.revenue_summary(i.orders, i.items, i.payments)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, distinct orders and average order value per category."""
     i = Inputs(spark, data_dir)
     return marts.revenue_by_category(i.items, i.products, i.translation)
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, distinct orders and average order value per customer state."""
     i = Inputs(spark, data_dir)
     return marts.revenue_by_state(i.orders, i.customers, i.items)
 
 
 def revenue_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, distinct orders and average order value per seller."""
     i = Inputs(spark, data_dir)
     return marts.revenue_by_seller(i.items, i.orders, i.sellers)
 
 
 def product_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean score and poor-review share per product."""
     i = Inputs(spark, data_dir)
     return marts.product_review_metrics(i.reviews, i.items)
 
@@ -153,21 +173,25 @@ def product_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feature tables, stored in the marts layer.
 
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value features per customer, stored in the marts layer."""
     i = Inputs(spark, data_dir)
     return publish(spark, features.customer_ltv(i.orders, i.items, i.payments), "customer_ltv")
 
 
 def churn_prediction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap between each customer's last two orders and a churn label, stored."""
     i = Inputs(spark, data_dir)
     return publish(spark, features.churn_prediction_dataset(i.orders), "churn_prediction_dataset")
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly item revenue with neighbours and a naive forecast, stored."""
     i = Inputs(spark, data_dir)
     return publish(spark, features.monthly_revenue_forecast(i.items, i.orders), "monthly_revenue_forecast")
 
 
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly valid-order count with the prior month and a naive forecast, stored."""
     i = Inputs(spark, data_dir)
     return publish(spark, features.order_volume_forecast(i.orders), "order_volume_forecast")
 
@@ -175,44 +199,53 @@ def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # KPIs and business questions.
 
 def payment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payment revenue, order count and revenue per order."""
     i = Inputs(spark, data_dir)
     return kpis.payment_revenue(i.orders, i.payments)
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchasing customers per month."""
     return kpis.active_customers(Inputs(spark, data_dir).orders)
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers with more than one valid order."""
     i = Inputs(spark, data_dir)
     return kpis.repeat_purchase_rate(features.customer_ltv(i.orders, i.items, i.payments))
 
 
 def units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows of valid orders per month."""
     i = Inputs(spark, data_dir)
     return kpis.units_sold(i.items, i.orders)
 
 
 def average_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows of valid orders and their mean score."""
     i = Inputs(spark, data_dir)
     return kpis.average_review_score(i.reviews, i.orders)
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers inactive for over 90 days at the reference date."""
     return kpis.churn_rate(Inputs(spark, data_dir).orders)
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per customer state at the reference date."""
     i = Inputs(spark, data_dir)
     return kpis.churn_by_segment(i.orders, i.customers)
 
 
 def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best- and worst-selling products by units."""
     i = Inputs(spark, data_dir)
     return kpis.product_sales_rank(i.items, i.orders, i.products)
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order volume forecast for the month after the last."""
     i = Inputs(spark, data_dir)
     return kpis.next_month_forecast(
         features.monthly_revenue_forecast(i.items, i.orders), features.order_volume_forecast(i.orders)
@@ -220,31 +253,37 @@ def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred inactive customers with the highest lifetime revenue."""
     i = Inputs(spark, data_dir)
     return kpis.retention_targets(features.customer_ltv(i.orders, i.items, i.payments))
 
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue change split into category contributions."""
     i = Inputs(spark, data_dir)
     return kpis.revenue_change_drivers(i.items, i.orders, i.products)
 
 
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month growth per category, ranked within the month."""
     i = Inputs(spark, data_dir)
     return kpis.category_growth(i.items, i.orders, i.products)
 
 
 def monthly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly row of revenue, customer, product and review KPIs."""
     i = Inputs(spark, data_dir)
     return kpis.monthly_kpi_report(i.orders, i.items, i.payments, i.reviews)
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together, with support, confidence and lift."""
     i = Inputs(spark, data_dir)
     return basket.bought_together(i.items, i.orders)
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unbought products per customer, scored by co-purchase counts."""
     i = Inputs(spark, data_dir)
     return basket.recommend_products(i.items, i.orders)
 
@@ -256,15 +295,18 @@ def customer_ltv_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payment rows, value and share per payment type."""
     i = Inputs(spark, data_dir)
     return kpis.payment_type_mix(i.orders, i.payments)
 
 
 def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, answers and mean days to answer per month and score."""
     i = Inputs(spark, data_dir)
     return kpis.review_response_time(i.reviews, i.orders)
 
 
 def revenue_by_zip_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and customers per customer zip prefix, with median coordinates."""
     i = Inputs(spark, data_dir)
     return geography.revenue_by_zip_region(i.orders, i.customers, i.items, i.geolocation)
