@@ -104,9 +104,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small marker file (one line of text) through the cluster's file system."""
     fs, p, _ = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The first line of a marker file written by ``write_marker``."""
+    fs, p, jvm = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
 
 
 def _pending_root(spark: SparkSession, target_path: str) -> str:
@@ -115,15 +128,18 @@ def _pending_root(spark: SparkSession, target_path: str) -> str:
     return f"{ckpt}/pending-upserts/{name}"
 
 
-def _swap_in(spark: SparkSession, staged_path: str, target_path: str, partition_col: str) -> None:
+def _swap_in(spark: SparkSession, staged_path: str, target_path: str, partition_col: str,
+             cluster: bool = False) -> None:
     staged = spark.read.parquet(staged_path)
+    if cluster:
+        staged = staged.repartition(partition_col)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target_path)
     )
-    _touch(spark, f"{staged_path}/_APPLIED")
+    write_marker(spark, f"{staged_path}/_APPLIED")
 
 
 def touched_partitions(existing: DataFrame, updates: DataFrame, keys: list[str], partition_col: str) -> list:
@@ -173,14 +189,17 @@ def upsert_partitions(
     keys: list[str],
     partition_col: str = PARTITION_COLUMN,
     touched: list | None = None,
+    cluster: bool = False,
 ) -> int:
     """Upsert ``updates`` into the partitioned Parquet table at ``target_path``.
 
     Only partitions that receive an update, or that held an older version
     of an updated key, are rewritten. Callers that already know those
     partitions pass them as ``touched``; otherwise the key and partition
-    columns of the table are read to find them. Returns the number of
-    update rows.
+    columns of the table are read to find them. ``cluster`` writes each
+    partition from one task (one file per partition), for tables whose
+    partitions are sized to fit a task, such as hash buckets. Returns the
+    number of update rows.
     """
     finish_pending(spark, target_path, partition_col)
     existing = spark.read.parquet(target_path)
@@ -196,5 +215,5 @@ def upsert_partitions(
     content = kept.unionByName(upd.select(*existing.columns))
     staged_path = f"{_pending_root(spark, target_path)}/{uuid.uuid4().hex}"
     content.write.mode("errorifexists").parquet(staged_path)
-    _swap_in(spark, staged_path, target_path, partition_col)
+    _swap_in(spark, staged_path, target_path, partition_col, cluster)
     return n

@@ -132,9 +132,13 @@ def tfidf_search(postings: DataFrame, vocab: DataFrame, questions: DataFrame, k:
     texts = asked.groupBy("question").agg(F.min("question_id").alias("qk"))
     q_weights = _unit_weights(term_counts(texts, ["qk"], "question"), vocab, ["qk"])
     q_weights = broadcast_if_small(q_weights.select("qk", "term", F.col("weight").alias("qw")), MAX_BROADCAST_TERMS)
+    # A fixed partition count: the join multiplies each posting by the
+    # questions sharing its term, so partitions must not be coalesced by the
+    # (small) size of the postings themselves.
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scores = (
         postings.select("term", "source", "chunk", "weight")
-        .repartition("source", "chunk")
+        .repartition(tasks, "source", "chunk")
         .join(q_weights, "term")
         .groupBy("qk", "source", "chunk")
         .agg(F.sum(F.col("qw") * F.col("weight")).alias("score"))

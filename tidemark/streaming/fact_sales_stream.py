@@ -32,7 +32,9 @@ from tidemark.operators.incremental import (
     in_partitions,
     newest_versions,
     purchase_month,
+    read_marker,
     upsert_partitions,
+    write_marker,
     write_partitioned,
 )
 from tidemark.operators.staging import ORDER_COLUMNS, stage_order_columns
@@ -40,42 +42,65 @@ from tidemark.operators.staging import ORDER_COLUMNS, stage_order_columns
 RANK_COLUMNS = ("from_feed", "received_at", "batch_id")
 STATE_COLUMNS = (*ORDER_COLUMNS, *RANK_COLUMNS)
 BUCKET_COLUMN = "order_bucket"
-# Hash buckets of the state table; a batch rewrites only the buckets its orders fall in.
-STATE_BUCKETS = 256
+# The state is split into hash buckets of about this many orders (at most
+# MAX_BUCKETS); a batch rewrites only the buckets its orders fall in. The
+# count is fixed when the state is created and kept beside it.
+ORDERS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 16_384
+BUCKET_COUNT_FILE = "_bucket_count"
 
 
-def order_bucket(buckets: int = STATE_BUCKETS):
+def order_bucket(buckets: int):
     return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
+def bucket_count(orders: int) -> int:
+    """Number of state buckets for a state of ``orders`` orders."""
+    return max(1, min(MAX_BUCKETS, -(-orders // ORDERS_PER_BUCKET)))
+
+
+def stored_bucket_count(spark: SparkSession, state_path: str) -> int:
+    """The bucket count the state was created with."""
+    return int(read_marker(spark, f"{state_path}/{BUCKET_COUNT_FILE}").strip())
+
+
 def _distinct_values(df: DataFrame, column: str) -> list:
     """The few distinct values of a partition column (months or buckets), collected."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def initialize(spark: SparkSession, snapshot: DataFrame, items: DataFrame, state_path: str, target_path: str) -> None:
-    """Write the starting state (the staged snapshot) and the starting sales fact."""
+def initialize(spark: SparkSession, snapshot: DataFrame, items: DataFrame, state_path: str, target_path: str) -> int:
+    """Write the starting state (the staged snapshot) and the starting sales fact.
+
+    Returns the state's bucket count, sized from the snapshot and stored
+    beside the state so later batches and restarts use the same one.
+    """
+    buckets = bucket_count(snapshot.count())
     state = snapshot.select(
         *ORDER_COLUMNS,
         F.lit(0).alias("from_feed"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.lit(None).cast("bigint").alias("batch_id"),
-    ).withColumn(BUCKET_COLUMN, order_bucket())
-    write_partitioned(state, state_path, BUCKET_COLUMN)
+    ).withColumn(BUCKET_COLUMN, order_bucket(buckets))
+    write_partitioned(state.repartition(BUCKET_COLUMN), state_path, BUCKET_COLUMN)
+    write_marker(spark, f"{state_path}/{BUCKET_COUNT_FILE}", str(buckets))
     write_partitioned(marts.fact_sales(items, snapshot).withColumn(PARTITION_COLUMN, purchase_month()), target_path)
+    return buckets
 
 
 def apply_batch(
-    spark: SparkSession, raw_batch: DataFrame, items: DataFrame, state_path: str, target_path: str
+    spark: SparkSession, raw_batch: DataFrame, items: DataFrame, state_path: str, target_path: str,
+    buckets: int | None = None,
 ) -> int:
     """Merge one batch of raw feed rows into the state and the fact; returns changed orders."""
+    buckets = buckets or stored_bucket_count(spark, state_path)
     feed = stage_order_columns(raw_batch, "batch_id", "received_at").withColumn("from_feed", F.lit(1))
     incoming = newest_versions(feed, columns=STATE_COLUMNS, rank_columns=RANK_COLUMNS)
     stored = spark.read.parquet(state_path)
     ids = broadcast_if_small(incoming.select("order_id"))
-    buckets = _distinct_values(incoming.select(order_bucket().alias(BUCKET_COLUMN)), BUCKET_COLUMN)
+    touched_buckets = _distinct_values(incoming.select(order_bucket(buckets).alias(BUCKET_COLUMN)), BUCKET_COLUMN)
     prior = (
-        stored.where(in_partitions(BUCKET_COLUMN, buckets))
+        stored.where(in_partitions(BUCKET_COLUMN, touched_buckets))
         .join(ids, "order_id", "left_semi")
         .select(*STATE_COLUMNS)
     )
@@ -97,9 +122,10 @@ def apply_batch(
     )
     fact_rows = marts.fact_sales(items, changed).withColumn(PARTITION_COLUMN, purchase_month())
     upsert_partitions(spark, target_path, fact_rows, ["order_id", "order_item_id"], PARTITION_COLUMN, months)
-    state_rows = changed.withColumn(BUCKET_COLUMN, order_bucket())
+    state_rows = changed.withColumn(BUCKET_COLUMN, order_bucket(buckets))
     return upsert_partitions(
-        spark, state_path, state_rows, ["order_id"], BUCKET_COLUMN, _distinct_values(state_rows, BUCKET_COLUMN)
+        spark, state_path, state_rows, ["order_id"], BUCKET_COLUMN, _distinct_values(state_rows, BUCKET_COLUMN),
+        cluster=True,
     )
 
 
@@ -117,11 +143,13 @@ def start(
     keeps its progress in ``checkpoint_path``; starting again with the same
     path resumes after the last committed batch.
     """
+    buckets = stored_bucket_count(spark, state_path)
+
     def each(batch: DataFrame, epoch_id: int) -> None:
         # The batch is read several times (keys, buckets, merge); keep it for the batch's duration.
         batch.persist()
         try:
-            apply_batch(spark, batch, items, state_path, target_path)
+            apply_batch(spark, batch, items, state_path, target_path, buckets)
         finally:
             batch.unpersist()
 
