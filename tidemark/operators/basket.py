@@ -21,6 +21,10 @@ from tidemark.functions import valid_order
 HEAVY_BASKET = 200
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def baskets(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct ``order_id, product_id`` of valid orders (units of one product count once)."""
     valid = orders.where(valid_order()).select("order_id")
@@ -34,6 +38,10 @@ def pair_counts(basket_rows: DataFrame, min_orders: int = 2, heavy_size: int = H
     light = sized.where(F.col("m") <= heavy_size).select("order_id", "product_id")
     heavy = sized.where(F.col("m") > heavy_size).select("order_id", "product_id")
 
+    # A fixed partition count: each basket row meets every other row of its
+    # basket, so partitions must not be coalesced by the basket rows' size.
+    tasks = _tasks(basket_rows)
+    light = light.repartition(tasks, "order_id")
     la = light.select("order_id", F.col("product_id").alias("product_a"))
     lb = light.select("order_id", F.col("product_id").alias("product_b"))
     light_pairs = (
@@ -108,6 +116,7 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
     )
     scores = (
         bought.withColumnRenamed("product_id", "p")
+        .repartition(_tasks(bought), "p")
         .join(both_ways, "p")
         .groupBy("customer_id", "q")
         .agg(F.sum("pair_orders").alias("score"))
