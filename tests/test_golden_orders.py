@@ -141,3 +141,25 @@ def test_monthly_forecasts(staged):
     ]
     volume = rows(features.order_volume_forecast(staged["orders"]), "order_month")
     assert [(m.month, v, p, f) for m, v, p, f in volume] == [(1, 1, None, 1.0), (4, 2, 1, pytest.approx(2.04))]
+
+
+def test_revenue_by_category_options(staged):
+    named = sorted(
+        (r.category_name, float(r.revenue))
+        for r in marts.revenue_by_category(
+            staged["items"], staged["products"], staged["translation"], fill_unknown=True
+        ).collect()
+    )
+    assert named == [("beauty", 24.0), ("unknown", 35.0), ("unknown", 100.0)]
+    valid_only = sorted(
+        (r.category_name or "", float(r.revenue))
+        for r in marts.revenue_by_category(
+            staged["items"], staged["products"], staged["translation"], orders=staged["orders"]
+        ).collect()
+    )
+    assert valid_only == [("", 35.0), ("beauty", 24.0)]
+
+
+def test_review_metrics_without_fan_out_count_each_review_once(staged):
+    got = {r.product_id: tuple(r)[1:] for r in marts.product_review_metrics(staged["reviews"], staged["items"], fan_out=False).collect()}
+    assert got == {"p1": (1, 2.0, 1, 1.0), "p2": (1, 5.0, 0, 0.0)}
