@@ -20,6 +20,7 @@ from tidemark.functions import ntz_lit
 from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators.staging import ORDER_COLUMNS
 from tidemark.session import ensure_checkpoint_dir
+from tidemark.sources.files import exists, list_folder, write_marker
 
 PARTITION_COLUMN = "purchase_month"
 
@@ -93,35 +94,6 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return fs.exists(p)
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file (one line of text) through the cluster's file system."""
-    fs, p, _ = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The first line of a marker file written by ``write_marker``."""
-    fs, p, jvm = _fs(spark, path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
-
-
 def _pending_root(spark: SparkSession, target_path: str) -> str:
     ckpt = ensure_checkpoint_dir(spark).rstrip("/")
     name = target_path.rstrip("/").replace(":", "_").replace("/", "_")
@@ -165,13 +137,11 @@ def in_partitions(partition_col: str, values: list):
 def finish_pending(spark: SparkSession, target_path: str, partition_col: str = PARTITION_COLUMN) -> int:
     """Re-apply staged partition rewrites of ``target_path`` that never completed."""
     root = _pending_root(spark, target_path)
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return 0
-    fs, p, _ = _fs(spark, root)
     done = 0
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getModificationTime()):
-        staged = status.getPath().toString()
-        if _exists(spark, f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_APPLIED"):
+    for staged in list_folder(spark, root):
+        if exists(spark, f"{staged}/_SUCCESS") and not exists(spark, f"{staged}/_APPLIED"):
             _swap_in(spark, staged, target_path, partition_col)
             done += 1
     return done

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidemark.operators import features, model_inputs, models
 from tidemark.plans.inputs import Inputs
 from tidemark.plans.quality_jobs import verify_source_tables
+from tidemark.sources.files import exists
 from tidemark.sources.warehouse import Warehouse
 
 CHURN_MODEL, LTV_MODEL, REVENUE_MODEL = "churn_model", "ltv_model", "revenue_model"
@@ -127,8 +128,11 @@ def revenue_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, name: str, model_dir: str | None = None) -> PipelineModel | None:
+    path = model_path(spark, name, model_dir)
+    if not exists(spark, f"{path}/metadata"):
+        return None
     try:
-        return PipelineModel.load(model_path(spark, name, model_dir))
+        return PipelineModel.load(path)
     except Exception:
         return None
 

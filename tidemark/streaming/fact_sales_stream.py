@@ -32,12 +32,11 @@ from tidemark.operators.incremental import (
     in_partitions,
     newest_versions,
     purchase_month,
-    read_marker,
     upsert_partitions,
-    write_marker,
     write_partitioned,
 )
 from tidemark.operators.staging import ORDER_COLUMNS, stage_order_columns
+from tidemark.sources.files import read_marker, write_marker
 
 RANK_COLUMNS = ("from_feed", "received_at", "batch_id")
 STATE_COLUMNS = (*ORDER_COLUMNS, *RANK_COLUMNS)
