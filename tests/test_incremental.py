@@ -49,6 +49,9 @@ def test_upsert_replaces_and_inserts_without_deleting(spark, tmp_path):
     updates = spark.createDataFrame([("b", 20, "m1"), ("d", 4, "m3")], "k string, v int, purchase_month string")
     incremental.upsert_partitions(spark, path, updates, ["k"])
     assert {r.k: r.v for r in spark.read.parquet(path).collect()} == {"a": 1, "b": 20, "c": 3, "d": 4}
+    from tidemark.sources.files import list_folder
+
+    assert list_folder(spark, incremental._pending_root(spark, path)) == []
 
 
 def test_merge_is_independent_of_batching_and_order(spark, data_root):

@@ -4,9 +4,10 @@ Plain Parquet tables have no MERGE, so an upsert rewrites only the
 partitions it touches. The new content of those partitions is first
 written in full to a pending folder under ``spark.checkpoint.dir`` (which
 also cuts the lineage back to the table being rewritten), then swapped in
-with a dynamic partition overwrite. A pending folder that was written but
-never marked applied is re-applied by the next upsert on the same table, so
-a run that died mid-swap is completed, not lost.
+with a dynamic partition overwrite, and the pending folder is removed. A
+pending folder that was written but never marked applied - the run died
+mid-swap - is re-applied by the next upsert on the same table, so the
+rewrite is completed, not lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tidemark.functions import ntz_lit
 from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators.staging import ORDER_COLUMNS
 from tidemark.session import ensure_checkpoint_dir
-from tidemark.sources.files import exists, list_folder, write_marker
+from tidemark.sources.files import exists, list_folder, remove_own_folder, write_marker
 
 PARTITION_COLUMN = "purchase_month"
 
@@ -186,4 +187,6 @@ def upsert_partitions(
     staged_path = f"{_pending_root(spark, target_path)}/{uuid.uuid4().hex}"
     content.write.mode("errorifexists").parquet(staged_path)
     _swap_in(spark, staged_path, target_path, partition_col, cluster)
+    # The pending folder was written by this run and is now applied.
+    remove_own_folder(spark, staged_path)
     return n

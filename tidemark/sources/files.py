@@ -39,3 +39,13 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return reader.readLine() or ""
     finally:
         reader.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created earlier in the same run.
+
+    Only for scratch output the job itself wrote; never for paths that came
+    from arguments, settings or the data.
+    """
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
