@@ -125,11 +125,16 @@ def verify_tables(
     """
     rows = []
     for name, build in builders.items():
+        df = None
         try:
-            df = build()
+            # Kept while it is counted and sampled, so the table is built once.
+            df = build().persist()
             count = df.count()
             shown = len(df.take(sample))
             rows.append((name, True, count, shown))
         except Exception:
             rows.append((name, False, None, None))
+        finally:
+            if df is not None:
+                df.unpersist()
     return spark.createDataFrame(rows, VERIFY_SCHEMA)
