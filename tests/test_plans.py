@@ -10,7 +10,7 @@ JVM_ONLY = (
     "payment_revenue", "active_customers", "units_sold", "average_review_score", "churn_rate", "churn_by_segment",
     "product_sales_rank", "next_month_forecast", "retention_targets", "revenue_change_drivers", "category_growth",
     "monthly_kpi_report", "bought_together", "recommend_products", "dim_products", "customer_ltv_by_person",
-    "payment_type_mix", "review_response_time", "revenue_by_zip_region",
+    "payment_type_mix", "review_response_time", "revenue_by_zip_region", "delivery_performance",
 )
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")

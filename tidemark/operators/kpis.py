@@ -320,3 +320,36 @@ def review_response_time(reviews: DataFrame, orders: DataFrame) -> DataFrame:
         "answered",
         F.try_divide(F.col("days").cast("double"), F.col("timed").cast("double")).alias("avg_response_days"),
     )
+
+
+def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Late deliveries per customer state and purchase month, over delivered valid orders.
+
+    An order is late when it was delivered on a later calendar day than
+    its estimate. Orders are counted per customer and month before the
+    state lookup, so one customer with many orders never skews the join;
+    unknown customers form the NULL state.
+    """
+    late_days = day_diff("delivered_customer_at", "estimated_delivery_at")
+    delivered = orders.where(valid_order() & F.col("delivered_customer_at").isNotNull()).select(
+        "customer_id", month_start("order_purchase_at").alias("order_month"), late_days.alias("late_days")
+    )
+    per_customer = delivered.groupBy("customer_id", "order_month").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if(F.col("late_days") > 0).alias("late"),
+        F.sum(F.when(F.col("late_days") > 0, F.col("late_days"))).alias("late_days"),
+    )
+    located = per_customer.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    grouped = located.groupBy("customer_state", "order_month").agg(
+        F.sum("delivered").cast("bigint").alias("delivered_orders"),
+        F.sum("late").cast("bigint").alias("late_orders"),
+        F.sum("late_days").alias("late_days"),
+    )
+    return grouped.select(
+        "customer_state",
+        "order_month",
+        "delivered_orders",
+        "late_orders",
+        _ratio("late_orders", "delivered_orders").alias("late_share"),
+        _ratio("late_days", "late_orders").alias("avg_days_late"),
+    )

@@ -310,3 +310,9 @@ def revenue_by_zip_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers per customer zip prefix, with median coordinates."""
     i = Inputs(spark, data_dir)
     return geography.revenue_by_zip_region(i.orders, i.customers, i.items, i.geolocation)
+
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivery share and mean days late per customer state and purchase month."""
+    i = Inputs(spark, data_dir)
+    return kpis.delivery_performance(i.orders, i.customers)
