@@ -11,6 +11,7 @@ JVM_ONLY = (
     "product_sales_rank", "next_month_forecast", "retention_targets", "revenue_change_drivers", "category_growth",
     "monthly_kpi_report", "bought_together", "recommend_products", "dim_products", "customer_ltv_by_person",
     "payment_type_mix", "review_response_time", "revenue_by_zip_region", "delivery_performance",
+    "seller_review_metrics",
 )
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")

@@ -263,3 +263,36 @@ def product_review_metrics(reviews: DataFrame, items: DataFrame, fan_out: bool =
         .otherwise(F.col("negative_review_count").cast("double") / F.col("review_count").cast("double"))
         .alias("negative_review_ratio"),
     )
+
+
+def seller_review_metrics(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Review count, mean score and poor-review share per seller.
+
+    Each review row counts once for every distinct seller of its order's
+    items (units and several products of one seller do not multiply it);
+    reviews of orders without items vanish. Reviews are reduced per order
+    and sellers per (order, seller) before the join, so the pairs are
+    weighted, never enumerated.
+    """
+    sellers = items.select("order_id", "seller_id").distinct()
+    per_order = reviews.groupBy("order_id").agg(
+        F.count("review_id").alias("with_id"),
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scored"),
+        F.count_if(F.col("review_score") <= 2).alias("negative"),
+    )
+    per_seller = sellers.join(per_order, "order_id").groupBy("seller_id").agg(
+        F.sum("with_id").alias("review_count"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("scored").alias("scored"),
+        F.sum("negative").alias("negative_review_count"),
+    )
+    return per_seller.select(
+        "seller_id",
+        F.col("review_count").cast("bigint").alias("review_count"),
+        F.try_divide(F.col("score_sum").cast("double"), F.col("scored").cast("double")).alias("avg_review_score"),
+        F.col("negative_review_count").cast("bigint").alias("negative_review_count"),
+        F.when(F.col("review_count") == 0, F.lit(0.0))
+        .otherwise(F.col("negative_review_count").cast("double") / F.col("review_count").cast("double"))
+        .alias("negative_review_ratio"),
+    )

@@ -316,3 +316,9 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery share and mean days late per customer state and purchase month."""
     i = Inputs(spark, data_dir)
     return kpis.delivery_performance(i.orders, i.customers)
+
+
+def seller_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean score and poor-review share per seller."""
+    i = Inputs(spark, data_dir)
+    return marts.seller_review_metrics(i.reviews, i.items)
