@@ -43,7 +43,7 @@ from tidemark.llm.stored import new_folder
 FOOTER = "<4sHHQQ"  # mark, version, bits for each id, documents, ids
 MARK = b"PTOK"
 # str.split cuts at these, but the tokenizer takes them for signs.
-_FALSE_SPACE = re.compile("[\x1c-\x1f]")
+_FALSE_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
 def default_tokenizer_path() -> str:
@@ -120,7 +120,7 @@ def _word_ids(tokenizer_json: str) -> WordIds:
 
 def encode(text: str, word_ids: WordIds) -> bytes:
     """Ids of a text for a tokenizer that drops white space and joins nothing across it."""
-    if _FALSE_SPACE.search(text):
+    if any(sign in text for sign in _FALSE_SPACES):
         return word_ids[text]
     return b"".join(map(word_ids.__getitem__, text.split()))
 
