@@ -95,3 +95,37 @@ def test_changed_since_lets_everything_through_an_empty_target(spark, data_root)
     updates = incremental_jobs.staged_updates(i)
     empty = marts.fact_sales(i.items, i.orders).where(F.lit(False))
     assert incremental.changed_since(updates, empty).count() == updates.where("updated_at IS NOT NULL").count()
+
+
+def test_month_that_loses_all_its_rows_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "moved")
+    schema = "k string, v int, purchase_month string"
+    incremental.write_partitioned(spark.createDataFrame([("a", 1, "m1"), ("b", 2, None), ("c", 3, "m2")], schema), path)
+    incremental.upsert_partitions(spark, path, spark.createDataFrame([("a", 9, "m2"), ("b", 8, "m2")], schema), ["k"])
+    assert sorted((r.k, r.v, r.purchase_month) for r in spark.read.parquet(path).collect()) == [("a", 9, "m2"), ("b", 8, "m2"), ("c", 3, "m2")]
+
+
+def test_rebuilt_table_ignores_rewrites_of_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "rebuilt")
+    schema = "k string, v int, purchase_month string"
+    incremental.write_partitioned(spark.createDataFrame([("a", 1, "m1")], schema), path)
+    staged = f"{incremental._pending_root(spark, path)}/{uuid.uuid4().hex}"
+    spark.createDataFrame([("a", 2, "m1")], schema).write.parquet(staged)
+    incremental.write_partitioned(spark.createDataFrame([("n", 5, "m1")], schema), path)
+    assert incremental.finish_pending(spark, path) == 0
+    assert [(r.k, r.v) for r in spark.read.parquet(path).collect()] == [("n", 5)]
+
+
+def test_stream_job_reads_a_folder_of_exports_and_resumes(spark, data_root, tmp_path):
+    source = data_root / "sf0.001"
+    for table in ("shop_orders", "order_items"):
+        (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
+    updates = spark.read.parquet(str(source / "order_updates.parquet"))
+    feed = str(tmp_path / "order_updates.parquet")
+    updates.where("batch_id % 2 = 1").write.parquet(feed)
+    incremental_jobs.fact_sales_stream(spark, str(tmp_path))
+    updates.where("batch_id % 2 = 0").write.mode("append").parquet(feed)
+    found = sorted_rows(incremental_jobs.fact_sales_stream(spark, str(tmp_path)))
+    i = Inputs(spark, str(source))
+    merged = incremental.merge_order_updates(i.orders, incremental_jobs.staged_updates(i))
+    assert found == sorted_rows(marts.fact_sales(i.items, merged))

@@ -7,7 +7,7 @@ from tidemark.plans import warehouse_jobs
 # Jobs whose work stays entirely inside Spark's own operators.
 JVM_ONLY = (
     "revenue_summary", "revenue_by_category", "revenue_by_state", "revenue_by_seller", "product_review_metrics",
-    "payment_revenue", "active_customers", "units_sold", "average_review_score", "churn_rate", "churn_by_segment",
+    "payment_revenue", "total_revenue", "active_customers", "units_sold", "average_review_score", "churn_rate", "churn_by_segment",
     "product_sales_rank", "next_month_forecast", "retention_targets", "revenue_change_drivers", "category_growth",
     "monthly_kpi_report", "bought_together", "recommend_products", "dim_products", "customer_ltv_by_person",
     "payment_type_mix", "review_response_time", "revenue_by_zip_region", "delivery_performance",

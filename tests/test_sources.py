@@ -112,3 +112,13 @@ def test_publish_without_a_layer_uses_the_default_database(spark):
     df = spark.createDataFrame([(1,)], "id long")
     Warehouse(spark).publish_table(df, "plain_table", layer=None)
     assert spark.table("plain_table").count() == 1
+
+
+def test_held_result_survives_a_new_version(spark, tmp_path):
+    from tidemark.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, str(tmp_path / "versions"))
+    held = warehouse.publish_table(spark.range(3), "numbers", layer=None)
+    warehouse.publish_table(spark.range(5), "numbers", layer=None)
+    assert held.count() == 3
+    assert warehouse.read("numbers", layer=None).count() == spark.table("numbers").count() == 5

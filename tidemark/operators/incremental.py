@@ -21,9 +21,11 @@ from tidemark.functions import ntz_lit
 from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators.staging import ORDER_COLUMNS
 from tidemark.session import ensure_checkpoint_dir
-from tidemark.sources.files import exists, list_folder, remove_own_folder, write_marker
+from tidemark.sources.files import exists, list_folder, read_marker, remove_own_folder, write_marker
 
 PARTITION_COLUMN = "purchase_month"
+# Lists the partition folders that a pending rewrite leaves without rows.
+EMPTIED_FILE = "_emptied"
 
 
 def purchase_month(ts: str = "order_purchase_at"):
@@ -103,7 +105,13 @@ def _pending_root(spark: SparkSession, target_path: str) -> str:
 
 def _swap_in(spark: SparkSession, staged_path: str, target_path: str, partition_col: str,
              cluster: bool = False) -> None:
+    """Replace the partitions that the staged rows, or the rows they replace, belong to."""
     staged = spark.read.parquet(staged_path)
+    emptied = f"{staged_path}/{EMPTIED_FILE}"
+    for folder in read_marker(spark, emptied).split() if exists(spark, emptied) else []:
+        # A dynamic overwrite leaves partitions alone that get no rows.
+        nothing = staged.drop(partition_col).limit(0)
+        nothing.write.mode("overwrite").parquet(f"{target_path}/{folder}")
     if cluster:
         staged = staged.repartition(partition_col)
     (
@@ -149,7 +157,13 @@ def finish_pending(spark: SparkSession, target_path: str, partition_col: str = P
 
 
 def write_partitioned(df: DataFrame, target_path: str, partition_col: str = PARTITION_COLUMN) -> None:
-    """Replace the whole table at ``target_path``, partitioned by ``partition_col``."""
+    """Replace the whole table at ``target_path``, partitioned by ``partition_col``.
+
+    Rewrites still pending for the replaced table are void.
+    """
+    root = _pending_root(df.sparkSession, target_path)
+    for staged in list_folder(df.sparkSession, root) if exists(df.sparkSession, root) else []:
+        write_marker(df.sparkSession, f"{staged}/_APPLIED")
     df.write.mode("overwrite").partitionBy(partition_col).parquet(target_path)
 
 
@@ -185,7 +199,12 @@ def upsert_partitions(
     kept = existing.where(in_partitions(partition_col, touched)).join(upd_keys, keys, "left_anti")
     content = kept.unionByName(upd.select(*existing.columns))
     staged_path = f"{_pending_root(spark, target_path)}/{uuid.uuid4().hex}"
-    content.write.mode("errorifexists").parquet(staged_path)
+    # The rewrite counts as complete only once its emptied partitions are listed too.
+    content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(staged_path)
+    filled = {r[0] for r in spark.read.parquet(staged_path).select(partition_col).distinct().collect()}
+    emptied = [f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in touched if v not in filled]
+    write_marker(spark, f"{staged_path}/{EMPTIED_FILE}", " ".join(emptied))
+    write_marker(spark, f"{staged_path}/_SUCCESS")
     _swap_in(spark, staged_path, target_path, partition_col, cluster)
     # The pending folder was written by this run and is now applied.
     remove_own_folder(spark, staged_path)

@@ -44,6 +44,16 @@ def payment_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return monthly.select("order_month", "revenue", "order_count", _ratio("revenue", "order_count").alias("revenue_per_order"))
 
 
+def total_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """All-time payments of valid orders, their number, and revenue per order: one row."""
+    paid = payments_per_order(payments).select("order_id", "payments_value")
+    totals = orders.where(valid_order()).select("order_id").join(paid, "order_id", "left").agg(
+        F.coalesce(money_sum("payments_value"), F.lit(0).cast(MONEY_TYPE)).alias("total_revenue"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+    return totals.select("total_revenue", "order_count", _ratio("total_revenue", "order_count").alias("average_order_value"))
+
+
 def active_customers(orders: DataFrame) -> DataFrame:
     """Distinct purchasing customers per month."""
     return _valid_months(orders).groupBy("order_month").agg(F.countDistinct("customer_id").alias("active_customers"))

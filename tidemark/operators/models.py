@@ -208,11 +208,11 @@ def roc_auc(df: DataFrame, label: str = "churn_label", score: str = "churn_proba
     below = F.coalesce(
         F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    wins = per_score.select((F.col("pos") * (below + F.col("neg") * 0.5)).alias("w"), "pos", "neg")
+    wins = per_score.select((F.col("pos").cast("double") * (below + F.col("neg") * 0.5)).alias("w"), "pos", "neg")
     totals = wins.agg(F.sum("w").alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     return totals.select(
         F.when((F.coalesce("p", F.lit(0)) > 0) & (F.coalesce("n", F.lit(0)) > 0),
-               F.col("w") / (F.col("p") * F.col("n")).cast("double")).alias("roc_auc")
+               F.col("w") / (F.col("p").cast("double") * F.col("n"))).alias("roc_auc")
     )
 
 

@@ -6,7 +6,7 @@ purchase month, so an update rewrites only the months it touches.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from tidemark.operators import incremental, marts
 from tidemark.operators.incremental import PARTITION_COLUMN, purchase_month
 from tidemark.operators.staging import ORDER_COLUMNS, stage_order_columns
 from tidemark.plans.inputs import Inputs
+from tidemark.sources.files import exists, is_folder, write_marker
 from tidemark.sources.raw import schema_of
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import fact_sales_stream as stream
@@ -80,21 +81,25 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed into a fresh deployment of the sales fact and return it.
+    """Stream new change-feed files into the sales fact and return it.
 
-    Each call starts a new deployment folder (state, fact, stream
-    checkpoint) under ``<warehouse>/streams/fact_sales``; processes everything
-    available and stops.
+    The deployment (state, fact, stream checkpoint) lives under
+    ``<warehouse>/streams/fact_sales``, in a folder for each ``data_dir``. The
+    first call starts it from the snapshot; later calls go on where the last
+    one stopped. The feed is one file or a folder of files.
     """
     i = Inputs(spark, data_dir)
-    root = f"{Warehouse(spark).root}/streams/fact_sales/{uuid.uuid4().hex}"
+    deployment = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    root = f"{Warehouse(spark).root}/streams/fact_sales/{deployment}"
     state, target, checkpoint = f"{root}/current_orders", f"{root}/fact_sales", f"{root}/checkpoint"
-    stream.initialize(spark, i.orders, i.items, state, target)
-    feed = (
-        spark.readStream.schema(schema_of("order_updates"))
-        .option("pathGlobFilter", "order_updates.parquet")
-        .parquet(data_dir)
-    )
-    query = stream.start(spark, feed, i.items, state, target, checkpoint)
-    query.awaitTermination()
+    if not exists(spark, f"{root}/_ready"):
+        stream.initialize(spark, i.orders, i.items, state, target)
+        write_marker(spark, f"{root}/_ready")
+    files = spark.readStream.schema(schema_of("order_updates"))
+    feed_path = f"{data_dir}/order_updates.parquet"
+    if is_folder(spark, feed_path):
+        feed = files.parquet(feed_path)
+    else:
+        feed = files.option("pathGlobFilter", "order_updates.parquet").parquet(data_dir)
+    stream.start(spark, feed, i.items, state, target, checkpoint).awaitTermination()
     return stream.read_fact(spark, target)

@@ -204,6 +204,12 @@ def payment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.payment_revenue(i.orders, i.payments)
 
 
+def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time revenue, order count and average order value, each payment counted once."""
+    i = Inputs(spark, data_dir)
+    return kpis.total_revenue(i.orders, i.payments)
+
+
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct purchasing customers per month."""
     return kpis.active_customers(Inputs(spark, data_dir).orders)

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Entries of a folder, oldest first."""
     fs, p, _ = _fs(spark, path)

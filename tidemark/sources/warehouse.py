@@ -6,20 +6,28 @@ registered as external tables over their folder, so a new session, or a
 restarted job, finds the same data at the same path and a rewrite never
 depends on catalog state left by an earlier process.
 
+Each publication writes a new version of the table into a folder of its own
+and then points the table at it, so a result that still reads the version
+before stays whole. Earlier versions stay until an administrator removes them.
+
 Staging results are published as views: they are recomputed from the raw
 layer whenever read and never stored.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
+from tidemark.sources.files import exists, read_marker, write_marker
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
+# Names the folder of a table's current version, in the table's own folder.
+CURRENT_VERSION_FILE = "_current_version"
 
 
 def _quote(text: str) -> str:
@@ -49,6 +57,12 @@ class Warehouse:
         """Folder of a table; tables without a layer live at the warehouse root."""
         return f"{self.root}/{name}" if layer is None else f"{self.root}/{layer}.db/{name}"
 
+    def current_path(self, name: str, layer: str | None = MARTS) -> str:
+        """Folder of the table's current version."""
+        folder = self.path(name, layer)
+        marker = f"{folder}/{CURRENT_VERSION_FILE}"
+        return f"{folder}/{read_marker(self.spark, marker)}" if exists(self.spark, marker) else folder
+
     @staticmethod
     def qualified(name: str, layer: str | None) -> str:
         return f"`{name}`" if layer is None else f"`{layer}`.`{name}`"
@@ -70,7 +84,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name, layer)}")
         self.spark.catalog.createTable(
             name if layer is None else f"{layer}.{name}",
-            path=self.path(name, layer),
+            path=self.current_path(name, layer),
             source="parquet",
             description=comment or "",
         )
@@ -91,10 +105,12 @@ class Warehouse:
         """
         self.ensure_layer(layer)
         out = with_column_comments(df, column_comments or {})
-        writer = out.write.mode("overwrite").format("parquet")
+        version = f"version-{uuid.uuid4().hex}"
+        writer = out.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name, layer))
+        writer.save(f"{self.path(name, layer)}/{version}")
+        write_marker(self.spark, f"{self.path(name, layer)}/{CURRENT_VERSION_FILE}", version)
         self._register(name, layer, comment)
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.qualified(name, layer)} RECOVER PARTITIONS")
@@ -103,13 +119,13 @@ class Warehouse:
     def append(self, df: DataFrame, name: str, layer: str = MARTS) -> DataFrame:
         """Append rows to ``layer.name``, creating it on first use; never replaces."""
         self.ensure_layer(layer)
-        df.write.mode("append").format("parquet").save(self.path(name, layer))
+        df.write.mode("append").format("parquet").save(self.current_path(name, layer))
         self._register(name, layer, None)
         return self.read(name, layer)
 
     def read(self, name: str, layer: str = MARTS) -> DataFrame:
         """Read a stored table from its folder (works from any session)."""
-        return self.spark.read.parquet(self.path(name, layer))
+        return self.spark.read.parquet(self.current_path(name, layer))
 
     def replace_unless_empty(self, df: DataFrame, name: str, layer: str = MARTS) -> bool:
         """Replace a score table; an empty result leaves the old table untouched.
