@@ -1,5 +1,6 @@
 """Knowledge-base selection, chunking, retrieval, prompts and screening on small built inputs."""
 
+import numpy as np
 import pytest
 
 from tidemark.operators import assistant, retrieval
@@ -140,3 +141,22 @@ def test_embed_chunks_with_and_without_an_encoder(spark):
     hashed = {(r.source, r.chunk): r.embedding for r in retrieval.embed_chunks(chunks).collect()}
     assert len(hashed[("b.md", 0)]) == 256
     assert np.linalg.norm(hashed[("b.md", 0)]) == pytest.approx(1.0, rel=1e-6)
+
+
+def test_vector_search_takes_any_number_of_questions_and_mixed_lengths(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "QUESTION_BLOCK", 3)
+    rng = np.random.default_rng(5)
+    vectors = {i: rng.normal(size=4 if i % 5 else 3).astype(np.float32) for i in range(60)}
+    index = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id bigint, embedding array<float>")
+    asked = index.where("vec_id < 8")
+    expected = {}
+    for q in range(8):
+        near = sorted(
+            (round(float(np.linalg.norm(v.astype(float) - vectors[q].astype(float))), 6), i)
+            for i, v in vectors.items() if len(v) == len(vectors[q])
+        )
+        expected.update({(q, rank): i for rank, (_, i) in enumerate(near[:4], 1)})
+    found = retrieval.vector_search(index, asked).collect()
+    assert {(r.question_vec_id, r["rank"]): r.vec_id for r in found} == expected
+    rough = retrieval.approx_vector_search(index, asked, cells=2, probes=2).collect()
+    assert {(r.question_vec_id, r["rank"]): r.vec_id for r in rough} == expected

@@ -1,4 +1,4 @@
-"""Exact pair counts, whatever the basket-size threshold, against brute force."""
+"""Exact pair counts, whatever the slice size, against brute force."""
 
 import itertools
 import random
@@ -20,16 +20,16 @@ def brute_pairs(rows, min_orders):
     return {k: v for k, v in counts.items() if v >= min_orders}
 
 
-@pytest.mark.parametrize("heavy_size", [1, 2, 3, 5, 200])
-def test_pair_counts_match_brute_force(spark, heavy_size):
-    rng = random.Random(heavy_size)
+@pytest.mark.parametrize("slice_size", [1, 2, 3, 5, 200])
+def test_pair_counts_match_brute_force(spark, slice_size):
+    rng = random.Random(slice_size)
     rows = []
     for order in range(60):
         size = rng.choice([1, 2, 2, 3, 4, 8, 12])
         rows += [(f"o{order:03d}", f"p{rng.randrange(15):02d}") for _ in range(size)]
     rows += [("big", f"p{i:02d}") for i in range(15)]  # one basket holding every product
     df = spark.createDataFrame(rows, "order_id string, product_id string").distinct()
-    got = {(r.product_a, r.product_b): r.pair_orders for r in basket.pair_counts(df, 2, heavy_size).collect()}
+    got = {(r.product_a, r.product_b): r.pair_orders for r in basket.pair_counts(df, 2, slice_size).collect()}
     assert got == brute_pairs(set(rows), 2)
 
 

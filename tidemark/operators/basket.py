@@ -1,12 +1,8 @@
 """Products bought together, and recommendations drawn from those pairs.
 
-Pair counts are exact. Baskets up to ``heavy_size`` products are expanded
-into their product pairs (at most ``heavy_size^2 / 2`` per basket). Larger
-baskets are never expanded: a pair can only reach ``min_orders`` through
-them if it also occurs in a small basket or in at least two large ones, so
-the candidates are the small-basket pairs plus the pairs shared by two
-large baskets, and each candidate's count in large baskets is found by
-joining it with their membership.
+Pair counts are exact. A large basket, or a product that very many customers
+bought, is dealt out in slices in proportion to its size, so that no task
+has to expand all of it.
 """
 
 from __future__ import annotations
@@ -16,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import valid_order
 
-# Baskets with more distinct products than this are counted without
-# expanding their pairs.
-HEAVY_BASKET = 200
+# Products of one basket, and customers of one product, in a slice.
+BASKET_SLICE = 200
+PRODUCT_SLICE = 100_000
 
 
 def _tasks(df: DataFrame) -> int:
@@ -31,52 +27,41 @@ def baskets(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").join(valid, "order_id", "left_semi").distinct()
 
 
-def pair_counts(basket_rows: DataFrame, min_orders: int = 2, heavy_size: int = HEAVY_BASKET) -> DataFrame:
-    """``product_a, product_b, pair_orders`` for ``a < b`` occurring in at least ``min_orders`` baskets."""
-    sizes = basket_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("m"))
-    sized = basket_rows.join(sizes, "order_id")
-    light = sized.where(F.col("m") <= heavy_size).select("order_id", "product_id")
-    heavy = sized.where(F.col("m") > heavy_size).select("order_id", "product_id")
+def _slices(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """``key, slices``: into how many slices of about ``size`` rows each key is dealt."""
+    return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("slices"))
 
-    # A fixed partition count: each basket row meets every other row of its
-    # basket, so partitions must not be coalesced by the basket rows' size.
-    tasks = _tasks(basket_rows)
-    light = light.repartition(tasks, "order_id")
-    la = light.select("order_id", F.col("product_id").alias("product_a"))
-    lb = light.select("order_id", F.col("product_id").alias("product_b"))
-    light_pairs = (
-        la.join(lb, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("light_orders"))
-    )
 
-    h1 = heavy.select(F.col("order_id").alias("h1"), "product_id")
-    h2 = heavy.select(F.col("order_id").alias("h2"), "product_id")
-    shared = h1.join(h2, "product_id").where(F.col("h1") < F.col("h2"))
-    heavy_candidates = (
-        shared.select("h1", "h2", F.col("product_id").alias("product_a"))
-        .join(shared.select("h1", "h2", F.col("product_id").alias("product_b")), ["h1", "h2"])
+def _own_slice(member: str):
+    return F.pmod(F.xxhash64(member), F.col("slices")).cast("int").alias("slice")
+
+
+def _every_slice():
+    return F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+
+
+def pair_counts(basket_rows: DataFrame, min_orders: int = 2, slice_size: int = BASKET_SLICE) -> DataFrame:
+    """``product_a, product_b, pair_orders`` for ``a < b`` occurring in at least ``min_orders`` baskets.
+
+    Products in fewer baskets than that are left out first; no pair of
+    theirs can count.
+    """
+    often = basket_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    rows = basket_rows.join(often.select("product_id"), "product_id")
+    rows = rows.join(_slices(rows, "order_id", slice_size), "order_id")
+    # A fixed partition count: each row meets every other row of its basket,
+    # so partitions must not be coalesced by the basket rows' size.
+    tasks = _tasks(basket_rows)
+    a = rows.select("order_id", _own_slice("product_id"), F.col("product_id").alias("product_a"))
+    b = rows.select("order_id", _every_slice(), F.col("product_id").alias("product_b"))
+    return (
+        a.repartition(tasks, "order_id", "slice")
+        .join(b, ["order_id", "slice"])
         .where(F.col("product_a") < F.col("product_b"))
-        .select("product_a", "product_b")
-    )
-    candidates = light_pairs.select("product_a", "product_b").union(heavy_candidates).distinct()
-    in_heavy = (
-        candidates.join(heavy.select(F.col("order_id").alias("h"), F.col("product_id").alias("product_a")), "product_a")
-        .join(heavy.select(F.col("order_id").alias("h"), F.col("product_id").alias("product_b")), ["h", "product_b"])
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("heavy_orders"))
-    )
-    total = (
-        candidates.join(light_pairs, ["product_a", "product_b"], "left")
-        .join(in_heavy, ["product_a", "product_b"], "left")
-        .select(
-            "product_a",
-            "product_b",
-            (F.coalesce("light_orders", F.lit(0)) + F.coalesce("heavy_orders", F.lit(0))).cast("bigint").alias("pair_orders"),
-        )
+        .agg(F.count(F.lit(1)).alias("pair_orders"))
+        .where(F.col("pair_orders") >= min_orders)
     )
-    return total.where(F.col("pair_orders") >= min_orders)
 
 
 def bought_together(items: DataFrame, orders: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -114,10 +99,13 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
     both_ways = pairs.select(F.col("product_a").alias("p"), F.col("product_b").alias("q"), "pair_orders").unionByName(
         pairs.select(F.col("product_b").alias("p"), F.col("product_a").alias("q"), "pair_orders")
     )
+    buyers = bought.withColumnRenamed("product_id", "p")
+    slices = _slices(buyers, "p", PRODUCT_SLICE)
     scores = (
-        bought.withColumnRenamed("product_id", "p")
-        .repartition(_tasks(bought), "p")
-        .join(both_ways, "p")
+        buyers.join(slices, "p")
+        .select("customer_id", "p", _own_slice("customer_id"))
+        .repartition(_tasks(bought), "p", "slice")
+        .join(both_ways.join(slices, "p").select("p", "q", "pair_orders", _every_slice()), ["p", "slice"])
         .groupBy("customer_id", "q")
         .agg(F.sum("pair_orders").alias("score"))
         .join(bought.withColumnRenamed("product_id", "q"), ["customer_id", "q"], "left_anti")

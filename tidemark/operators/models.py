@@ -30,6 +30,8 @@ from tidemark.operators.model_inputs import (
 NUM_TREES = 100
 FOREST_SEED = 42
 MAX_DEPTH = 10
+# Ranges of a score between 0 and 1 that the ROC curve is summed in.
+SCORE_RANGES = 1000
 # Statistics memory per training pass: a larger budget splits more nodes per
 # pass over the data; node ids are cached (and checkpointed) between passes.
 FOREST_MEMORY_MB = 1024
@@ -199,15 +201,19 @@ def roc_auc(df: DataFrame, label: str = "churn_label", score: str = "churn_proba
     """Exact area under the ROC curve (ties count one half); NULL with fewer than two classes.
 
     Rows are first reduced to one row per distinct score with its positive
-    and negative counts; the running count of negatives below each score is
-    a window over those distinct scores only.
+    and negative counts. The negatives below each score are those of all lower
+    score ranges plus a running count within its own range, so no task holds
+    all scores.
     """
     per_score = df.groupBy(F.col(score).alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
+    ).withColumn("range", F.coalesce(F.floor(F.col("s") * SCORE_RANGES), F.lit(-1)))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    lower = per_score.groupBy("range").agg(F.sum("neg").alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(before.orderBy("range")), F.lit(0)).alias("lower")
     )
-    below = F.coalesce(
-        F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
+    per_score = per_score.join(lower, "range")
+    below = F.col("lower") + F.coalesce(F.sum("neg").over(before.partitionBy("range").orderBy("s")), F.lit(0))
     wins = per_score.select((F.col("pos").cast("double") * (below + F.col("neg") * 0.5)).alias("w"), "pos", "neg")
     totals = wins.agg(F.sum("w").alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     return totals.select(
