@@ -1,13 +1,14 @@
-"""Revenue by customer zip prefix, placed with robust coordinates."""
+"""Revenue by customer zip prefix, and shipping by distance, placed with robust coordinates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import money_sum, valid_order
+from tidemark.functions import day_diff, money_sum, valid_order
 from tidemark.operators.marts import items_per_order
 
+EARTH_RADIUS_KM = 6371.0
 # Rank accuracy of the approximate medians (relative rank error about 1/accuracy).
 MEDIAN_ACCURACY = 10_000
 
@@ -27,6 +28,51 @@ def zip_coordinates(geolocation: DataFrame) -> DataFrame:
     )
 
 
+def shipping_by_distance(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """Items, mean freight and mean delivery days per 100 km between seller and customer.
+
+    A zip prefix lies at the exact medians of its points. Items are summed per
+    customer and seller, then per pair of prefixes, before places are looked up.
+    Items whose distance is unknown form the NULL band.
+    """
+    days = day_diff("delivered_customer_at", "order_purchase_at")
+    sums = ("items", "freight", "days", "delivered")
+    pairs = (
+        items.select("order_id", "seller_id", "freight_value")
+        .join(orders.where(valid_order()).select("order_id", "customer_id", days.alias("days")), "order_id")
+        .groupBy("customer_id", "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("freight_value").alias("freight"),
+            F.sum("days").alias("days"),
+            F.count("days").alias("delivered"),
+        )
+        .join(customers.select("customer_id", F.col("customer_zip_code_prefix").alias("to_zip")), "customer_id", "left")
+        .join(sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("from_zip")), "seller_id", "left")
+        .groupBy("to_zip", "from_zip")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    places = geolocation.groupBy("geolocation_zip_code_prefix").agg(
+        F.radians(F.median("geolocation_lat")).alias("lat"), F.radians(F.median("geolocation_lng")).alias("lng")
+    )
+    located = pairs.join(places.toDF("to_zip", "lat1", "lng1"), "to_zip", "left").join(
+        places.toDF("from_zip", "lat2", "lng2"), "from_zip", "left"
+    )
+    across = F.pow(F.sin((F.col("lat2") - F.col("lat1")) / 2), 2) + F.cos("lat1") * F.cos("lat2") * F.pow(
+        F.sin((F.col("lng2") - F.col("lng1")) / 2), 2
+    )
+    distance = F.when(across.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(across, F.lit(1.0)))))
+    bands = located.groupBy((F.floor(distance / 100) * 100).alias("distance_band_km")).agg(*[F.sum(c).alias(c) for c in sums])
+    return bands.select(
+        "distance_band_km",
+        F.col("items").cast("bigint").alias("items"),
+        F.try_divide(F.col("freight").cast("double"), F.col("items").cast("double")).alias("average_freight"),
+        F.try_divide(F.col("days").cast("double"), F.col("delivered").cast("double")).alias("average_delivery_days"),
+    )
+
+
 def revenue_by_zip_region(orders: DataFrame, customers: DataFrame, items: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Valid-order revenue, orders and customers per customer zip prefix, with coordinates.
 

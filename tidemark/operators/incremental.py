@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_lit
@@ -51,6 +51,21 @@ def newest_versions(
     return best.select(*[F.col(f"v.f{first + j}").alias(c) for j, c in enumerate(columns)])
 
 
+# What decides between versions of an order with equal stamps.
+DELIVERY_RANK = ("from_feed", "received_at", "batch_id")
+
+
+def order_deliveries(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """All rows of the staged snapshot and change feed, with their ``DELIVERY_RANK`` columns."""
+    snap = snapshot.select(
+        *ORDER_COLUMNS,
+        F.lit(0).alias("from_feed"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("bigint").alias("batch_id"),
+    )
+    return snap.unionByName(updates.select(*ORDER_COLUMNS, F.lit(1).alias("from_feed"), "received_at", "batch_id"))
+
+
 def merge_order_updates(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Current orders: the newest version of every order across snapshot and change feed.
 
@@ -59,14 +74,40 @@ def merge_order_updates(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     then the later ``received_at``, the higher ``batch_id``, then the row
     greater in column order.
     """
-    snap = snapshot.select(
-        *ORDER_COLUMNS,
-        F.lit(0).alias("from_feed"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        F.lit(None).cast("bigint").alias("batch_id"),
+    return newest_versions(order_deliveries(snapshot, updates), rank_columns=DELIVERY_RANK)
+
+
+def order_history(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every distinct version of each order, numbered in the order in which the merge ranks them.
+
+    Equal rows are one version, standing at the best of its deliveries. Each is
+    valid until the next one's ``valid_from``; the last is what the merge keeps.
+    """
+    rank = F.max(F.struct(*DELIVERY_RANK)).alias("rank")
+    versions = order_deliveries(snapshot, updates).groupBy(*ORDER_COLUMNS).agg(rank, F.count(F.lit(1)).alias("deliveries"))
+    in_order = Window.partitionBy("order_id").orderBy("updated_at", "rank", *ORDER_COLUMNS)
+    return versions.select(
+        "order_id",
+        F.row_number().over(in_order).alias("version"),
+        *ORDER_COLUMNS[1:-1],
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_order).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"),
+        "deliveries",
+    )
+
+
+def table_drift(stored: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys on which two tables with equal columns disagree, how, and in which columns."""
+    values = [c for c in expected.columns if c not in keys]
+    both = stored.select(*keys, F.struct(*values).alias("stored")).join(
+        expected.select(*keys, F.struct(*values).alias("expected")), keys, "full"
+    )
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"expected.{c}")), F.lit(c)) for c in values]))
+    drift = F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
+    return both.where(~F.col("stored").eqNullSafe(F.col("expected"))).select(
+        *keys, drift.alias("drift"), F.when(drift == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns")
     )
-    feed = updates.select(*ORDER_COLUMNS, F.lit(1).alias("from_feed"), "received_at", "batch_id")
-    return newest_versions(snap.unionByName(feed), rank_columns=("from_feed", "received_at", "batch_id"))
 
 
 def newest_feed_versions(updates: DataFrame) -> DataFrame:

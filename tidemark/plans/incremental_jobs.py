@@ -80,6 +80,21 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*marts.FACT_SALES_COLUMNS)
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with the time in which it was valid, stored."""
+    i = Inputs(spark, data_dir)
+    history = incremental.order_history(i.orders, staged_updates(i))
+    return Warehouse(spark).publish_table(history, "order_history", comment="Every version of each order.")
+
+
+def sales_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in which the incrementally kept sales fact differs from a full rebuild."""
+    i = Inputs(spark, data_dir)
+    current = incremental.merge_order_updates(i.orders, staged_updates(i))
+    expected = marts.fact_sales(i.items, current)
+    return incremental.table_drift(fact_sales_incremental(spark, data_dir), expected, ["order_id", "order_item_id"])
+
+
 def fact_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream new change-feed files into the sales fact and return it.
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import features, marts, profiling, quality, staging
+from tidemark.operators import features, marts, profiling, quality, references, staging
 from tidemark.operators.quality import NOT_NULL, UNIQUE
 from tidemark.plans.inputs import Inputs
 from tidemark.sources.raw import RAW_TABLES
@@ -232,3 +232,9 @@ def stored_check_tables(spark: SparkSession) -> dict[str, DataFrame]:
 def run_stored_checks(spark: SparkSession) -> DataFrame:
     """The 55 declared checks over the stored raw and marts layers (run after a refresh)."""
     return quality.run_checks(stored_check_tables(spark), declared_checks())
+
+
+def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each raw table that refer to something its defining table does not hold."""
+    i = Inputs(spark, data_dir)
+    return references.check_references({name: i.raw(name) for name in RAW_TABLES})

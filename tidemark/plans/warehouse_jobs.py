@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import basket, features, geography, kpis, marts
+from tidemark.operators import basket, customers, features, geography, kpis, marts, sales
 from tidemark.plans.inputs import Inputs
 from tidemark.sources.warehouse import MARTS, Warehouse
 
@@ -29,6 +29,8 @@ TABLE_COMMENTS = {
     "customer_ltv": "Lifetime value features per customer over valid orders.",
     "churn_prediction_dataset": "Gap between each customer's last two valid orders and a churn label.",
     "monthly_revenue_forecast": "Monthly item revenue with neighbouring months and a naive forecast.",
+    "churn_snapshots": "What was known of each customer at each month start, and whether they stayed away for 90 days.",
+    "sales_cube": "Revenue, units, orders and customers by month, state and category, with every subtotal.",
     "order_volume_forecast": "Monthly distinct valid orders with the prior month and a naive forecast.",
 }
 
@@ -328,3 +330,39 @@ def seller_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count, mean score and poor-review share per seller."""
     i = Inputs(spark, data_dir)
     return marts.seller_review_metrics(i.reviews, i.items)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in each later month."""
+    i = Inputs(spark, data_dir)
+    return customers.cohort_retention(i.orders, i.customers)
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and spending."""
+    i = Inputs(spark, data_dir)
+    return customers.rfm_segments(i.orders, i.items, i.customers)
+
+
+def churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history as known at each month start with the outcome after it, stored."""
+    i = Inputs(spark, data_dir)
+    return publish(spark, customers.churn_snapshots(i.orders, i.items), "churn_snapshots")
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, customer state and category with every subtotal, stored."""
+    i = Inputs(spark, data_dir)
+    return publish(spark, sales.sales_cube(i.items, i.orders, i.customers, i.products), "sales_cube")
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments do not add up to the value of their items."""
+    i = Inputs(spark, data_dir)
+    return sales.payment_reconciliation(i.items, i.payments, i.orders)
+
+
+def shipping_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight and delivery time by distance between seller and customer."""
+    i = Inputs(spark, data_dir)
+    return geography.shipping_by_distance(i.orders, i.items, i.customers, i.sellers, i.geolocation)
