@@ -4,8 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import features, marts, staging
+from tidemark.operators import customers, features, incremental, marts, sales, staging
 from tidemark.sources.raw import schema_of
 
 
@@ -163,3 +164,36 @@ def test_revenue_by_category_options(staged):
 def test_review_metrics_without_fan_out_count_each_review_once(staged):
     got = {r.product_id: tuple(r)[1:] for r in marts.product_review_metrics(staged["reviews"], staged["items"], fan_out=False).collect()}
     assert got == {"p1": (1, 2.0, 1, 1.0), "p2": (1, 5.0, 0, 0.0)}
+
+
+def test_cohorts_have_a_row_for_months_without_purchases(staged):
+    got = rows(customers.cohort_retention(staged["orders"], staged["customers"]), "cohort_month", "month_number")
+    assert [(m.month, *rest) for m, *rest in got] == [
+        (1, 0, 1, 1, 1.0), (1, 1, 1, 0, 0.0), (1, 2, 1, 0, 0.0), (1, 3, 1, 1, 1.0), (4, 0, 1, 1, 1.0)
+    ]
+
+
+def test_rfm_scores_count_persons_with_lower_values(staged):
+    got = rows(customers.rfm_segments(staged["orders"], staged["items"], staged["customers"]), "customer_unique_id")
+    assert [(r[0], *r[2:]) for r in got] == [("u1", 2, Decimal("59.00"), 1, 3, 3), ("u3", 1, Decimal("0.00"), 3, 1, 1)]
+
+
+def test_churn_snapshots_use_earlier_orders_only(staged):
+    got = rows(customers.churn_snapshots(staged["orders"], staged["items"], horizon_days=30), "cutoff")
+    assert [(r[0].month, *r[1:]) for r in got] == [
+        (2, "c1", 1, Decimal("24.00"), 31, 31, 1), (3, "c1", 1, Decimal("24.00"), 59, 59, 1)
+    ]
+
+
+def test_wrongly_paid_orders(staged):
+    got = rows(sales.payment_reconciliation(staged["items"], staged["payments"], staged["orders"]), "order_id")
+    assert [(r[0], r[1], r[5]) for r in got] == [("o1", True, Decimal("2.00")), ("o4", True, Decimal("7.00"))]
+
+
+def test_drift_names_missing_extra_and_changed_rows(staged):
+    fact = marts.fact_sales(staged["items"], staged["orders"])
+    stored = fact.where("order_id <> 'o3'")
+    seller = F.when(F.col("order_item_id") == 2, "s9").otherwise(F.col("seller_id"))
+    expected = fact.where("order_id <> 'o2'").withColumn("seller_id", seller)
+    got = rows(incremental.table_drift(stored, expected, ["order_id", "order_item_id"]), "order_id")
+    assert got == [("o1", 2, "changed", ["seller_id"]), ("o2", 1, "extra", []), ("o3", 1, "missing", [])]
