@@ -17,6 +17,8 @@ from tidemark.llm.stored import stored
 
 # Below this mean probability a text is of no language that was learnt.
 LEAST_LANGUAGE_SCORE = 0.3
+# Words whose ids a worker keeps: few, as workers still hold memory from the stages before.
+KEPT_WORDS = 200_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian unsigned 32-bit integers."""
-    ids = byte_bpe.encode_text(spark, F.col("text"), byte_bpe.default_ranks_path())
+    ids = byte_bpe.encode_text(spark, F.col("text"), byte_bpe.default_ranks_path(), KEPT_WORDS)
     return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from tidemark.llm.span_memo import WordIds
+from tidemark.llm.span_memo import MAX_WORDS, WordIds
 
 # How text is split before merging: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,10 +92,10 @@ def build_tokenizer(ranks: bytes) -> Tokenizer:
 class Encoder:
     """Encodes whole texts by their words; a word takes the single space before it."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, max_words: int = MAX_WORDS):
         tokenizer = build_tokenizer(ranks)
-        self._first = WordIds(tokenizer)
-        self._spaced = WordIds(tokenizer, prefix=" ")
+        self._first = WordIds(tokenizer, max_words=max_words)
+        self._spaced = WordIds(tokenizer, prefix=" ", max_words=max_words)
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -108,8 +108,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> Encoder:
-    return Encoder(ranks)
+def _encoder(ranks: bytes, max_words: int = MAX_WORDS) -> Encoder:
+    return Encoder(ranks, max_words)
 
 
 def decode_bytes(ids: bytes, table: list[bytes]) -> bytes:
@@ -129,13 +129,17 @@ def char_starts(ids: bytes, table: list[bytes]) -> np.ndarray:
     return char_of_byte[np.cumsum(lengths) - lengths].astype(np.int32)
 
 
-def encode_text(spark: SparkSession, text: Column, ranks_path: str) -> Column:
-    """Token ids of a text column, as little-endian unsigned 32-bit integers."""
+def encode_text(spark: SparkSession, text: Column, ranks_path: str, max_words: int = MAX_WORDS) -> Column:
+    """Token ids of a text column, as little-endian unsigned 32-bit integers.
+
+    Each Python worker keeps the ids of up to ``max_words`` words it has met;
+    a smaller number takes less memory and more time.
+    """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks.value)
+        encoder = _encoder(ranks.value, max_words)
         return pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
 
     return encode(text)

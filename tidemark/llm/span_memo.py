@@ -27,13 +27,14 @@ MAX_WORD_CHARS = 64
 class WordIds(dict):
     """Maps a word to its ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str = ""):
+    def __init__(self, tokenizer: Tokenizer, prefix: str = "", max_words: int = MAX_WORDS):
         super().__init__()
         self._encode = tokenizer.encode
         self._prefix = prefix
+        self._max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
         found = array("I", self._encode(self._prefix + word, None, False, False).ids).tobytes()
-        if len(word) <= MAX_WORD_CHARS and len(self) < MAX_WORDS:
+        if len(word) <= MAX_WORD_CHARS and len(self) < self._max_words:
             self[word] = found
         return found
