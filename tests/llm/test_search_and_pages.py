@@ -28,6 +28,16 @@ def test_vector_searches(spark, data_root):
     assert len({(r.query_id, r.vec_id) for r in found} & near) >= 0.9 * len(near)
 
 
+def test_search_among_equal_vectors():
+    for copies in (3, 50):
+        vectors = np.array([[1.0, 0.0]] * copies + [[0.0, 1.0]])
+        ids = np.arange(copies + 1)
+        query, row, score = collision_search.search_windows(ids, vectors, ids, vectors, 2)
+        assert sorted(zip(query, row, score)) == sorted(
+            [(q, r, 1.0) for q in range(copies) for r in [r for r in range(3) if r != q][:2]] + [(copies, 0, 0.0), (copies, 1, 0.0)]
+        )
+
+
 def test_main_text():
     # A page made up for this test.
     html = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li>Menu</ul></nav>

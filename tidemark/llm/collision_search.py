@@ -4,7 +4,8 @@ Each part of the table keeps its vectors sorted along random projections. A
 query opens a window around its own place on every projection and widens all
 windows step by step, which has the effect of hashing anew with wider buckets.
 A vector that lies in enough windows is verified: its inner product is taken.
-The search of a part ends when enough vectors are verified.
+The search of a part ends when enough vectors are verified, at the latest when
+the windows hold the whole part.
 
 Defined results: vectors that are null, empty or zero, or hold a null or
 non-finite component take no part. A query never finds rows of its own id.
@@ -25,6 +26,9 @@ PROJECTIONS = 32
 COLLISIONS = 0.7
 # Windows begin at this share of the vectors and widen by this factor.
 FIRST_WINDOW, WIDEN = 0.5, 1.15
+# They begin no narrower than this share of the greatest distance: where most vectors
+# are equal, half of them fit into a window without width, which cannot be widened.
+NARROWEST = 0.01
 # The search of a part ends when this share of its vectors is verified.
 VERIFIED = 0.45
 
@@ -40,6 +44,7 @@ def search_windows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     centres = queries @ lines[:-1]
     # Half the width that holds the first share of an average projection.
     width = float(np.mean(np.quantile(np.abs(line - np.median(line, 1)[:, None]), FIRST_WINDOW, axis=1)))
+    farthest = float(np.abs(line).max() + np.abs(centres).max())
     needed, enough = int(np.ceil(COLLISIONS * PROJECTIONS)), min(n, int(VERIFIED * n) + 2 * k)
     def ends(offset: float, side: str) -> np.ndarray:
         """Where each query's windows end: (queries, projections)."""
@@ -47,7 +52,7 @@ def search_windows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
 
     out = []
     count = np.zeros((len(query_ids), n), np.uint8)
-    open_queries, low, high, reach = list(range(len(query_ids))), ends(0, "left"), ends(0, "left"), width
+    open_queries, low, high, reach = list(range(len(query_ids))), ends(0, "left"), ends(0, "left"), max(width, NARROWEST * farthest)
     while open_queries:
         new_low, new_high = ends(-reach, "left"), ends(reach, "right")
         waiting = []
@@ -55,7 +60,7 @@ def search_windows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
             cuts = zip(order, new_low[q].tolist(), low[q].tolist(), high[q].tolist(), new_high[q].tolist())
             added = [rows[a:b] for rows, new_a, old_a, old_b, new_b in cuts for a, b in ((new_a, old_a), (old_b, new_b))]
             count[q] += np.bincount(np.concatenate(added), minlength=n).astype(np.uint8)
-            hit = np.flatnonzero(count[q] >= needed)
+            hit = np.flatnonzero(count[q] >= needed) if reach < farthest else np.arange(n)
             if len(hit) < enough:
                 waiting.append(q)
             else:
