@@ -54,6 +54,27 @@ def test_repeated_branches_are_removed(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(30)} | {30: ""}
 
 
+def texts(spark, pages):
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return {r.page_id: r.text for r in found}
+
+
+def test_repeated_branches_inside_articles_are_removed(spark):
+    # Pages made up for this test: two blocks without a telling class, on hosts of 9 and of 10 pages.
+    page = "<body><article><h1>Title {0}</h1><p>Story {0}</p><p>Write to us</p><div>Made <i>here</i></div></article></body>"
+    pages = [(i, "http://a.b/c" if i < 9 else "http://d.e/f", page.format(i)) for i in range(19)]
+    assert texts(spark, pages) == {i: f"Title {i} Story {i}" for i in range(19)}
+
+
+def test_layouts_count_as_contents_do(spark):
+    # Pages made up for this test: three texts, in one layout on the first host and in many on the second.
+    page = "<body><div class='x'><p>Part {}</p>{}</div><div class='text'>Story {}</div></body>"
+    pages = [(host, page.format(i % 3, "<p></p>" * (i if host == "b" else 0), i)) for host in "ab" for i in range(20)]
+    tree = page_text.style_tree(spark.createDataFrame(pages, "host string, html string"))
+    found = {r.host: r.importance for r in tree.where("node = '/body/div.x'").collect()}
+    assert found["a"] < page_text.LEAST_IMPORTANCE < found["b"]
+
+
 def test_linked_calls(spark):
     # Conversations made up for this test.
     schemas = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"]}}

@@ -2,12 +2,15 @@
 
 The pages of a host are laid over each other: every place in the page, named
 by its elements and classes from the body down, becomes a node, with all
-contents that the host's pages have there. A node whose contents hardly
-differ from page to page has low entropy and is no main content, so its
-branch is removed from each page.
+contents and all sequences of child elements that the host's pages have there.
+A node is important as far as either differs from page to page. So is a single
+content of a node as far as other pages lack it. What is not important is
+removed from each page with all below it, inside articles too.
 
-Elements that say what they hold count before the tree does: a menu stays a
-menu on a site of one page, and an article stays one when a site repeats it.
+Articles must repeat more than other text to be removed, and text beside an
+article less. On a site of one page only these hints are left. Elements that
+name themselves as surroundings, such as menus and comments, take no part:
+they differ between pages as much as the text does.
 
 Defined results: null or empty html, and pages without main text, give an
 empty string. Pages with a null url form one site. Broken markup is read as
@@ -20,17 +23,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.url_rules import url_parts
 
-# A node is removed when its contents' entropy, from 0 (all equal) to 1 (all
-# different), is below LEAST_ENTROPY on a site with at least LEAST_PAGES of it.
-LEAST_ENTROPY, LEAST_PAGES = 0.5, 10
+# What is less important than this is removed. Importance goes from 0 (equal on all pages) to 1.
+LEAST_IMPORTANCE = 0.5
+# Importance of what is seen on one page only; it counts as much as one further page does.
+UNCOMPARED = 0.8
+# What is added to the importance inside of articles, and beside them.
+IN_ARTICLE, BESIDE_ARTICLE = 0.25, -0.4
 
 MAIN = {"article", "main"}
 NEVER_MAIN = set(
@@ -51,14 +58,26 @@ ENDS |= {k: ({"tr", "td", "th"}, {"table"}) for k in ("tr",)} | {k: ({"td", "th"
 ENDS |= {k: ({"p"}, set()) for k in "article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 
 
+class Element:
+    """A block element: its place in the page, its children's names and, once the page is read, its text."""
+
+    def __init__(self, node: str, parent: int, main: bool) -> None:
+        self.node, self.parent, self.main = node, parent, main
+        self.children: list[str] = []
+        self.parts: list[str] = []
+        self.text = ""
+        self.holds_main = main
+
+
 class PageParser(HTMLParser):
-    """Collects a page's text pieces: (node, whether in an article, text)."""
+    """Collects a page's block elements and text pieces: (number of the element, text)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.pieces: list[tuple[str, bool, str]] = []
-        # Open elements: tag, node, in an article, in something that surrounds.
-        self._open = [("", "", False, False)]
+        self.elements = [Element("", -1, False)]
+        self.pieces: list[tuple[int, str]] = []
+        # Open elements: tag, number of the block element, in something that surrounds.
+        self._open = [("", 0, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -67,15 +86,19 @@ class PageParser(HTMLParser):
             self._close(*ENDS[tag])
         if tag in VOID:
             return
-        _, node, main, aside = self._open[-1]
+        _, number, aside = self._open[-1]
         style = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
-        if tag not in INLINE:
-            node = f"{node}/{tag}" + ("." + re.sub(r"\d+", "0", style) if style else "")
         # The page's own element may carry any class.
         surrounds = tag in NEVER_MAIN or bool(style and tag not in ("html", "body", *MAIN) and SURROUNDING.search(style))
-        if tag == "header" and main:
+        if tag == "header" and self.elements[number].main:
             surrounds = False  # the article's own heading
-        self._open.append((tag, node, main or tag in MAIN, aside or surrounds))
+        aside = aside or surrounds
+        if tag not in INLINE and not aside:
+            name, parent = tag + ("." + re.sub(r"[\d/]+", "0", style) if style else ""), self.elements[number]
+            parent.children.append(name)
+            self.elements.append(Element(f"{parent.node}/{name}", number, parent.main or tag in MAIN))
+            number = len(self.elements) - 1
+        self._open.append((tag, number, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -83,13 +106,13 @@ class PageParser(HTMLParser):
         self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
-        _, node, main, aside = self._open[-1]
+        _, number, aside = self._open[-1]
         if not aside:
-            self.pieces.append((node, main, data))
+            self.pieces.append((number, data))
 
     def _block(self) -> None:
         if self.pieces:
-            self.pieces.append((self.pieces[-1][0], self.pieces[-1][1], " "))
+            self.pieces.append((self.pieces[-1][0], " "))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         for i in range(len(self._open) - 1, 0, -1):
@@ -100,64 +123,112 @@ class PageParser(HTMLParser):
                 return
 
 
-def page_pieces(html: str | None) -> list[tuple[str, bool, str]]:
-    """The pieces that may be main text: those in articles if there are any, else all."""
-    parser = PageParser()
-    parser.feed(html or "")
-    parser.close()
-    inside = [p for p in parser.pieces if p[1]]
-    return inside if any(p[2].strip() for p in inside) else parser.pieces
+def read_page(html: str | None) -> PageParser:
+    """The elements of a page with their texts; nodes beside an article have names of their own."""
+    page = PageParser()
+    page.feed(html or "")
+    page.close()
+    for number, text in page.pieces:
+        while number >= 0:
+            page.elements[number].parts.append(text)
+            number = page.elements[number].parent
+    for element in reversed(page.elements):
+        element.text = " ".join("".join(element.parts).split())
+        element.holds_main = bool(element.text) and element.holds_main
+        if element.holds_main and element.parent >= 0:
+            page.elements[element.parent].holds_main = True
+    if page.elements[0].holds_main:
+        for element in page.elements:
+            if not element.holds_main and not element.main:
+                element.node = "beside" + element.node
+    return page
+
+
+def digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
 def main_text(html: str | None, removed: set[str]) -> str:
-    """The text of a page without the removed nodes and all below them."""
-    kept = []
-    for node, main, text in page_pieces(html):
-        if main or not removed or not any(node == r or node.startswith(r + "/") for r in removed):
-            kept.append(text)
-    return " ".join("".join(kept).split())
+    """The text of a page without the removed nodes, the removed contents (``node content``) and all below them."""
+    page = read_page(html)
+    gone = [False]
+    for e in page.elements[1:]:
+        poor = bool(removed) and (e.node in removed or f"{e.node} {digest(e.text)}" in removed)
+        gone.append(gone[e.parent] or poor)
+    return " ".join("".join(text for number, text in page.pieces if not gone[number]).split())
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance of each site's nodes: host, node, pages and entropy, for ``pages`` (host, html).
+    """Importance of each site's nodes and of their repeated contents, for ``pages`` (host, html).
 
-    Only nodes outside articles are judged. A node's content is all text at or
-    below it, as a hash.
+    Returns host, node, pages, importance and repeated: (content, importance).
     """
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, nodes, texts = [], [], []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-                found: dict[str, list[str]] = {}
-                for node, main, text in page_pieces(html.as_py()):
-                    while node and not main:
-                        found.setdefault(node, []).append(text)
-                        node = node.rpartition("/")[0]
-                for node, parts in found.items():
-                    hosts.append(host)
-                    nodes.append(node)
-                    texts.append(" ".join("".join(parts).split()))
-            yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "node": pa.array(nodes, pa.string()), "content": pa.array(texts, pa.string())})
-
-    found = pages.select("host", "html").mapInArrow(contents, "host string, node string, content string")
-    alike = found.where("content <> ''").groupBy("host", "node", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n"))
-    # Entropy of contents with counts n and sum m: log m - sum(n log n) / m, here in units of log m.
-    total = F.sum("n")
-    return alike.groupBy("host", "node").agg(
-        total.alias("pages"), F.when(total > 1, 1 - F.sum(F.col("n") * F.ln("n")) / (total * F.ln(total))).otherwise(1.0).alias("entropy")
+            keys, found = [], []
+            for html in batch["html"]:
+                # One entry for each different content of a node; the node's first one counts the page.
+                seen = {(e.node, digest(e.text)): digest("/".join(e.children)) for e in read_page(html.as_py()).elements[1:] if e.text}
+                first = {node: content for node, content in reversed(seen)}
+                found.append([{"node": n, "content": c, "layout": layout, "first": int(first[n] == c)} for (n, c), layout in seen.items()])
+                keys.append(digest(repr(seen)))
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(keys, pa.string()), pa.array(found, entries)], ["host", "page", "branches"])
+
+    entries = pa.list_(pa.struct({"node": pa.string(), "content": pa.string(), "layout": pa.string(), "first": pa.int64()}))
+    schema = "host string, page string, branches array<struct<node:string,content:string,layout:string,first:long>>"
+    distinct = pages.select("host", "html").mapInArrow(branches, schema)
+    one = distinct.select("host", F.explode("branches").alias("b")).select("host", "b.*")
+    kinds = F.array(
+        F.struct(F.lit(True).alias("is_content"), F.col("content").alias("value"), F.col("first").alias("first")),
+        F.struct(F.lit(False).alias("is_content"), F.col("layout").alias("value"), F.lit(0).cast("long").alias("first")),
     )
+    alike = one.select("host", "node", F.inline(kinds)).groupBy("host", "node", "is_content", "value").agg(F.count("*").alias("n"), F.sum("first").alias("first"))
+    is_content, n = F.col("is_content"), F.col("n")
+
+    def entropy(of: Column) -> Column:
+        # Of values with counts n and sum m: log m - sum(n log n) / m, here in units of log m.
+        total = F.sum(F.when(of, n))
+        return F.when(total > 1, 1 - F.sum(F.when(of, n * F.ln(n))) / (total * F.ln(total))).otherwise(1.0)
+
+    nodes = alike.groupBy("host", "node").agg(
+        F.sum("first").alias("pages"),
+        entropy(is_content).alias("contents"),
+        entropy(~is_content).alias("layouts"),
+        F.collect_list(F.when(is_content & (n > 1), F.struct("value", "n"))).alias("repeated"),
+    )
+
+    def compared(importance: Column) -> Column:
+        return importance + (UNCOMPARED - importance) / F.col("pages")
+
+    others = F.greatest(F.col("pages") - 1, F.lit(1))
+    return nodes.select(
+        "host",
+        "node",
+        "pages",
+        compared(1 - (1 - F.col("contents")) * (1 - F.col("layouts"))).alias("importance"),
+        F.transform("repeated", lambda r: F.struct(r["value"].alias("content"), compared(1 - (r["n"] - 1) / others).alias("importance"))).alias("repeated"),
+    )
+
+
+def removed_branches(tree: DataFrame) -> DataFrame:
+    """For each host the nodes and contents (``node content``) that are not important enough."""
+    node = F.col("node")
+    hint = F.when(node.startswith("beside"), BESIDE_ARTICLE).when(node.rlike(r"/(article|main)(?:[./]|$)"), IN_ARTICLE).otherwise(0.0)
+    poor = F.filter("repeated", lambda r: r["importance"] + hint < LEAST_IMPORTANCE)
+    contents = F.transform(poor, lambda r: F.concat(node, F.lit(" "), r["content"]))
+    names = F.when(F.col("importance") + hint < LEAST_IMPORTANCE, F.array(node)).otherwise(contents)
+    return tree.select("host", F.explode(names).alias("name")).groupBy("host").agg(F.collect_list("name").alias("removed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Page id, url and main text of ``pages`` (page_id, url, html)."""
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    poor = style_tree(hosted).where((F.col("pages") >= LEAST_PAGES) & (F.col("entropy") < LEAST_ENTROPY))
-    removed = poor.groupBy("host").agg(F.collect_list("node").alias("removed"))
+    removed = removed_branches(style_tree(hosted))
 
     @F.arrow_udf("string")
-    def text_of(html: pa.Array, nodes: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), set(n.as_py() or ())) for h, n in zip(html, nodes)], pa.string())
+    def text_of(html: pa.Array, names: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), set(n.as_py() or ())) for h, n in zip(html, names)], pa.string())
 
     return hosted.join(removed, "host", "left").select("page_id", "url", text_of("html", "removed").alias("text"))
 
