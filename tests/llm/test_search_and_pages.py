@@ -66,6 +66,13 @@ def test_repeated_branches_inside_articles_are_removed(spark):
     assert texts(spark, pages) == {i: f"Title {i} Story {i}" for i in range(19)}
 
 
+def test_copies_count_once(spark):
+    # Pages made up for this test.
+    page = "<html><body><div>Menu</div><div class='text'>Story {}</div></body></html>"
+    pages = [(i, "http://a.b/c", page.format(max(i, 14))) for i in range(20)]
+    assert texts(spark, pages) == {i: f"Story {max(i, 14)}" for i in range(20)}
+
+
 def test_layouts_count_as_contents_do(spark):
     # Pages made up for this test: three texts, in one layout on the first host and in many on the second.
     page = "<body><div class='x'><p>Part {}</p>{}</div><div class='text'>Story {}</div></body>"

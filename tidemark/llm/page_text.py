@@ -16,7 +16,8 @@ Defined results: null or empty html, and pages without main text, give an
 empty string. Pages with a null url form one site. Broken markup is read as
 browsers do: an end tag closes all that is open inside it, a new paragraph
 closes the last one, and what is never closed ends with the page. Repeated
-rows get the same text.
+rows get the same text, and pages of equal text and layout count once in the
+tree. An element that holds all text of its page is never removed.
 """
 
 from __future__ import annotations
@@ -151,9 +152,10 @@ def digest(text: str) -> str:
 def main_text(html: str | None, removed: set[str]) -> str:
     """The text of a page without the removed nodes, the removed contents (``node content``) and all below them."""
     page = read_page(html)
+    whole = page.elements[0].text
     gone = [False]
     for e in page.elements[1:]:
-        poor = bool(removed) and (e.node in removed or f"{e.node} {digest(e.text)}" in removed)
+        poor = bool(removed) and e.text != whole and (e.node in removed or f"{e.node} {digest(e.text)}" in removed)
         gone.append(gone[e.parent] or poor)
     return " ".join("".join(text for number, text in page.pieces if not gone[number]).split())
 
@@ -177,7 +179,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     entries = pa.list_(pa.struct({"node": pa.string(), "content": pa.string(), "layout": pa.string(), "first": pa.int64()}))
     schema = "host string, page string, branches array<struct<node:string,content:string,layout:string,first:long>>"
-    distinct = pages.select("host", "html").mapInArrow(branches, schema)
+    distinct = pages.select("host", "html").mapInArrow(branches, schema).groupBy("host", "page").agg(F.first("branches").alias("branches"))
     one = distinct.select("host", F.explode("branches").alias("b")).select("host", "b.*")
     kinds = F.array(
         F.struct(F.lit(True).alias("is_content"), F.col("content").alias("value"), F.col("first").alias("first")),
