@@ -120,6 +120,14 @@ def test_url_rules(spark):
         "http://example.org": ("example.org", "", None, "allow"),
         "http://cheap-pills.net/a": ("cheap-pills.net", "/a", None, "block"),
         "http://x.net?u=http://y.com/de/": ("x.net", "", None, "allow"),
+        "http://free-bets.net/": ("free-bets.net", "/", None, "block"),
+        "http://m.ads-track.net/": ("m.ads-track.net", "/", None, "block"),
+        "http://spam-farm.net/": ("spam-farm.net", "/", None, "block"),
+        "http://adult-x.net/": ("adult-x.net", "/", None, "block"),
+        "http://kit.exploit.net/": ("kit.exploit.net", "/", None, "block"),
+        "http://x.net/a/Online_Casino.html": ("x.net", "/a/Online_Casino.html", None, "block"),
+        "http://x.net/online/a/casino": ("x.net", "/online/a/casino", None, "allow"),
+        "http://adult-education.net/farm": ("adult-education.net", "/farm", None, "allow"),
     }
     urls = spark.createDataFrame([(u,) for u in expected], "url string")
     found = url_rules.judge_urls(urls, url_rules.SITE_RULES + url_rules.SPAM_RULES).collect()

@@ -8,12 +8,13 @@ judgement is one pass over the urls without a shuffle.
 
 Defined results: a url that is null or has no ``://`` has an empty host and
 path, which no rule fits. Of several rules that fit, a site rule goes before
-a word rule, then the longest wins, then a block, then the greater name.
+a word or path rule, then the longest wins, then a block, then the greater name.
 Repeated rows are judged alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,6 +50,17 @@ def word_rule(verdict: str, *words: str) -> UrlRule:
     return UrlRule(" ".join(words), verdict, pattern, words, False)
 
 
+def path_rule(verdict: str, *words: str) -> UrlRule:
+    """Fits where the path has the words next to each other, in this order and in any case."""
+    pattern = r"(?is)^[^/]*/(.*[^a-z0-9])?" + NOT_A_WORD.join(words) + r"([^a-z0-9]|$)"
+    return UrlRule("/" + " ".join(words), verdict, pattern, words, False)
+
+
+def word_pairs(verdict: str, some: str, others: str) -> tuple[UrlRule, ...]:
+    """Word rules for each of some words with each of the others, in both orders."""
+    return tuple(word_rule(verdict, *pair) for a in some.split() for b in others.split() for pair in ((a, b), (b, a)))
+
+
 def _literal(text: str) -> str:
     return re.sub(r"([^A-Za-z0-9/])", r"\\\1", text)
 
@@ -60,8 +72,45 @@ SITE_RULES = (
     site_rule("allow", "com", "/fr/"),
     site_rule("block", "com", "/de/"),
 )
-# Words in host names that mark shops and games which live on search spam.
-SPAM_RULES = tuple(word_rule("block", w) for w in ("casino", "pills", "poker", "porn", "viagra"))
+# Words that mark unwanted hosts on their own.
+UNWANTED_WORDS = {
+    "adult": "bangbros brazzers camgirl camgirls chaturbate escorts hentai livejasmin livesex milf nudes onlyfans porn porno pornhub "
+    "pornstar pornstars redtube sexcam sexcams sexchat sexshop sextube stripchat xhamster xnxx xvideos xxx youporn",
+    "gambling": "1xbet baccarat bet365 betting betway blackjack bookmaker bookmakers bwin casino casinos freebets freespins jackpot "
+    "jackpots poker pokerstars roulette slots sportsbook sportsbooks",
+    "adverts": "adclick adclicks adexchange adform adnxs adroll adserver adservers adserving adsystem criteo doubleclick "
+    "googlesyndication outbrain popads popunder popunders taboola",
+    "tracking": "adtrack adtracker adtracking clicktrack clicktracker clicktracking quantserve scorecardresearch statcounter trackclick",
+    "spam": "cialis levitra linkfarm phentermine pills spamfarm tramadol viagra",
+    "malware": "keygen keygens keylogger warez",
+}
+# Words that are harmless alone and mark unwanted hosts together.
+UNWANTED_PAIRS = {
+    "adult": ("adult erotic naked nude sex sexy", "cam cams chat clips dating girls live movies photos pics shop tube video videos x"),
+    "gambling": ("bet bets gamble gambling lotto spins wager", "best bonus free live lucky online sports tips win"),
+    "adverts": ("ad ads advert adverts banner popup", "click clicks exchange media network rotator serve server servers serving"),
+    "tracking": ("ad ads click clicks email pixel visitor", "beacon counter track tracker trackers tracking trk"),
+    "spam": ("backlink backlinks link links seo spam", "blast buy cheap exchange farm farms mail"),
+    "pharmacy": ("drugs meds pharmacy", "buy cheap discount generic"),
+    "goods": ("handbags replica rolex", "buy cheap outlet watches"),
+    "loans": ("payday", "advance cash fast loan loans"),
+    "malware": ("exploit malware spyware trojan virus", "download downloads drop dropper kit payload"),
+    "pirated": ("crack cracks serial", "download downloads free keys software"),
+}
+# Phrases that mark unwanted pages on any host.
+UNWANTED_PATHS = {
+    "adult": "free porn, live sex, nude pics, porn videos, sex cams, sex videos, xxx videos",
+    "gambling": "casino bonus, free bets, free spins, online betting, online casino, online poker, online slots, sports betting",
+    "adverts": "ad click, ad server, ads click, adserver, banner ads, popunder, sponsored links",
+    "tracking": "click track, click tracking, email open gif, pixel gif, track click, tracking pixel",
+    "spam": "buy backlinks, buy cialis, buy viagra, cheap pills, make money fast, payday loans, replica watches, weight loss pills",
+    "malware": "codec install exe, crack keygen, flash player update exe, free crack download, keygen download, serial keygen",
+}
+SPAM_RULES = (
+    *(word_rule("block", word) for words in UNWANTED_WORDS.values() for word in words.split()),
+    *(rule for some, others in UNWANTED_PAIRS.values() for rule in word_pairs("block", some, others)),
+    *(path_rule("block", *phrase.split()) for phrases in UNWANTED_PATHS.values() for phrase in phrases.split(", ")),
+)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -81,36 +130,24 @@ def url_words(address: Column) -> Column:
 def word_frequencies(addresses: DataFrame, rules: Sequence[UrlRule]) -> dict[str, int]:
     """In how many urls each word of the rules stands: one number per word, whatever the table's size."""
     words = sorted({w for rule in rules for w in rule.words})
-    seen = addresses.select(url_words(F.col("address")).alias("words"))
-    counts = seen.agg(*[F.count_if(F.array_contains("words", w)).alias(f"w{i}") for i, w in enumerate(words)]).first()
-    return dict(zip(words, counts))
+    seen = addresses.select(F.explode(url_words(F.col("address"))).alias("word")).where(F.col("word").isin(words))
+    return {r["word"]: r["n"] for r in seen.groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
 def rule_index(rules: Sequence[UrlRule], frequency: dict[str, int]) -> Column:
     """A constant map from word to the rules filed under it."""
-    filed: dict[str, list[UrlRule]] = {}
+    filed: dict[str, list[dict[str, object]]] = {}
     for rule in rules:
-        filed.setdefault(min(rule.words, key=lambda w: (frequency.get(w, 0), w)), []).append(rule)
-    entries: list[Column] = []
-    for word, under in filed.items():
-        entries += [F.lit(word), F.array(*map(_entry, under))]
-    return F.create_map(*entries)
-
-
-def _entry(rule: UrlRule) -> Column:
-    return F.struct(
-        F.lit(rule.is_site).alias("is_site"),
-        F.lit(len(rule.name)).alias("length"),
-        F.lit(rule.verdict).alias("verdict"),
-        F.lit(rule.name).alias("name"),
-        F.lit(rule.pattern).alias("pattern"),
-    )
+        entry = {"is_site": rule.is_site, "length": len(rule.name), "verdict": rule.verdict, "name": rule.name, "pattern": rule.pattern}
+        filed.setdefault(min(rule.words, key=lambda w: (frequency.get(w, 0), w)), []).append(entry)
+    # Spark reads the text once, while it plans the query.
+    return F.from_json(F.lit(json.dumps(filed)), "map<string,array<struct<is_site:boolean,length:int,verdict:string,name:string,pattern:string>>>")
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], default: str = "allow") -> DataFrame:
     """Add host, path, rule, spam_words and verdict to ``urls``, whose only fixed column is ``url``.
 
-    ``rule`` names the site rule that decided, ``spam_words`` the word rule;
+    ``rule`` names the site rule that decided, ``spam_words`` the word or path rule;
     where neither did, the verdict is ``default``. Columns of these names in
     the input are replaced.
     """
