@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidemark.llm import byte_gru, language_id, ngram_join, source_mix, url_rules
 from tidemark.llm.prefix_tree import Groups, PrefixTree, similar
@@ -84,6 +85,14 @@ def test_source_mix(spark):
     assert source_mix.mix(docs.limit(0)).count() == 0
 
 
+def test_long_documents_are_preferred(spark):
+    sizes = spark.createDataFrame([(i, "a" if i % 4 else "b", 10 if i % 3 else 40) for i in range(4000)], "doc_id long, source string, size long")
+    targets = source_mix.source_targets(sizes, weights=(1.0,), share=0.5)
+    copies = source_mix.with_copies(sizes, source_mix.copies_rule(sizes, targets)).groupBy("source", "size").agg(F.avg("copies").alias("share"))
+    share = {(r.source, r.size): r.share for r in copies.collect()}
+    assert 0 < share["a", 10] < share["a", 40] - 0.2
+
+
 def test_gru_gradients():
     rng = np.random.default_rng(0)
     weights = {k: w.astype(np.float64) for k, w in byte_gru.new_weights(3, 4, rng).items()}

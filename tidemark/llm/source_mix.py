@@ -4,7 +4,8 @@ Every source gets a target number of words. A document first gets the whole
 copies that its source's target is certain to give it. For the part of a copy
 that is left, the source's documents are ranked by random odds divided by
 inclusion odds, and the lowest ranks are taken until the target is met. This
-fixes the sample's size in words, which independent draws would not.
+fixes the sample's size in words, which independent draws would not. Inclusion
+odds grow with a document's words, so that long texts are preferred.
 
 The rank at which a source stops is found from sums over rank bins and then
 inside one bin, so no task ever holds a whole source.
@@ -47,7 +48,9 @@ def source_targets(
     (words for each unit of weight) at which they are full, the common level
     of the others is the highest that any number of full sources leaves.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), (F.greatest(F.sum("size"), F.lit(1)) / F.greatest(F.count_if(F.col("size") > 0), F.lit(1))).alias("mean_size")
+    )
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), F.pmod(F.row_number().over(by_name) - 1, len(weights)) + 1)
     full = (F.col("source_size") * copies).cast("double")
@@ -58,10 +61,15 @@ def source_targets(
     wanted = F.sum("source_size").over(Window.partitionBy()) * share
     level = F.max("level").over(Window.partitionBy())
     return ranked.withColumn("level", (wanted - before) / rest).select(
-        "source", "source_size", F.least(F.col("full"), level * F.col("weight")).alias("target")
+        "source", "source_size", "mean_size", F.least(F.col("full"), level * F.col("weight")).alias("target")
     )
 
 
+def by_size(size: Column) -> Column:
+    """A document's words against the mean of its source, which keeps the ranks spread over all bins."""
+    return F.greatest(size, F.lit(1)) / F.col("mean_size")
+
+
 def _rank(seed: int, part: Column, appeal: Column) -> Column:
     """Random odds over inclusion odds, as x / (1 + x), which keeps their order and ends at 1."""
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / float(1 << 53)
@@ -73,9 +81,9 @@ def copies_rule(sizes: DataFrame, targets: DataFrame, seed: int = 1, appeal: Col
     """Per source, the whole copies of each document and the last rank that gets one more.
 
     ``sizes`` has doc_id, source, size and whatever ``appeal`` reads: a
-    positive factor on a document's odds, equal for all by default.
+    positive factor on a document's odds, ``by_size`` by default.
     """
-    appeal = F.lit(1.0) if appeal is None else appeal
+    appeal = by_size(F.col("size")) if appeal is None else appeal
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate))
     plan = plan.withColumn("missing", F.col("part") * F.col("source_size"))
@@ -106,8 +114,8 @@ def copies_rule(sizes: DataFrame, targets: DataFrame, seed: int = 1, appeal: Col
 
 
 def with_copies(docs: DataFrame, rule: DataFrame, seed: int = 1, appeal: Column | None = None) -> DataFrame:
-    """Add ``copies`` to ``docs`` (doc_id, source, ...), and the source's size and target."""
-    appeal = F.lit(1.0) if appeal is None else appeal
+    """Add ``copies`` to ``docs`` (doc_id, source, size or what ``appeal`` reads, ...), and the source's size and target."""
+    appeal = by_size(F.col("size")) if appeal is None else appeal
     rule = rule.withColumnRenamed("source", "rule_source")
     rank = F.struct(_rank(seed, F.col("part"), appeal).alias("rank"), F.col("doc_id"))
     extra = F.when((F.col("part") > 0) & (rank <= F.col("last")), 1).otherwise(0)
@@ -126,7 +134,7 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     sizes = document_sizes(docs)
     rule = copies_rule(sizes, source_targets(sizes), seed)
     return (
-        with_copies(docs, rule, seed)
+        with_copies(docs, rule, seed, by_size(word_count(F.col("text"))))
         .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("copies"))).alias("copy_number"))
         .where("copy_number > 0")
         .select(*docs.columns)
