@@ -10,6 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tidemark.llm import byte_bpe, packed_tokens
+from tidemark.llm.batch_encoder import BatchEncoder
 from tidemark.llm.stored import new_folder
 
 # Made-up texts with odd white space, marks, control signs and special-token look-alikes.
@@ -37,7 +38,7 @@ def test_byte_bpe_equals_tiktoken(spark):
 def test_offsets_of_split_characters():
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
     table = byte_bpe.token_bytes(ranks)
-    ids = byte_bpe.Encoder(ranks).encode("a🙂é the")
+    ids = BatchEncoder(byte_bpe.build_tokenizer(ranks).to_str()).encode("a🙂é the")
     starts = byte_bpe.char_starts(ids, table)
     assert starts[0] == 0 and starts[-1] == 3 and sorted(set(starts)) == [0, 1, 2, 3]
 

@@ -9,6 +9,7 @@ library gives for the whole texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,15 +17,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tidemark.llm.byte_bpe import Encoder
 from tidemark.llm.span_memo import WordIds
 
 # Words that a worker keeps, and bytes of text that go through numpy at once.
 MAX_WORDS = 600_000
 SLICE_BYTES = 8 << 20
 
+# A space before another white space or the end belongs to the run before it.
+_SPACE_IN_RUN = re.compile(r" (?=\s|\Z)")
+_WORD_START = re.compile(r"(?= \S)")
 
-class BatchEncoder(Encoder):
+
+class BatchEncoder:
     """Ids by a tokenizer file's content; special tokens' names in a text are ordinary text."""
 
     def __init__(self, tokenizer_json: str, max_words: int = MAX_WORDS):
@@ -33,6 +37,13 @@ class BatchEncoder(Encoder):
         self._first = WordIds(tokenizer, max_words=max_words // 8)
         self._spaced = WordIds(tokenizer, prefix=" ", max_words=max_words)
 
+    def encode(self, text: str) -> bytes:
+        """One text's ids as little-endian unsigned 32-bit integers; a word takes the single space before it."""
+        if not text:
+            return b""
+        words = _WORD_START.split(text) if _SPACE_IN_RUN.search(text) else re.split("(?= )", text)
+        return self._first[words[0]] + b"".join([self._spaced[w[1:]] for w in words[1:]])
+
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has; null counts as empty."""
         pieces = pc.split_pattern(texts.fill_null(""), " ")
@@ -68,3 +79,13 @@ def slices(texts: pa.Array) -> Iterator[range]:
         end = max(at + 1, int(np.searchsorted(upto, before + SLICE_BYTES, "right")))
         yield range(at, end)
         at = end
+
+
+def ids_column(encoder: BatchEncoder, texts: pa.Array) -> pa.Array:
+    """The ids of each text as one binary value of little-endian unsigned 32-bit integers."""
+    parts = [pa.array([], pa.binary())]
+    for rows in slices(texts):
+        ids, counts = encoder.encode_batch(texts.slice(rows.start, len(rows)))
+        offsets = np.concatenate([[0], 4 * np.cumsum(counts)]).astype(np.int32)
+        parts.append(pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]))
+    return pa.concat_arrays(parts)

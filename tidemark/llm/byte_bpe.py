@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
-import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,15 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from tidemark.llm.span_memo import MAX_WORDS, WordIds
+from tidemark.llm.batch_encoder import MAX_WORDS, BatchEncoder, ids_column
 
 # How text is split before merging: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space before another white space or the end belongs to the run before it.
-_SPACE_IN_RUN = re.compile(r" (?=\s|\Z)")
-_WORD_START = re.compile(r"(?= \S)")
-
 
 def default_ranks_path() -> str:
     """The multilingual rank file in the folder that TOKENIZER_DIR names."""
@@ -89,29 +85,6 @@ def build_tokenizer(ranks: bytes) -> Tokenizer:
     return tokenizer
 
 
-class Encoder:
-    """Encodes whole texts by their words; a word takes the single space before it."""
-
-    def __init__(self, ranks: bytes, max_words: int = MAX_WORDS):
-        tokenizer = build_tokenizer(ranks)
-        self._first = WordIds(tokenizer, max_words=max_words)
-        self._spaced = WordIds(tokenizer, prefix=" ", max_words=max_words)
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if _SPACE_IN_RUN.search(text):
-            words = _WORD_START.split(text)
-            return self._first[words[0]] + b"".join([self._spaced[w[1:]] for w in words[1:]])
-        words = text.split(" ")
-        return self._first[words[0]] + b"".join(map(self._spaced.__getitem__, words[1:]))
-
-
-@lru_cache(maxsize=1)
-def _encoder(ranks: bytes, max_words: int = MAX_WORDS) -> Encoder:
-    return Encoder(ranks, max_words)
-
-
 def decode_bytes(ids: bytes, table: list[bytes]) -> bytes:
     return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -132,15 +105,16 @@ def char_starts(ids: bytes, table: list[bytes]) -> np.ndarray:
 def encode_text(spark: SparkSession, text: Column, ranks_path: str, max_words: int = MAX_WORDS) -> Column:
     """Token ids of a text column, as little-endian unsigned 32-bit integers.
 
-    Each Python worker keeps the ids of up to ``max_words`` words it has met;
-    a smaller number takes less memory and more time.
+    Each task keeps the ids of up to ``max_words`` words it has met, until it
+    ends; a smaller number takes less memory and more time.
     """
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    tokenizer = spark.sparkContext.broadcast(build_tokenizer(read_ranks(ranks_path)).to_str())
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks.value, max_words)
-        return pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = BatchEncoder(tokenizer.value, max_words)
+        for texts in columns:
+            yield ids_column(encoder, texts)
 
     return encode(text)
 

@@ -10,10 +10,14 @@ odds grow with a document's words, so that long texts are preferred.
 The rank at which a source stops is found from sums over rank bins and then
 inside one bin, so no task ever holds a whole source.
 
-Defined results: a null text has no words; documents without words are never
-repeated and never change a total. A null source is a source like any other
-and comes last. Rows that repeat a document id share one decision. An empty
-table gives an empty mix. Columns beside the ones named are not read.
+The few rows that describe the sources are sent to the documents, which stay
+where they are.
+
+Defined results: a null text has no words; documents without words stay once,
+are never repeated and never change a total. A null source is a source like any
+other and comes last. Rows that repeat a document id share one decision. An
+empty table gives an empty mix. Columns beside the ones named are not read, and
+may have any name.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,22 +91,23 @@ def copies_rule(sizes: DataFrame, targets: DataFrame, seed: int = 1, appeal: Col
     appeal = by_size(F.col("size")) if appeal is None else appeal
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate))
-    plan = plan.withColumn("missing", F.col("part") * F.col("source_size"))
+    plan = stored(plan.withColumn("missing", F.col("part") * F.col("source_size")), "mix-plan")
     ranked = (
         sizes.withColumnRenamed("source", "s")
-        .join(plan, F.col("s").eqNullSafe(F.col("source")))
+        .join(broadcast_if_small(plan), F.col("s").eqNullSafe(F.col("source")))
         .where("part > 0 and size > 0")
         .select("source", "missing", "doc_id", "size", _rank(seed, F.col("part"), appeal).alias("rank"))
         .withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
     )
     bins = ranked.groupBy("source", "missing", "bin").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
-    last_bin = (
+    last_bin = stored(
         bins.withColumn("upto", upto)
         .where("upto - words <= missing and missing < upto")
-        .select(F.col("source").alias("s"), F.col("bin").alias("b"), (F.col("missing") - F.col("upto") + F.col("words")).alias("room"))
+        .select(F.col("source").alias("s"), F.col("bin").alias("b"), (F.col("missing") - F.col("upto") + F.col("words")).alias("room")),
+        "last-bins",
     )
-    inside = ranked.join(last_bin, F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("b")))
+    inside = ranked.join(broadcast_if_small(last_bin), F.col("source").eqNullSafe(F.col("s")) & (F.col("bin") == F.col("b")))
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("rank", "doc_id"))
     # A document that passes the target is taken if that leaves a smaller gap.
     taken = inside.withColumn("so_far", so_far).where("so_far - size / 2 <= room")
@@ -110,17 +116,17 @@ def copies_rule(sizes: DataFrame, targets: DataFrame, seed: int = 1, appeal: Col
         last_bin.join(last, F.col("s").eqNullSafe(F.col("source")), "left")
         .select("s", F.coalesce("last", F.struct((F.col("b") / RANK_BINS).alias("rank"), F.lit(None).cast("long").alias("doc_id"))).alias("last"))
     )
-    return plan.join(stops, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "missing")
+    return stored(plan.join(stops, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "missing"), "mix-rule")
 
 
 def with_copies(docs: DataFrame, rule: DataFrame, seed: int = 1, appeal: Column | None = None) -> DataFrame:
-    """Add ``copies`` to ``docs`` (doc_id, source, size or what ``appeal`` reads, ...), and the source's size and target."""
+    """Add ``copies`` to ``docs`` (doc_id, source, size and what ``appeal`` reads), and the source's size and target."""
     appeal = by_size(F.col("size")) if appeal is None else appeal
-    rule = rule.withColumnRenamed("source", "rule_source")
+    rule = broadcast_if_small(rule.withColumnRenamed("source", "rule_source"))
     rank = F.struct(_rank(seed, F.col("part"), appeal).alias("rank"), F.col("doc_id"))
     extra = F.when((F.col("part") > 0) & (rank <= F.col("last")), 1).otherwise(0)
     return docs.join(rule, F.col("source").eqNullSafe(F.col("rule_source"))).select(
-        *[docs[c] for c in docs.columns], "source_size", "target", (F.col("whole") + extra).cast("int").alias("copies")
+        *[docs[c] for c in docs.columns], "source_size", "target", F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(1).cast("int").alias("copies")
     )
 
 
@@ -133,12 +139,8 @@ def mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, in the columns of ``docs``."""
     sizes = document_sizes(docs)
     rule = copies_rule(sizes, source_targets(sizes), seed)
-    return (
-        with_copies(docs, rule, seed, by_size(word_count(F.col("text"))))
-        .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("copies"))).alias("copy_number"))
-        .where("copy_number > 0")
-        .select(*docs.columns)
-    )
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return with_copies(rows, rule, seed).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
