@@ -1,9 +1,16 @@
 """Knowledge-base selection, chunking, retrieval, prompts and screening on small built inputs."""
 
+import hashlib
+import random
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import assistant, retrieval
+from tidemark.operators import assistant, nearest, retrieval, vector_index
+from tidemark.plans import assistant_jobs
+from tidemark.sources.warehouse import Warehouse
 
 
 def docs(spark, rows):
@@ -144,7 +151,8 @@ def test_embed_chunks_with_and_without_an_encoder(spark):
 
 
 def test_vector_search_takes_any_number_of_questions_and_mixed_lengths(spark, monkeypatch):
-    monkeypatch.setattr(retrieval, "QUESTION_BLOCK", 3)
+    monkeypatch.setattr(nearest, "QUESTION_BLOCK", 3)
+    monkeypatch.setattr(nearest, "INDEX_PART", 20)
     rng = np.random.default_rng(5)
     vectors = {i: rng.normal(size=4 if i % 5 else 3).astype(np.float32) for i in range(60)}
     index = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id bigint, embedding array<float>")
@@ -160,3 +168,61 @@ def test_vector_search_takes_any_number_of_questions_and_mixed_lengths(spark, mo
     assert {(r.question_vec_id, r["rank"]): r.vec_id for r in found} == expected
     rough = retrieval.approx_vector_search(index, asked, cells=2, probes=2).collect()
     assert {(r.question_vec_id, r["rank"]): r.vec_id for r in rough} == expected
+
+
+def plain_vector(text: str):
+    """Hashed term counts of a text of plain words, as a unit vector."""
+    vector = np.zeros(384)
+    for term in re.findall(r"\w{2,}", text.lower()):
+        vector[int(hashlib.md5(term.encode()).hexdigest()[:8], 16) % 384] += 1
+    return vector / np.linalg.norm(vector) if vector.any() else None
+
+
+def test_search_of_a_small_knowledge_base(spark):
+    rng = random.Random(3)
+    words = ["revenue", "churn", "Order", "états", "seller", "x", "late", "review", "state", "freight"]
+    texts = {f"f{i:02}.md": " ".join(rng.choices(words, k=rng.randint(1, 6))) for i in range(40)} | {"void.md": None}
+    files = spark.createDataFrame(list(texts.items()), "source string, text string")
+    index = vector_index.build_index(files.withColumn("text", F.coalesce("text", F.lit(""))))
+    asked = {1: "late review", 2: "LATE review", 3: None, 4: "x ?", 5: "churn of sellers", 6: "late review"}
+    found = vector_index.search(index, spark.createDataFrame(list(asked.items()), "question_id long, question string")).collect()
+    expected = {}
+    for q, question in asked.items():
+        vector = plain_vector(question or "")
+        if vector is not None:
+            held = [(s, plain_vector(t)) for s, t in texts.items() if t and plain_vector(t) is not None]
+            near = sorted((round(float(np.linalg.norm(v - vector)), 6), s) for s, v in held)[:4]
+            expected |= {(q, rank): s for rank, (_, s) in enumerate(near, 1)}
+    assert {(r.question_id, r["rank"]): r.source for r in found} == expected
+
+
+def test_updated_index_equals_a_new_one(spark):
+    before = spark.createDataFrame([("a.md", "one two"), ("b.md", "old words"), ("c.md", "gone soon")], "source string, text string")
+    now = spark.createDataFrame([("a.md", "one two"), ("b.md", "new words"), ("d.md", "one two"), ("e.md", "?")], "source string, text string")
+    updated = vector_index.update_index(vector_index.build_index(before), now)
+    assert {r.source: r.is_new for r in updated.collect()} == {"a.md": False, "b.md": True, "d.md": True}
+    assert sorted(map(str, updated.drop("is_new").select("source", "chunk", "text", "file_digest", "vector").collect())) == sorted(map(str, vector_index.build_index(now).collect()))
+    assert vector_index.update_index(updated.drop("is_new"), now).where("is_new").count() == 0
+
+
+def test_question_jobs_use_the_stored_indexes(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    first = assistant_jobs.answer_from_vector_index(spark, data_dir), assistant_jobs.answer_question_batch(spark, data_dir)
+    stored = [Warehouse(spark).current_path(t) for t in (assistant_jobs.EMBEDDINGS, assistant_jobs.POSTINGS)]
+    log = Warehouse(spark).read(assistant_jobs.QUERY_LOG).count()
+    again = assistant_jobs.answer_from_vector_index(spark, data_dir), assistant_jobs.answer_question_batch(spark, data_dir)
+    assert [Warehouse(spark).current_path(t) for t in (assistant_jobs.EMBEDDINGS, assistant_jobs.POSTINGS)] == stored
+    assert [sorted(map(str, a.collect())) for a in again] == [sorted(map(str, a.collect())) for a in first]
+    assert Warehouse(spark).read(assistant_jobs.QUERY_LOG).count() == log + sum(a.count() for a in again)
+    assistant_jobs.tfidf_search(spark, str(data_root / "odd")).count()
+    assert Warehouse(spark).current_path(assistant_jobs.POSTINGS) != stored[1]
+
+
+def test_a_chunk_found_by_either_search_can_win(spark):
+    hits = "question_id long, rank int, source string, chunk int"
+    by_words = spark.createDataFrame([(1, 1, "w", 0), (1, 2, "both", 0), (2, 1, "only", 3)], hits)
+    by_vectors = spark.createDataFrame([(1, 1, "v", 0), (1, 2, "both", 0), (3, 1, "vector", 1)], hits)
+    found = {(r.question_id, r["rank"]): (r.source, r.word_rank, r.vector_rank) for r in vector_index.joint_ranking(by_words, by_vectors, 3).collect()}
+    assert found == {
+        (1, 1): ("both", 2, 2), (1, 2): ("v", None, 1), (1, 3): ("w", 1, None), (2, 1): ("only", 1, None), (3, 1): ("vector", None, 1),
+    }

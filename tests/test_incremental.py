@@ -8,6 +8,7 @@ from tidemark.operators import incremental, marts
 from tidemark.operators.incremental import PARTITION_COLUMN, purchase_month
 from tidemark.plans import incremental_jobs
 from tidemark.plans.inputs import Inputs
+from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import fact_sales_stream as stream
 
 
@@ -129,3 +130,16 @@ def test_stream_job_reads_a_folder_of_exports_and_resumes(spark, data_root, tmp_
     i = Inputs(spark, str(source))
     merged = incremental.merge_order_updates(i.orders, incremental_jobs.staged_updates(i))
     assert found == sorted_rows(marts.fact_sales(i.items, merged))
+
+
+def test_held_results_outlast_later_runs(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    fact = incremental_jobs.fact_sales_incremental(spark, data_dir)
+    orders = incremental_jobs.merge_order_updates(spark, data_dir)
+    before = sorted_rows(fact), sorted_rows(orders)
+    stored = Warehouse(spark).current_path("fact_sales_incremental")
+    incremental_jobs.sales_fact_drift(spark, data_dir).count()
+    assert Warehouse(spark).current_path("fact_sales_incremental") == stored
+    incremental_jobs.fact_sales_incremental(spark, data_dir)
+    incremental_jobs.merge_order_updates(spark, data_dir)
+    assert (sorted_rows(fact), sorted_rows(orders)) == before

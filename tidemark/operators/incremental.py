@@ -153,8 +153,7 @@ def _swap_in(spark: SparkSession, staged_path: str, target_path: str, partition_
         # A dynamic overwrite leaves partitions alone that get no rows.
         nothing = staged.drop(partition_col).limit(0)
         nothing.write.mode("overwrite").parquet(f"{target_path}/{folder}")
-    if cluster:
-        staged = staged.repartition(partition_col)
+    staged = staged.repartition(partition_col) if cluster else staged.hint("rebalance", partition_col)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -205,7 +204,8 @@ def write_partitioned(df: DataFrame, target_path: str, partition_col: str = PART
     root = _pending_root(df.sparkSession, target_path)
     for staged in list_folder(df.sparkSession, root) if exists(df.sparkSession, root) else []:
         write_marker(df.sparkSession, f"{staged}/_APPLIED")
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(target_path)
+    # One file for each partition, or several for a large one, instead of one from every task.
+    df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(target_path)
 
 
 def upsert_partitions(

@@ -38,6 +38,31 @@ def profile_shape(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     return _union(frames)
 
 
+def profile_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: type, rows, NULLs and, for text, the characters of all values."""
+    frames = []
+    for name, df in tables.items():
+        counts = [F.count(F.lit(1)).alias("rows")]
+        for i, field in enumerate(df.schema.fields):
+            is_text = isinstance(field.dataType, T.StringType)
+            characters = F.coalesce(F.sum(F.length(field.name)), F.lit(0)) if is_text else F.lit(None)
+            counts.append(
+                F.struct(
+                    F.lit(field.name).alias("column_name"),
+                    F.lit(field.dataType.simpleString()).alias("data_type"),
+                    F.count_if(F.col(field.name).isNull()).alias("null_count"),
+                    characters.cast("bigint").alias("characters"),
+                ).alias(f"c{i}")
+            )
+        columns = F.explode(F.array(*[f"c{i}" for i in range(len(df.columns))])).alias("c")
+        frames.append(
+            df.agg(*counts)
+            .select("rows", columns)
+            .select(F.lit(name).alias("table_name"), "c.column_name", "c.data_type", F.col("rows").alias("row_count"), "c.null_count", "c.characters")
+        )
+    return _union(frames)
+
+
 def column_profile(name: str, df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01) -> DataFrame:
     """One row per column: ordinal, type, row count, NULL count and distinct count.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions import ntz_lit
 
+log = logging.getLogger(__name__)
+
 NOT_NULL, UNIQUE = "not_null", "unique"
 
 
@@ -121,7 +124,7 @@ def verify_tables(
     ``builders`` maps a table name to a function returning its DataFrame. A
     table that cannot be built, read or counted gets ``readable`` false and
     NULL counts. Only the count and at most ``sample`` rows per table reach
-    the driver.
+    the driver, which logs them.
     """
     rows = []
     for name, build in builders.items():
@@ -130,9 +133,12 @@ def verify_tables(
             # Kept while it is counted and sampled, so the table is built once.
             df = build().persist()
             count = df.count()
-            shown = len(df.take(sample))
-            rows.append((name, True, count, shown))
-        except Exception:
+            shown = df.take(sample)
+            for row in shown:
+                log.info("%s: %s", name, row.asDict())
+            rows.append((name, True, count, len(shown)))
+        except Exception as error:
+            log.warning("%s cannot be read: %s", name, error)
             rows.append((name, False, None, None))
         finally:
             if df is not None:

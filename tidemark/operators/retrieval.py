@@ -3,15 +3,14 @@
 Text is tokenised with Spark's regular-expression functions, postings are
 built with ``explode``/``groupBy`` and questions are scored by a join on
 the term, so indexing and search are distributed like any other
-aggregation. Nearest-neighbour search over dense vectors takes the questions
-in blocks of fixed size, scored with NumPy inside each task.
+aggregation. Nearest-neighbour search over dense vectors is in
+``tidemark.operators.nearest``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.joins import broadcast_if_small
+from tidemark.operators.nearest import nearest
 
 # Accepted knowledge-base file types.
 DEFAULT_EXTENSIONS = ("md", "txt", "sql", "yml", "yaml")
@@ -34,8 +34,6 @@ BLANK_PATTERN = rf"(?U)^[{WHITE_SPACE}]*$"
 # Index terms: runs of two or more letters, digits or underscores.
 TOKEN_PATTERN = r"(?U)[\p{L}\p{N}_]{2,}"
 
-# Questions that exact vector search sends to every task at once.
-QUESTION_BLOCK = 1000
 # Inverted-file cells of approximate vector search: at most this many k-means
 # centres, trained for a fixed number of passes over the index.
 MAX_CELLS = 1024
@@ -189,68 +187,16 @@ def valid_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return df.where(F.col(vec_col).isNotNull() & ~bad).select(id_col, vec_col)
 
 
-def _nearest(vectors: np.ndarray, ids: np.ndarray, question: np.ndarray, rough: np.ndarray, k: int):
-    """Ids and exact distances of the ``k`` nearest ``vectors``, given rough distances of them all."""
-    if len(ids) > k:
-        slack = 1e-5 + 1e-6 * np.sqrt((question * question).sum() + (vectors * vectors).sum(1).max())
-        close = np.flatnonzero(rough <= np.partition(rough, k - 1)[k - 1] + slack)
-        vectors, ids = vectors[close], ids[close]
-    # Summed component by component, as Spark's own aggregate does.
-    return ids, np.sqrt(np.cumsum((vectors - question) ** 2, axis=1)[:, -1])
-
-
-def _search_block(index: DataFrame, block: Sequence, k: int, id_col: str, vec_col: str) -> DataFrame:
-    """The ``k`` nearest of each task's index vectors for each question of a block."""
-    by_length: dict[int, list] = {}
-    for row in block:
-        if row[vec_col]:
-            by_length.setdefault(len(row[vec_col]), []).append(row)
-    questions = {
-        length: (np.array([r[id_col] for r in rows], np.int64), np.array([r[vec_col] for r in rows], np.float64))
-        for length, rows in by_length.items()
-    }
-    shared = index.sparkSession.sparkContext.broadcast(questions)
-
-    def top_k(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for pdf in batches:
-            lengths = pdf[vec_col].map(len).to_numpy()
-            for length, (_, wanted) in shared.value.items():
-                rows = np.flatnonzero(lengths == length)
-                if not len(rows):
-                    continue
-                vectors = np.stack(pdf[vec_col].to_numpy()[rows]).astype(np.float64)
-                ids = pdf[id_col].to_numpy()[rows]
-                squares = (wanted * wanted).sum(1)[:, None] + (vectors * vectors).sum(1) - 2.0 * wanted @ vectors.T
-                rough = np.sqrt(np.maximum(squares, 0.0))
-                for at, question in enumerate(wanted):
-                    found, distance = _nearest(vectors, ids, question, rough[at], k)
-                    if (length, at) in best:
-                        found = np.concatenate([best[length, at][0], found])
-                        distance = np.concatenate([best[length, at][1], distance])
-                    keep = np.lexsort((found, np.round(distance, 6)))[:k]
-                    best[length, at] = found[keep], distance[keep]
-        for (length, at), (found, distance) in best.items():
-            yield pd.DataFrame({"question_vec_id": shared.value[length][0][at], id_col: found, "distance": distance})
-
-    return index.mapInPandas(top_k, f"question_vec_id bigint, {id_col} bigint, distance double")
-
-
 def vector_search(index: DataFrame, questions: DataFrame, k: int = 4, id_col: str = "vec_id",
                   vec_col: str = "embedding") -> DataFrame:
     """Exact ``k`` nearest index vectors per question by Euclidean distance.
 
-    Questions are taken in blocks of ``QUESTION_BLOCK``, however many there
-    are. Each task computes the distances of a block to its slice of the index
-    and keeps its own top ``k`` per question, so the shuffle carries at most
-    ``k`` rows per question per task. Ranks compare distances rounded to 6
-    decimals, ties by id. Index rows whose length differs from a question's
-    are skipped for that question.
+    Ranks compare distances rounded to 6 decimals, ties by id. Index rows whose
+    length differs from a question's are skipped for that question.
     """
-    vectors = valid_vectors(index, id_col, vec_col)
-    asked = valid_vectors(questions, id_col, vec_col).toLocalIterator()
-    found = [_search_block(vectors, block, k, id_col, vec_col) for block in batched(asked, QUESTION_BLOCK)]
-    return _rank(reduce(DataFrame.unionByName, found or [_search_block(vectors, [], k, id_col, vec_col)]), k, id_col)
+    vectors = valid_vectors(index, id_col, vec_col).withColumnRenamed(vec_col, "vector")
+    asked = valid_vectors(questions, id_col, vec_col).select(F.col(id_col).alias("question_vec_id"), F.col(vec_col).alias("vector"))
+    return nearest(vectors, asked, k, [id_col], "question_vec_id")
 
 
 def _exact_distances(pairs: DataFrame, questions: DataFrame, index: DataFrame, id_col: str, vec_col: str) -> DataFrame:

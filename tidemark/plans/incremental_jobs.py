@@ -1,19 +1,23 @@
 """Jobs that keep orders and the sales fact current from the order change feed.
 
-Stored targets live under ``<warehouse>/marts.db`` and are partitioned by
-purchase month, so an update rewrites only the months it touches.
+Stored targets live in the marts layer and are partitioned by purchase month,
+so an update rewrites only the months it touches. A job that starts a target
+anew does so in a new version of the table, so results of earlier runs stay whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators import incremental, marts
 from tidemark.operators.incremental import PARTITION_COLUMN, purchase_month
 from tidemark.operators.staging import ORDER_COLUMNS, stage_order_columns
 from tidemark.plans.inputs import Inputs
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.files import exists, is_folder, write_marker
 from tidemark.sources.raw import schema_of
 from tidemark.sources.warehouse import Warehouse
@@ -39,14 +43,17 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored table starts as the staged snapshot; only orders whose
     winning version differs from the stored row are rewritten.
     """
-    i = Inputs(spark, data_dir)
-    path = Warehouse(spark).path("current_orders")
+    i, wh = Inputs(spark, data_dir), Warehouse(spark)
+    path = wh.new_version("current_orders")
     incremental.write_partitioned(i.orders.withColumn(PARTITION_COLUMN, purchase_month()), path)
-    stored = spark.read.parquet(path).select(*ORDER_COLUMNS)
-    merged = incremental.merge_order_updates(stored, staged_updates(i))
+    updates = staged_updates(i)
+    # Orders without changes cannot have a new winner and stay out of the merge.
+    named = broadcast_if_small(updates.select("order_id").distinct())
+    stored = spark.read.parquet(path).select(*ORDER_COLUMNS).join(named, "order_id", "left_semi")
+    merged = incremental.merge_order_updates(stored, updates)
     changed = merged.join(stored, _null_safe_same(merged, stored, ORDER_COLUMNS), "left_anti")
     incremental.upsert_partitions(spark, path, changed.withColumn(PARTITION_COLUMN, purchase_month()), ["order_id"])
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+    return wh.make_current(path, "current_orders", comment="Newest version of every order.", partitioned=True).select(*ORDER_COLUMNS)
 
 
 def changed_orders_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +78,22 @@ def refresh_fact_sales(spark: SparkSession, target_path: str, updates: DataFrame
     return incremental.upsert_partitions(spark, target_path, rows, ["order_id", "order_item_id"])
 
 
-def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the full sales fact, apply one incremental run, return the target."""
-    i = Inputs(spark, data_dir)
-    path = Warehouse(spark).path("fact_sales_incremental")
+def _start_and_refresh(spark: SparkSession, i: Inputs, path: str) -> DataFrame:
+    """Write the full sales fact to ``path``, apply one incremental run to it and read it."""
     incremental.write_partitioned(marts.fact_sales(i.items, i.orders).withColumn(PARTITION_COLUMN, purchase_month()), path)
     refresh_fact_sales(spark, path, staged_updates(i), i.items)
     return spark.read.parquet(path).select(*marts.FACT_SALES_COLUMNS)
 
 
+def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the full sales fact, apply one incremental run, return the target."""
+    wh = Warehouse(spark)
+    path = wh.new_version("fact_sales_incremental")
+    found = _start_and_refresh(spark, Inputs(spark, data_dir), path)
+    wh.make_current(path, "fact_sales_incremental", comment="Sales fact kept by incremental runs.", partitioned=True)
+    return found
+
+
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each order with the time in which it was valid, stored."""
     i = Inputs(spark, data_dir)
@@ -88,11 +102,14 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in which the incrementally kept sales fact differs from a full rebuild."""
+    """Rows in which an incrementally kept sales fact differs from a full rebuild.
+
+    The incremental run happens on a copy in the checkpoint folder, so no stored table changes.
+    """
     i = Inputs(spark, data_dir)
     current = incremental.merge_order_updates(i.orders, staged_updates(i))
-    expected = marts.fact_sales(i.items, current)
-    return incremental.table_drift(fact_sales_incremental(spark, data_dir), expected, ["order_id", "order_item_id"])
+    kept = _start_and_refresh(spark, i, f"{ensure_checkpoint_dir(spark).rstrip('/')}/fact-sales-{uuid.uuid4().hex}")
+    return incremental.table_drift(kept, marts.fact_sales(i.items, current), ["order_id", "order_item_id"])
 
 
 def fact_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import features, marts, staging
+from tidemark.operators import features, marts, profiling
+from tidemark.operators.staging_views import STAGING_QUERIES
 from tidemark.plans.warehouse_jobs import publish
+from tidemark.sources.csv_exports import load_csv_tables
 from tidemark.sources.raw import RAW_TABLES, table_path, validate_schema
 from tidemark.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
@@ -38,6 +40,33 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_rows(stored).select("table_name", "row_count")
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the nine raw exports from ``<csv_dir>/<table>.csv``; one row for each loaded column.
+
+    ``characters`` is the number of characters in a text column.
+    """
+    stored = load_csv_tables(spark, {name: f"{csv_dir.rstrip('/')}/{name}.csv" for name in RAW_TABLES})
+    return profiling.profile_contents(stored)
+
+
+def publish_views(spark: SparkSession) -> None:
+    """Publish the staging results as views over the stored raw tables."""
+    for name, query in STAGING_QUERIES.items():
+        Warehouse(spark).publish_view(query, name, STAGING)
+
+
+def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw exports and publish the staging views; one row for each view as another session reads it."""
+    ingest_raw_tables(spark, data_dir)
+    publish_views(spark)
+    other = spark.newSession()
+    counts = []
+    for name in STAGING_QUERIES:
+        view = other.table(f"{STAGING}.{name}")
+        counts.append((name, len(view.columns), view.count()))
+    return spark.createDataFrame(counts, "view_name string, column_count int, row_count bigint")
+
+
 def refresh_from_raw(spark: SparkSession) -> DataFrame:
     """Rebuild staging views, dimensions, facts, marts and features from the raw layer.
 
@@ -45,12 +74,9 @@ def refresh_from_raw(spark: SparkSession) -> DataFrame:
     and feature table is written to the marts layer with its descriptions.
     Returns ``table_name, layer, row_count`` per published object.
     """
-    wh = Warehouse(spark)
-    wh.ensure_layer(STAGING)
-    wh.ensure_layer(MARTS)
-    staged = {}
-    for stg_name, (raw_name, stage) in staging.STAGERS.items():
-        staged[stg_name] = wh.publish_view(stage(wh.read(raw_name, RAW)), stg_name)
+    Warehouse(spark).ensure_layer(MARTS)
+    publish_views(spark)
+    staged = {name: spark.table(f"{STAGING}.{name}") for name in STAGING_QUERIES}
     o, it, p, r = staged["stg_orders"], staged["stg_order_items"], staged["stg_order_payments"], staged["stg_order_reviews"]
     c, s, pr, t = staged["stg_customers"], staged["stg_sellers"], staged["stg_products"], staged["stg_category_translation"]
     builds = {

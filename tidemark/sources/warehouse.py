@@ -10,8 +10,9 @@ Each publication writes a new version of the table into a folder of its own
 and then points the table at it, so a result that still reads the version
 before stays whole. Earlier versions stay until an administrator removes them.
 
-Staging results are published as views: they are recomputed from the raw
-layer whenever read and never stored.
+Staging results are published as views in the catalog: they are recomputed
+from the raw layer whenever read and never stored. They last as long as the
+catalog does, which with a metastore is beyond the session.
 """
 
 from __future__ import annotations
@@ -75,10 +76,25 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{_quote(self.root)}/{layer}.db'"
         )
 
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose a staging result by name without storing it."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def new_version(self, name: str, layer: str | None = MARTS) -> str:
+        """A folder of its own for a table's next version, which nobody reads until it is made current."""
+        return f"{self.path(name, layer)}/version-{uuid.uuid4().hex}"
+
+    def make_current(
+        self, version: str, name: str, layer: str | None = MARTS, comment: str | None = None, partitioned: bool = False
+    ) -> DataFrame:
+        """Point ``layer.name`` at a version written before, and return the stored table."""
+        self.ensure_layer(layer)
+        write_marker(self.spark, f"{self.path(name, layer)}/{CURRENT_VERSION_FILE}", version.rsplit("/", 1)[1])
+        self._register(name, layer, comment)
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name, layer)} RECOVER PARTITIONS")
+        return self.read(name, layer)
+
+    def publish_view(self, query: str, name: str, layer: str = STAGING) -> None:
+        """Create or replace a lasting view over stored tables; it holds no data of its own."""
+        self.ensure_layer(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {query}")
 
     def _register(self, name: str, layer: str | None, comment: str | None) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name, layer)}")
@@ -103,18 +119,12 @@ class Warehouse:
         The returned DataFrame reads the written files, so later steps start
         from the stored copy rather than re-running the plan that built it.
         """
-        self.ensure_layer(layer)
-        out = with_column_comments(df, column_comments or {})
-        version = f"version-{uuid.uuid4().hex}"
-        writer = out.write.format("parquet")
+        version = self.new_version(name, layer)
+        writer = with_column_comments(df, column_comments or {}).write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path(name, layer)}/{version}")
-        write_marker(self.spark, f"{self.path(name, layer)}/{CURRENT_VERSION_FILE}", version)
-        self._register(name, layer, comment)
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name, layer)} RECOVER PARTITIONS")
-        return self.read(name, layer)
+        writer.save(version)
+        return self.make_current(version, name, layer, comment, bool(partition_by))
 
     def append(self, df: DataFrame, name: str, layer: str = MARTS) -> DataFrame:
         """Append rows to ``layer.name``, creating it on first use; never replaces."""
