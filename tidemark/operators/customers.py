@@ -171,3 +171,93 @@ def churn_snapshots(orders: DataFrame, items: DataFrame, horizon_days: int = 90)
         day_diff("cutoff", "first").alias("customer_age_days"),
         F.when(stayed, 0).otherwise(1).alias("churn_label"),
     )
+
+
+def with_spend(snapshots: DataFrame, orders: DataFrame, items: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Add ``actual_spend``: the value of the customer's valid orders in the days from the cutoff on.
+
+    An order counts for the few month starts that lie at most the horizon before it.
+    """
+    months_back = F.sequence(F.lit(0), F.lit(horizon_days // 28 + 1))
+    bought = (
+        orders.where(valid_order())
+        .select("order_id", "customer_id", "order_purchase_at", F.explode(months_back).alias("back"))
+        .withColumn("cutoff", F.add_months(month_start("order_purchase_at").cast("date"), -F.col("back")).cast("timestamp_ntz"))
+        .where(F.col("order_purchase_at") < F.col("cutoff") + F.make_dt_interval(F.lit(horizon_days)))
+        .join(items_per_order(items).select("order_id", "items_value"), "order_id")
+    )
+    spend = bought.groupBy("customer_id", "cutoff").agg(F.sum("items_value").alias("spend"))
+    return snapshots.join(spend, ["customer_id", "cutoff"], "left").withColumn(
+        "actual_spend", F.coalesce("spend", F.lit(0)).cast(MONEY_TYPE)
+    ).drop("spend")
+
+
+def customer_standing(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """What is known of every customer at the latest purchase, in the columns of ``churn_snapshots``."""
+    valid = orders.where(valid_order()).select("order_id", "customer_id", "order_purchase_at")
+    latest = valid.agg(F.max("order_purchase_at")).first()[0] or dt.datetime(1970, 1, 1)
+    return (
+        valid.join(items_per_order(items).select("order_id", "items_value"), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.coalesce(F.sum("items_value"), F.lit(0)).cast(MONEY_TYPE).alias("total_revenue"),
+            day_diff(ntz_lit(latest), F.max("order_purchase_at")).alias("days_since_last_order"),
+            day_diff(ntz_lit(latest), F.min("order_purchase_at")).alias("customer_age_days"),
+        )
+    )
+
+
+def time_to_next_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How long persons wait until they order again, per state of the order that starts the wait.
+
+    Waits that have not ended count as longer than the time they were observed
+    (Kaplan-Meier estimate). A person's orders are put in sequence month by
+    month, so that no task has to sort all orders of a very busy one.
+    """
+    persons = customers.select("customer_id", "customer_unique_id", "customer_state")
+    kept = orders.where(valid_order()).select("order_id", "customer_id", "order_purchase_at").join(persons, "customer_id")
+    kept = kept.withColumn("month", month_start("order_purchase_at"))
+    latest = kept.agg(F.max("order_purchase_at").alias("latest"))
+    in_month = Window.partitionBy("customer_unique_id", "month").orderBy("order_purchase_at", "order_id")
+    months = kept.groupBy("customer_unique_id", "month").agg(F.min("order_purchase_at").alias("first"))
+    next_first = F.lead("first").over(Window.partitionBy("customer_unique_id").orderBy("month"))
+    months = months.select("customer_unique_id", "month", next_first.alias("next_month_first"))
+    waits = (
+        kept.withColumn("next", F.lead("order_purchase_at").over(in_month))
+        .join(months, ["customer_unique_id", "month"])
+        .join(F.broadcast(latest))
+        .withColumn("next", F.coalesce("next", "next_month_first"))
+        .select("customer_state", day_diff(F.coalesce("next", "latest"), "order_purchase_at").alias("days"), F.col("next").isNotNull().alias("ended"))
+    )
+    lengths = waits.groupBy("customer_state", "days").agg(F.count(F.lit(1)).alias("waits"), F.count_if("ended").alias("returned"))
+    by_days = Window.partitionBy("customer_state").orderBy("days")
+    at_risk = F.sum("waits").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = lengths.withColumn("at_risk", at_risk).where("returned > 0")
+    share = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.select("customer_state", F.col("days").cast("int").alias("days"), "at_risk", "returned", share.alias("waiting_share"))
+
+
+# Size of a day's sketch: 2**14 registers keep the error near 0.8%.
+SKETCH_BITS = 14
+
+
+def daily_customers(orders: DataFrame) -> DataFrame:
+    """``day, customers``: a sketch of the customers with a valid order on each day, from which any span can be estimated."""
+    valid = orders.where(valid_order()).select("customer_id", F.col("order_purchase_at").cast("date").alias("day"))
+    return valid.groupBy("day").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+
+
+def rolling_active_customers(days: DataFrame, spans: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Estimated customers of each day and the days before it, by joining the sketches of ``daily_customers``.
+
+    The work depends on the number of days alone, not on the orders behind them.
+    """
+    last = days.agg(F.max("day").alias("last"))
+    reached = days.join(F.broadcast(last)).select("customers", "last", F.col("day").alias("of"), F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age"))
+    reached = reached.select("customers", "age", F.date_add("of", F.col("age")).alias("day"), "last").where("day <= last")
+    found = reached.groupBy("day").agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("customers")))).alias(f"active_{span}_days") for span in spans]
+    )
+    calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("all")).select(F.explode("all").alias("day"))
+    return calendar.join(found, "day", "left").select("day", *[F.coalesce(f"active_{span}_days", F.lit(0)).alias(f"active_{span}_days") for span in spans])

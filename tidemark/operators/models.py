@@ -8,7 +8,7 @@ as ``PipelineModel`` folders and scored with ``transform``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -18,6 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz_lit
 from tidemark.operators.model_inputs import (
     CHURN_INPUTS,
     LTV_INPUTS,
@@ -26,7 +27,9 @@ from tidemark.operators.model_inputs import (
     with_class_weights,
 )
 
-# Forest settings shared by the three models.
+# What snapshots tell of a customer at a cutoff.
+SNAPSHOT_INPUTS = ("total_orders", "total_revenue", "days_since_last_order", "customer_age_days")
+# Forest settings shared by all models.
 NUM_TREES = 100
 FOREST_SEED = 42
 MAX_DEPTH = 10
@@ -41,10 +44,19 @@ SPLIT_SEED = 42
 
 @dataclass
 class Trained:
-    """A fitted pipeline (None when nothing could be trained) and its test-split predictions."""
+    """A fitted pipeline (None when nothing could be trained) and its predictions of the test rows.
+
+    The rows that it was made of stay cached until ``release``, so that storing
+    the predictions does not compute the features again.
+    """
 
     model: PipelineModel | None
     predictions: DataFrame
+    rows: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.rows is not None:
+            self.rows.unpersist()
 
 
 def numeric_inputs(df: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
@@ -78,7 +90,15 @@ def train_churn_model(features: DataFrame) -> Trained:
     if train.isEmpty():
         data.unpersist()
         return Trained(None, _empty_churn_predictions(features))
-    forest = RandomForestClassifier(
+    model = Pipeline(stages=[_assembler(CHURN_INPUTS), _classifier()]).fit(train)
+    predictions = churn_scores(model, data.where(F.col("is_test"))).select(
+        "customer_id", "churn_label", "churn_probability", "churn_prediction"
+    )
+    return Trained(model, predictions, data)
+
+
+def _classifier() -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
         weightCol="weight",
@@ -88,12 +108,19 @@ def train_churn_model(features: DataFrame) -> Trained:
         maxMemoryInMB=FOREST_MEMORY_MB,
         cacheNodeIds=True,
     )
-    model = Pipeline(stages=[_assembler(CHURN_INPUTS), forest]).fit(train)
-    predictions = churn_scores(model, data.where(F.col("is_test"))).select(
-        "customer_id", "churn_label", "churn_probability", "churn_prediction"
+
+
+def _regressor() -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol="features",
+        labelCol="label",
+        numTrees=NUM_TREES,
+        maxDepth=MAX_DEPTH,
+        seed=FOREST_SEED,
+        featureSubsetStrategy="all",
+        maxMemoryInMB=FOREST_MEMORY_MB,
+        cacheNodeIds=True,
     )
-    data.unpersist()
-    return Trained(model, predictions)
 
 
 def _empty_churn_predictions(features: DataFrame) -> DataFrame:
@@ -117,42 +144,75 @@ def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def _train_regressor(features: DataFrame, key: str, target: str, inputs: tuple[str, ...],
-                     min_rows: int = 1) -> tuple[PipelineModel | None, DataFrame]:
+                     min_rows: int = 1) -> Trained:
     data = numeric_inputs(_split(features, key), inputs).withColumn("label", F.col(target).cast("double")).persist()
     train = data.where(~F.col("is_test"))
     if data.limit(min_rows).count() < min_rows or train.isEmpty():
         data.unpersist()
-        return None, data.withColumn("prediction", F.lit(None).cast("double")).where(F.lit(False))
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=NUM_TREES,
-        maxDepth=MAX_DEPTH,
-        seed=FOREST_SEED,
-        featureSubsetStrategy="all",
-        maxMemoryInMB=FOREST_MEMORY_MB,
-        cacheNodeIds=True,
-    )
-    model = Pipeline(stages=[_assembler(inputs), forest]).fit(train)
-    return model, model.transform(data.where(F.col("is_test")))
+        return Trained(None, data.withColumn("prediction", F.lit(None).cast("double")).where(F.lit(False)))
+    model = Pipeline(stages=[_assembler(inputs), _regressor()]).fit(train)
+    return Trained(model, model.transform(data.where(F.col("is_test"))), data)
 
 
 def train_ltv_model(features: DataFrame) -> Trained:
     """100-tree lifetime-value regressor on ``total_revenue``; test-split predictions."""
-    model, scored = _train_regressor(features, "customer_id", "total_revenue", LTV_INPUTS)
-    return Trained(
-        model,
-        scored.select("customer_id", F.col("total_revenue").cast("double"), F.col("prediction").alias("predicted_ltv")),
-    )
+    trained = _train_regressor(features, "customer_id", "total_revenue", LTV_INPUTS)
+    scored = trained.predictions.select("customer_id", F.col("total_revenue").cast("double"), F.col("prediction").alias("predicted_ltv"))
+    return replace(trained, predictions=scored)
 
 
 def train_revenue_model(features: DataFrame) -> Trained:
     """100-tree monthly revenue regressor; needs at least two months."""
-    model, scored = _train_regressor(features, "order_month", "revenue", REVENUE_INPUTS, min_rows=2)
-    return Trained(
-        model,
-        scored.select("order_month", F.col("revenue").cast("double"), F.col("prediction").alias("predicted_revenue")),
-    )
+    trained = _train_regressor(features, "order_month", "revenue", REVENUE_INPUTS, min_rows=2)
+    scored = trained.predictions.select("order_month", F.col("revenue").cast("double"), F.col("prediction").alias("predicted_revenue"))
+    return replace(trained, predictions=scored)
+
+
+def _past_and_latest(snapshots: DataFrame, horizon_days: int) -> DataFrame:
+    """Snapshot rows of the latest cutoff (``is_test``) and of those whose outcome was known by then."""
+    latest = snapshots.agg(F.max("cutoff")).first()[0]
+    if latest is None:
+        return snapshots.withColumn("is_test", F.lit(True))
+    known = F.col("cutoff") + F.make_dt_interval(F.lit(horizon_days)) <= ntz_lit(latest)
+    is_test = F.col("cutoff") == ntz_lit(latest)
+    return snapshots.where(known | is_test).withColumn("is_test", is_test)
+
+
+def train_churn_forecast(snapshots: DataFrame, horizon_days: int = 90) -> Trained:
+    """Learn from past months who stays away, and predict it for the latest month.
+
+    ``snapshots`` are rows of ``customers.churn_snapshots``. No outcome that was
+    still open at the latest cutoff is learnt from. Without such rows nothing is
+    trained and nothing predicted.
+    """
+    data = numeric_inputs(_past_and_latest(snapshots, horizon_days), SNAPSHOT_INPUTS).withColumn("label", F.col("churn_label").cast("double")).persist()
+    train, test = with_class_weights(data.where(~F.col("is_test")), "churn_label", "weight"), data.where("is_test")
+    if train.isEmpty():
+        return Trained(None, test.select("customer_id", "cutoff", "churn_label", F.lit(0.0).alias("churn_probability")).where(F.lit(False)), data)
+    model = Pipeline(stages=[_assembler(SNAPSHOT_INPUTS), _classifier()]).fit(train)
+    scored = model.transform(test).select("customer_id", "cutoff", "churn_label", _churn_probability().alias("churn_probability"))
+    return Trained(model, scored, data)
+
+
+def train_spend_forecast(snapshots: DataFrame, horizon_days: int = 90) -> Trained:
+    """Learn from past months what customers spend in the days after, and predict it for the latest month.
+
+    ``snapshots`` also have ``actual_spend``; otherwise as in ``train_churn_forecast``.
+    """
+    data = numeric_inputs(_past_and_latest(snapshots, horizon_days), SNAPSHOT_INPUTS).withColumn("label", F.col("actual_spend").cast("double")).persist()
+    train, test = data.where(~F.col("is_test")), data.where("is_test")
+    if train.isEmpty():
+        return Trained(None, test.select("customer_id", "cutoff", "actual_spend", F.lit(0.0).alias("predicted_spend")).where(F.lit(False)), data)
+    model = Pipeline(stages=[_assembler(SNAPSHOT_INPUTS), _regressor()]).fit(train)
+    scored = model.transform(test).select("customer_id", "cutoff", "actual_spend", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend"))
+    return Trained(model, scored, data)
+
+
+def score_customers(model: PipelineModel, standing: DataFrame, name: str) -> DataFrame:
+    """``customer_id, <name>`` by a forecast model for customers as they stand now."""
+    scored = model.transform(numeric_inputs(standing, SNAPSHOT_INPUTS))
+    value = _churn_probability() if "probability" in scored.columns else F.greatest("prediction", F.lit(0.0))
+    return scored.select("customer_id", value.alias(name))
 
 
 def score_churn(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tidemark.sources.files import exists, is_folder, write_marker
 from tidemark.sources.raw import schema_of
 from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming import fact_sales_stream as stream
+from tidemark.streaming import order_status_stream as status_stream
 
 
 def staged_updates(i: Inputs) -> DataFrame:
@@ -121,17 +122,40 @@ def fact_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     one stopped. The feed is one file or a folder of files.
     """
     i = Inputs(spark, data_dir)
-    deployment = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    root = f"{Warehouse(spark).root}/streams/fact_sales/{deployment}"
+    root = _deployment(spark, "fact_sales", data_dir)
     state, target, checkpoint = f"{root}/current_orders", f"{root}/fact_sales", f"{root}/checkpoint"
     if not exists(spark, f"{root}/_ready"):
         stream.initialize(spark, i.orders, i.items, state, target)
         write_marker(spark, f"{root}/_ready")
+    stream.start(spark, _update_feed(spark, data_dir), i.items, state, target, checkpoint).awaitTermination()
+    return stream.read_fact(spark, target)
+
+
+def _deployment(spark: SparkSession, stream_name: str, data_dir: str) -> str:
+    """The folder of a stream's state, results and progress for the feed in ``data_dir``."""
+    return f"{Warehouse(spark).root}/streams/{stream_name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
+def _update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order change feed as a stream of files: one file or a folder of them."""
     files = spark.readStream.schema(schema_of("order_updates"))
     feed_path = f"{data_dir}/order_updates.parquet"
     if is_folder(spark, feed_path):
-        feed = files.parquet(feed_path)
-    else:
-        feed = files.option("pathGlobFilter", "order_updates.parquet").parquet(data_dir)
-    stream.start(spark, feed, i.items, state, target, checkpoint).awaitTermination()
-    return stream.read_fact(spark, target)
+        return files.parquet(feed_path)
+    return files.option("pathGlobFilter", "order_updates.parquet").parquet(data_dir)
+
+
+def order_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream new change-feed files into the board of order statuses and return it.
+
+    The board, the orders behind it and the stream's progress live under
+    ``<warehouse>/streams/order_status``; later calls go on where the last one stopped.
+    """
+    i = Inputs(spark, data_dir)
+    root = _deployment(spark, "order_status", data_dir)
+    state, board = f"{root}/current_orders", f"{root}/board"
+    if not exists(spark, f"{root}/_ready"):
+        status_stream.initialize(spark, i.orders, i.items, state, board)
+        write_marker(spark, f"{root}/_ready")
+    status_stream.start(spark, _update_feed(spark, data_dir), i.items, state, board, f"{root}/checkpoint").awaitTermination()
+    return status_stream.read_board(spark, board)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import features, model_inputs, models
+from tidemark.operators import customers, features, model_inputs, models
 from tidemark.plans.inputs import Inputs
 from tidemark.plans.quality_jobs import verify_source_tables
-from tidemark.sources.files import exists
+from tidemark.sources.files import exists, read_marker, write_marker
 from tidemark.sources.warehouse import Warehouse
 
 CHURN_MODEL, LTV_MODEL, REVENUE_MODEL = "churn_model", "ltv_model", "revenue_model"
@@ -64,27 +64,47 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inputs.balanced_class_weights(_churn_features(Inputs(spark, data_dir)), "churn_label")
 
 
-def _save(spark: SparkSession, trained: models.Trained, name: str, model_dir: str | None) -> None:
+# Beside stored test predictions, tells the features that the model was trained on.
+TRAINED_FILE = "_trained_on"
+
+
+def _features_state(feats: DataFrame) -> str:
+    """A short text that changes when any feature row does."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *feats.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return " ".join(str(value) for value in feats.agg(F.count(F.lit(1)), *sums).first())
+
+
+def _store(spark: SparkSession, trained: models.Trained, name: str, model_dir: str | None = None, state: str = "") -> models.Trained:
+    """Save a fitted model and its test predictions; the result reads the stored predictions."""
     if trained.model is not None:
         trained.model.write().overwrite().save(model_path(spark, name, model_dir))
+    stored = Warehouse(spark).publish_table(trained.predictions, f"{name}_test_predictions", comment="Predictions of the test rows.")
+    write_marker(spark, f"{Warehouse(spark).path(f'{name}_test_predictions')}/{TRAINED_FILE}", state)
+    trained.release()
+    return models.Trained(trained.model, stored)
 
 
 def _fit_churn(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> models.Trained:
-    trained = models.train_churn_model(_churn_features(Inputs(spark, data_dir)))
-    _save(spark, trained, CHURN_MODEL, model_dir)
-    return trained
+    feats = _churn_features(Inputs(spark, data_dir))
+    return _store(spark, models.train_churn_model(feats), CHURN_MODEL, model_dir, _features_state(feats))
 
 
 def _fit_ltv(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> models.Trained:
-    trained = models.train_ltv_model(_ltv_features(Inputs(spark, data_dir)))
-    _save(spark, trained, LTV_MODEL, model_dir)
-    return trained
+    feats = _ltv_features(Inputs(spark, data_dir))
+    return _store(spark, models.train_ltv_model(feats), LTV_MODEL, model_dir, _features_state(feats))
 
 
 def _fit_revenue(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> models.Trained:
-    trained = models.train_revenue_model(_forecast_features(Inputs(spark, data_dir)))
-    _save(spark, trained, REVENUE_MODEL, model_dir)
-    return trained
+    feats = _forecast_features(Inputs(spark, data_dir))
+    return _store(spark, models.train_revenue_model(feats), REVENUE_MODEL, model_dir, _features_state(feats))
+
+
+def _test_predictions(spark: SparkSession, data_dir: str, name: str, feats, fit) -> DataFrame:
+    """Stored test predictions of a model, which is trained first only if the features have changed since."""
+    marker = f"{Warehouse(spark).path(f'{name}_test_predictions')}/{TRAINED_FILE}"
+    if exists(spark, marker) and read_marker(spark, marker) == _features_state(feats(Inputs(spark, data_dir))):
+        return Warehouse(spark).read(f"{name}_test_predictions")
+    return fit(spark, data_dir).predictions
 
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,27 +124,27 @@ def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision and recall of the churn model on its test rows."""
-    return models.classification_metrics(_fit_churn(spark, data_dir).predictions)
+    return models.classification_metrics(_test_predictions(spark, data_dir, CHURN_MODEL, _churn_features, _fit_churn))
 
 
 def churn_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the churn model on its test rows."""
-    return models.roc_auc(_fit_churn(spark, data_dir).predictions)
+    return models.roc_auc(_test_predictions(spark, data_dir, CHURN_MODEL, _churn_features, _fit_churn))
 
 
 def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, with averages."""
-    return models.classification_report(_fit_churn(spark, data_dir).predictions)
+    return models.classification_report(_test_predictions(spark, data_dir, CHURN_MODEL, _churn_features, _fit_churn))
 
 
 def ltv_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R squared of the lifetime-value model."""
-    return models.regression_metrics(_fit_ltv(spark, data_dir).predictions, "total_revenue", "predicted_ltv")
+    return models.regression_metrics(_test_predictions(spark, data_dir, LTV_MODEL, _ltv_features, _fit_ltv), "total_revenue", "predicted_ltv")
 
 
 def revenue_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R squared of the monthly revenue model."""
-    return models.regression_metrics(_fit_revenue(spark, data_dir).predictions, "revenue", "predicted_revenue")
+    return models.regression_metrics(_test_predictions(spark, data_dir, REVENUE_MODEL, _forecast_features, _fit_revenue), "revenue", "predicted_revenue")
 
 
 def _load(spark: SparkSession, name: str, model_dir: str | None = None) -> PipelineModel | None:
@@ -142,8 +162,8 @@ def _model_for(spark: SparkSession, data_dir: str, name: str, fit) -> PipelineMo
 
 
 def _score_and_write(spark: SparkSession, scored: DataFrame, table: str) -> DataFrame:
-    Warehouse(spark).replace_unless_empty(scored, table)
-    return scored
+    """Replace the score table and return it; an empty result leaves the table alone."""
+    return Warehouse(spark).read(table) if Warehouse(spark).replace_unless_empty(scored, table) else scored
 
 
 def score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,14 +212,9 @@ def score_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None
         "revenue_forecast_prediction": models.score_revenue(loaded[REVENUE_MODEL], _forecast_features(i)),
     }
     wh = Warehouse(spark)
-    counts = None
-    for table, df in scored.items():
-        wh.replace_unless_empty(df, table)
-        one = wh.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), "row_count"
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    # An empty result leaves the table of the run before, which does not count here.
+    counts = [(table, wh.read(table).count() if wh.replace_unless_empty(df, table) else 0) for table, df in scored.items()]
+    return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
 
 def train_revenue_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -236,3 +251,35 @@ def train_revenue_models(spark: SparkSession, data_dir: str, model_dir: str | No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+CHURN_FORECAST, SPEND_FORECAST = "churn_forecast", "spend_forecast"
+
+
+def _score_standing(spark: SparkSession, i: Inputs, trained: models.Trained, table: str, column: str) -> None:
+    """Score every customer as of the latest purchase and replace the forecast table."""
+    if trained.model is not None:
+        scored = models.score_customers(trained.model, customers.customer_standing(i.orders, i.items), column)
+        Warehouse(spark).replace_unless_empty(scored, table)
+
+
+def train_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past months who stays away, test on the latest month, score today's customers."""
+    i = Inputs(spark, data_dir)
+    trained = _store(spark, models.train_churn_forecast(customers.churn_snapshots(i.orders, i.items)), f"{CHURN_FORECAST}_model")
+    _score_standing(spark, i, trained, CHURN_FORECAST, "churn_probability")
+    return trained.predictions
+
+
+def train_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past months what customers spend next, test on the latest month, score today's customers.
+
+    The test errors go to the table ``spend_forecast_metrics``.
+    """
+    i = Inputs(spark, data_dir)
+    snapshots = customers.with_spend(customers.churn_snapshots(i.orders, i.items), i.orders, i.items)
+    trained = _store(spark, models.train_spend_forecast(snapshots), f"{SPEND_FORECAST}_model")
+    metrics = models.regression_metrics(trained.predictions, "actual_spend", "predicted_spend")
+    Warehouse(spark).publish_table(metrics, f"{SPEND_FORECAST}_metrics", comment="Errors of the spend forecast on the latest month.")
+    _score_standing(spark, i, trained, SPEND_FORECAST, "predicted_spend")
+    return trained.predictions

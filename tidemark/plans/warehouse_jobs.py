@@ -344,6 +344,19 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_segments(i.orders, i.items, i.customers)
 
 
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers of each state take to order again."""
+    i = Inputs(spark, data_dir)
+    return customers.time_to_next_order(i.orders, i.customers)
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each day's customers and estimate rolling spans from the stored sketches."""
+    i = Inputs(spark, data_dir)
+    days = Warehouse(spark).publish_table(customers.daily_customers(i.orders), "daily_customers", comment="Sketch of each day's customers.")
+    return customers.rolling_active_customers(days)
+
+
 def churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer history as known at each month start with the outcome after it, stored."""
     i = Inputs(spark, data_dir)
