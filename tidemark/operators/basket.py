@@ -7,10 +7,12 @@ has to expand all of it.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import valid_order
+from tidemark.session import ensure_checkpoint_dir
 
 # Products of one basket, and customers of one product, in a slice.
 BASKET_SLICE = 200
@@ -116,3 +118,35 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
     return ranked.select(
         "customer_id", F.col("rank").cast("int").alias("rank"), F.col("q").alias("product_id"), F.col("score").cast("bigint")
     )
+
+
+def basket_rules(items: DataFrame, orders: DataFrame, min_orders: int = 2) -> DataFrame:
+    """What is bought along with any set of products that at least ``min_orders`` baskets hold together.
+
+    The sets are found by FP-growth, which deals the baskets out by product.
+    Their number can double with each product that such baskets share, so
+    ``min_orders`` should rise with the data.
+    """
+    rows = baskets(items, orders)
+    ensure_checkpoint_dir(rows.sparkSession)
+    per_product = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # Products in fewer baskets are in no such set; the baskets still count.
+    often = rows.join(per_product.where(F.col("n") >= min_orders).select("product_id"), "product_id")
+    transactions = often.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    n_baskets, n_transactions = rows.select("order_id").distinct().count(), transactions.count()
+    growth = FPGrowth(minSupport=min(1.0, (min_orders - 0.5) / max(1, n_transactions)), numPartitions=_tasks(rows))
+    found = growth.fit(transactions).freqItemsets.where(F.col("freq") >= min_orders)
+    sets = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("n")).checkpoint()
+    rules = sets.where(F.size("items") > 1).select("items", "n", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("given"), "consequent", "n")
+    given = sets.select(F.col("items").alias("given"), F.col("n").alias("n_given"))
+    alone = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("n").alias("n_consequent"))
+    confidence = F.col("n") / F.col("n_given")
+    return rules.join(given, "given").join(alone, "consequent").select(
+        F.array_join("given", ",").alias("antecedent"),
+        F.size("given").alias("product_count"),
+        "consequent",
+        F.col("n").alias("basket_count"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("n_consequent") / F.lit(float(max(1, n_baskets))))).alias("lift"),
+    )

@@ -1,11 +1,15 @@
-"""Revenue by customer zip prefix, and shipping by distance, placed with robust coordinates."""
+"""Revenue by customer zip prefix, shipping by distance, and the city dimension."""
 
 from __future__ import annotations
 
+import unicodedata
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import day_diff, money_sum, valid_order
+from tidemark.functions import day_diff, money_sum, norm_text, valid_order
 from tidemark.operators.marts import items_per_order
 
 EARTH_RADIUS_KM = 6371.0
@@ -98,3 +102,42 @@ def revenue_by_zip_region(orders: DataFrame, customers: DataFrame, items: DataFr
     return per_zip.join(zip_coordinates(geolocation).drop("points"), "zip_code_prefix", "left").select(
         "zip_code_prefix", "revenue", "order_count", "customers", "latitude", "longitude"
     )
+
+
+def _folded(text: str | None) -> str | None:
+    """Lower case, without accents, with single spaces."""
+    if text is None:
+        return None
+    letters = unicodedata.normalize("NFD", text.lower())
+    return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
+
+
+def city_dimension(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """One row per city and state of the three raw tables, whose spellings are brought together.
+
+    Rows are counted per spelling first, so only distinct spellings are folded.
+    """
+    sources = {
+        "customers": customers.select(F.col("customer_city").alias("city"), F.col("customer_state").alias("in_state")),
+        "sellers": sellers.select(F.col("seller_city").alias("city"), F.col("seller_state").alias("in_state")),
+        "geolocation_points": geolocation.select(F.col("geolocation_city").alias("city"), F.col("geolocation_state").alias("in_state")),
+    }
+    counted = [df.groupBy("city", "in_state").agg(*[F.count(F.lit(1)).alias(c) if c == name else F.lit(0).cast("bigint").alias(c) for c in sources])
+               for name, df in sources.items()]
+    spelt = reduce(DataFrame.unionByName, counted).groupBy("city", "in_state").agg(*[F.sum(c).alias(c) for c in sources])
+
+    @F.pandas_udf("string")
+    def fold(texts: pd.Series) -> pd.Series:
+        return texts.map(_folded)
+
+    spelt = spelt.select("*", fold("city").alias("city_key"), fold("in_state").alias("state"))
+    per_text = spelt.groupBy("city_key", "state", "city").agg(*[F.sum(c).alias(c) for c in sources])
+    rows = sum(F.col(c) for c in sources)
+    per_name = per_text.groupBy("city_key", "state", norm_text("city").alias("name")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum(rows).alias("rows"), *[F.sum(c).alias(c) for c in sources]
+    )
+    return per_name.groupBy("city_key", "state").agg(
+        F.min(F.struct(-F.col("rows"), "name"))["name"].alias("city_name"),
+        F.sum("spellings").alias("spellings"),
+        *[F.sum(c).alias(c) for c in sources],
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import basket, customers, features, geography, kpis, marts, sales
+from tidemark.operators import basket, complaints, customers, features, forecast, geography, kpis, marts, sales
 from tidemark.plans.inputs import Inputs
 from tidemark.sources.warehouse import MARTS, Warehouse
 
@@ -31,6 +31,9 @@ TABLE_COMMENTS = {
     "monthly_revenue_forecast": "Monthly item revenue with neighbouring months and a naive forecast.",
     "churn_snapshots": "What was known of each customer at each month start, and whether they stayed away for 90 days.",
     "sales_cube": "Revenue, units, orders and customers by month, state and category, with every subtotal.",
+    "category_revenue_forecast": "Foreseen revenue per category and month beside the naive forecast.",
+    "category_revenue_forecast_errors": "Summed absolute errors of both forecasts over past months.",
+    "dim_cities": "One row per city and state, whatever its spelling.",
     "order_volume_forecast": "Monthly distinct valid orders with the prior month and a naive forecast.",
 }
 
@@ -379,3 +382,30 @@ def shipping_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight and delivery time by distance between seller and customer."""
     i = Inputs(spark, data_dir)
     return geography.shipping_by_distance(i.orders, i.items, i.customers, i.sellers, i.geolocation)
+
+
+def forecast_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each category's coming months and store the forecasts with their back-test errors."""
+    i = Inputs(spark, data_dir)
+    grid = kpis.month_category_grid(i.items, i.orders, i.products).select("order_month", "category", "revenue")
+    stored = publish(spark, forecast.forecast_category_revenue(grid), "category_revenue_forecast")
+    publish(spark, forecast.back_test_errors(stored), "category_revenue_forecast_errors")
+    return stored
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is bought along with any set of products."""
+    i = Inputs(spark, data_dir)
+    return basket.basket_rules(i.items, i.orders)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark the poor reviews of each product category."""
+    i = Inputs(spark, data_dir)
+    return complaints.complaint_terms(i.reviews, i.items, i.products)
+
+
+def dim_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City dimension over customers, sellers and geolocation, stored."""
+    i = Inputs(spark, data_dir)
+    return publish(spark, geography.city_dimension(i.raw("customers"), i.raw("sellers"), i.raw("geolocation")), "dim_cities")
