@@ -2,8 +2,8 @@
 
 Every field is read as text first and then cast to the table's declared type.
 A row fits if it has the declared number of fields and each cast keeps the
-field's value. The check is made while the rows are written, so a file is read
-once; a version of a table with a misfit row never becomes the current one.
+field's value. The first misfit row ends the job while the rows are written, so
+a file is read once, and the unfinished version never becomes the current one.
 
 Fields may hold line breaks, so a file cannot be split between tasks: large
 exports should come as a folder of many files.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,23 +42,26 @@ def _kept(text: Column, kind: T.DataType) -> tuple[Column, Column]:
 
 
 def parse_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of headered CSV files in the declared types, with ``misfit`` for rows that do not fit.
+    """The rows of headered CSV files in the declared types.
 
     Empty fields are NULL, also quoted ones. A header that differs from the
-    schema fails as soon as its file is read.
+    schema, or a row that does not fit it, fails as soon as it is read.
     """
-    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField(BROKEN_ROW, T.StringType())])
+    fields_as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField(BROKEN_ROW, T.StringType())])
     raw = (
         spark.read.options(**CSV_FORMAT, enforceSchema=False, columnPruning=False, mode="PERMISSIVE")
         .option("columnNameOfCorruptRecord", BROKEN_ROW)
-        .schema(texts)
+        .schema(fields_as_text)
         .csv(path)
     )
     fields = {f.name: _kept(F.nullif(F.col(f.name), F.lit("")), f.dataType) for f in schema.fields}
     misfit = F.col(BROKEN_ROW).isNotNull()
     for _, lost in fields.values():
         misfit = misfit | lost
-    return raw.select(*[value.alias(name) for name, (value, _) in fields.items()], misfit.alias("misfit"))
+    texts = F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields])
+    refusal = F.raise_error(F.concat(F.lit("row does not fit the declared columns: "), F.left(texts, F.lit(200)))).cast("boolean")
+    fitting = raw.where(F.when(misfit, refusal).otherwise(F.lit(True)))
+    return fitting.select(*[value.alias(name) for name, (value, _) in fields.items()])
 
 
 def load_csv_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
@@ -70,13 +73,9 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, Dat
     wh = Warehouse(spark)
     versions = {}
     for name, path in paths.items():
-        seen = Observation(f"csv-{name}")
-        rows = parse_csv(spark, path, schema_of(name)).observe(seen, F.count_if("misfit").alias("misfits"))
         versions[name] = wh.new_version(name, RAW)
         try:
-            rows.drop("misfit").write.parquet(versions[name])
+            parse_csv(spark, path, schema_of(name)).write.parquet(versions[name])
         except (PySparkException, Py4JJavaError) as error:
             raise SchemaMismatch(f"table {name}: {path} cannot be read as declared: {error}") from error
-        if seen.get["misfits"]:
-            raise SchemaMismatch(f"table {name}: {seen.get['misfits']} rows of {path} do not fit its columns")
     return {name: wh.make_current(version, name, RAW, f"Raw export {name}.") for name, version in versions.items()}
