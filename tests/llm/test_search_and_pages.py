@@ -1,6 +1,7 @@
 """Vector searches against brute force; page text and tool calls by example."""
 
 import json
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -47,6 +48,33 @@ def test_main_text():
     assert page_text.main_text(None, set()) == page_text.main_text("", set()) == ""
 
 
+def test_names_never_remove_the_article():
+    # Layouts made up for this test.
+    for html in (
+        '<div class="layout has-sidebar"><article>Story<p>two</p></article><div class="sidebar">Side</div></div>',
+        '<div id="page" class="no-comments"><main>Story two</main></div><footer>Foot</footer>',
+        "<form><nav>Menu</nav><main>Story two</main></form>",
+        '<article><div class="entry-header"><h1>Story</h1></div>two<div class="social">Share</div></article>',
+        '<div class="site-header">Name</div><main>Story two</main><div class="comments"><article>No</article><article>Nay</article></div>',
+        '<main><article>Story two</article><div class="comments"><article>A much longer comment than the story</article></div></main>',
+        '<div class="widget">Story of two and more</div><div class="menu">Menu</div>',
+    ):
+        assert page_text.main_text(f"<html><body>{html}</body></html>", set()) in ("Story two", "Story of two and more"), html
+
+
+def test_deep_and_broken_pages_are_read_in_proportion():
+    started = time.process_time()
+    for tag in ("<div>", "<section>a ", "<p><b>", "<li>x", "</p><div>"):
+        assert page_text.read_page(tag * 100_000)[0].elements
+    assert time.process_time() - started < 60
+
+
+def test_pages_of_a_large_site_are_parted(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "SITE_PAGES", 7)
+    page = "<body><div class='top'>Same on all pages</div><div class='text'>Story {}</div></body>"
+    assert texts(spark, [(i, f"http://a.b/{i}", page.format(i)) for i in range(40)]) == {i: f"Story {i}" for i in range(40)}
+
+
 def test_repeated_branches_are_removed(spark):
     page = "<body><div class='top'>Same on all pages</div><div class='text'>Story {}</div></body>"
     pages = [(i, "http://a.b/c", page.format(i)) for i in range(30)] + [(30, None, None)]
@@ -96,3 +124,15 @@ def test_linked_calls(spark):
     assert found["c3"].status == "arguments.a: not integer" and found["c4"].status == "unknown tool"
     assert found["c5"].status == "arguments: not JSON" and found["c6"].status == "no result"
     assert found["r1"].status == found["r2"].status == "circular" and found["c6"].record is None
+
+
+def test_half_characters_and_unknown_references():
+    # Arguments made up for this test.
+    calls = [{"id": "a", "name": "f", "arguments": '{"x":"\\ud800","y":"\\ud83d\\ude00"}'}, {"id": "b", "name": "f", "arguments": '{"x":{"$result":"z"}}'},
+             {"id": "c", "name": "g", "arguments": '{"\\udfff":1}'}]
+    schemas = {"f": {"type": "object"}, "g": {"type": "object", "additionalProperties": False}}
+    found = {c["call_id"]: c for c in tool_calls.checked_calls(calls, schemas)}
+    assert found["a"]["problem"] is None and found["a"]["arguments"] == '{"x":"\\ud800","y":"😀"}'
+    assert found["b"]["problem"] == "arguments: no call z in this message"
+    assert found["c"]["problem"] == "arguments: \\udfff is unknown"
+    assert all(str(c).encode() for c in found.values())

@@ -9,28 +9,35 @@ removed from each page with all below it, inside articles too.
 
 Articles must repeat more than other text to be removed, and text beside an
 article less. On a site of one page only these hints are left. Elements that
-name themselves as surroundings, such as menus and comments, take no part:
-they differ between pages as much as the text does.
+name themselves as surroundings, such as menus and comments, take no part, as
+they differ between pages as much as the text does; but a name never removes
+the element that holds the page's longest article or, without articles, most of its text.
 
 Defined results: null or empty html, and pages without main text, give an
 empty string. Pages with a null url form one site. Broken markup is read as
 browsers do: an end tag closes all that is open inside it, a new paragraph
 closes the last one, and what is never closed ends with the page. Repeated
 rows get the same text, and pages of equal text and layout count once in the
-tree. An element that holds all text of its page is never removed.
+tree. An element that holds all text of its page is never removed. A page is
+read in proportion to its length, however deep its elements lie.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import broadcast_if_small
+from tidemark.llm.stored import stored
 from tidemark.llm.url_rules import url_parts
 
 # What is less important than this is removed. Importance goes from 0 (equal on all pages) to 1.
@@ -40,16 +47,20 @@ UNCOMPARED = 0.8
 # What is added to the importance inside of articles, and beside them.
 IN_ARTICLE, BESIDE_ARTICLE = 0.25, -0.4
 
+# Pages of one site that are judged in one task.
+SITE_PAGES = 1000
+
 MAIN = {"article", "main"}
-NEVER_MAIN = set(
-    "aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
+# Elements whose text is never read.
+UNREAD = set("audio button canvas head iframe noscript object script select style svg template textarea title video".split())
+SURROUNDING_TAGS = set("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that mark what surrounds the main text.
 SURROUNDING = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|newsletter|"
+    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|"
     r"notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[^a-z])"
 )
+# An article has a header of its own.
+HEADER = re.compile(r"(?:^|[^a-z])header(?:$|[^a-z])")
 # Elements that run on within a line; all others begin and end a block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,15 +70,22 @@ ENDS |= {k: ({"tr", "td", "th"}, {"table"}) for k in ("tr",)} | {k: ({"td", "th"
 ENDS |= {k: ({"p"}, set()) for k in "article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 
 
+# Paths longer than this are shortened to a digest, so that deep pages do not grow with the square of their depth.
+MAX_PATH = 300
+# Base and modulus of the running hash over a page's words.
+_BASE, _PRIME = 1_000_003, (1 << 61) - 1
+
+
 class Element:
-    """A block element: its place in the page, its children's names and, once the page is read, its text."""
+    """A block element: its place in the page, its children's names, and which of the page's words it holds."""
 
-    def __init__(self, node: str, parent: int, main: bool) -> None:
-        self.node, self.parent, self.main = node, parent, main
+    def __init__(self, node: str, parent: int, main: bool, is_article: bool, surrounds: bool, first: int) -> None:
+        self.node, self.parent, self.main, self.is_article, self.surrounds = node, parent, main, is_article, surrounds
         self.children: list[str] = []
-        self.parts: list[str] = []
-        self.text = ""
-        self.holds_main = main
+        # Text pieces from ``first`` up to ``end``; once the page is read, words.
+        self.first, self.end = first, -1
+        self.aside = self.holds_main = False
+        self.content = 0
 
 
 class PageParser(HTMLParser):
@@ -75,10 +93,11 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", -1, False)]
+        self.elements = [Element("", -1, False, False, False, 0)]
         self.pieces: list[tuple[int, str]] = []
-        # Open elements: tag, number of the block element, in something that surrounds.
-        self._open = [("", 0, False)]
+        # Open elements: tag, number of the block element, whether its text is not read, whether the tag began that element.
+        self._open = [("", 0, False, False)]
+        self._count: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -87,19 +106,25 @@ class PageParser(HTMLParser):
             self._close(*ENDS[tag])
         if tag in VOID:
             return
-        _, number, aside = self._open[-1]
+        _, number, unread, _ = self._open[-1]
+        parent = self.elements[number]
         style = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
-        # The page's own element may carry any class.
-        surrounds = tag in NEVER_MAIN or bool(style and tag not in ("html", "body", *MAIN) and SURROUNDING.search(style))
-        if tag == "header" and self.elements[number].main:
-            surrounds = False  # the article's own heading
-        aside = aside or surrounds
-        if tag not in INLINE and not aside:
-            name, parent = tag + ("." + re.sub(r"[\d/]+", "0", style) if style else ""), self.elements[number]
-            parent.children.append(name)
-            self.elements.append(Element(f"{parent.node}/{name}", number, parent.main or tag in MAIN))
+        unread = unread or tag in UNREAD
+        surrounds = tag in SURROUNDING_TAGS and not (tag == "header" and parent.main)
+        if style and tag not in ("html", "body", *MAIN):  # the page's own element may carry any class
+            surrounds = surrounds or bool(SURROUNDING.search(style)) or (not parent.main and bool(HEADER.search(style)))
+        begins = not unread and (tag not in INLINE or surrounds)
+        if begins:
+            name = tag + ("." + re.sub(r"[\d/]+", "0", style) if style else "")
+            path = parent.node
+            if len(path) > MAX_PATH:
+                path = f"{'/article' if parent.main else ''}/{digest(path)}"
+            if not surrounds:
+                parent.children.append(name)
+            self.elements.append(Element(f"{path}/{name}", number, parent.main or tag in MAIN, tag in MAIN, surrounds, len(self.pieces)))
             number = len(self.elements) - 1
-        self._open.append((tag, number, aside))
+        self._open.append((tag, number, unread, begins))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -107,42 +132,89 @@ class PageParser(HTMLParser):
         self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
-        _, number, aside = self._open[-1]
-        if not aside:
+        _, number, unread, _ = self._open[-1]
+        if not unread:
             self.pieces.append((number, data))
 
     def _block(self) -> None:
-        if self.pieces:
-            self.pieces.append((self.pieces[-1][0], " "))
+        if self.pieces and self.pieces[-1][1] != " ":
+            self.pieces.append((self._open[-1][1], " "))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self._count[tag] for tag in tags):
+            return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] in tags:
-                del self._open[i:]
+                self._end(i)
                 return
             if self._open[i][0] in within:
                 return
 
+    def _end(self, lowest: int) -> None:
+        """End all open elements from one on."""
+        for tag, number, _, begins in self._open[lowest:]:
+            self._count[tag] -= 1
+            if begins:
+                self.elements[number].end = len(self.pieces)
+        del self._open[lowest:]
+
+    def close(self) -> None:
+        super().close()
+        self._end(0)
+        self.elements[0].end = len(self.pieces)
+
+
+def _find_asides(page: PageParser) -> None:
+    """Mark the elements that surround the main text by their names, with all below them."""
+    upto = [0, *accumulate(len(text.strip()) for _, text in page.pieces)]
 
-def read_page(html: str | None) -> PageParser:
-    """The elements of a page with their texts; nodes beside an article have names of their own."""
+    def size(e: Element) -> int:
+        return upto[e.end] - upto[e.first]
+
+    articles = [e for e in page.elements if e.is_article and size(e)]
+    longest = max(articles, key=size) if articles else None
+    for e in page.elements[1:]:
+        holds_text = e.first <= longest.first and longest.end <= e.end if longest else 2 * size(e) >= upto[-1]
+        e.aside = page.elements[e.parent].aside or (e.surrounds and (e is longest or not holds_text))
+
+
+def read_page(html: str | None) -> tuple[PageParser, list[str]]:
+    """The elements of a page and the words outside of what surrounds the main text.
+
+    Nodes beside an article have names of their own. An element's ``content``
+    is equal where its words are.
+    """
     page = PageParser()
     page.feed(html or "")
     page.close()
+    _find_asides(page)
+    words: list[str] = []
+    # How many words come before each piece; elements begin and end between words.
+    before, run = [0], []
     for number, text in page.pieces:
-        while number >= 0:
-            page.elements[number].parts.append(text)
-            number = page.elements[number].parent
-    for element in reversed(page.elements):
-        element.text = " ".join("".join(element.parts).split())
-        element.holds_main = bool(element.text) and element.holds_main
-        if element.holds_main and element.parent >= 0:
-            page.elements[element.parent].holds_main = True
+        if not page.elements[number].aside:
+            run.append(text)
+        if text == " ":
+            words += "".join(run).split()
+            run = []
+        before.append(len(words))
+    words += "".join(run).split()
+    before[-1] = len(words)
+    hashes, powers = [0], [1]
+    for word in words:
+        hashes.append((hashes[-1] * _BASE + crc32(word.encode("utf-8", "surrogatepass")) + 1) % _PRIME)
+        powers.append(powers[-1] * _BASE % _PRIME)
+    for e in reversed(page.elements):
+        e.first, e.end = before[e.first], before[e.end]
+        e.content = (hashes[e.end] - hashes[e.first] * powers[e.end - e.first]) % _PRIME
+        e.holds_main = e.end > e.first and not e.aside and (e.holds_main or e.main)
+        if e.holds_main and e.parent >= 0:
+            page.elements[e.parent].holds_main = True
     if page.elements[0].holds_main:
-        for element in page.elements:
-            if not element.holds_main and not element.main:
-                element.node = "beside" + element.node
-    return page
+        for e in page.elements:
+            if not e.holds_main and not e.main:
+                e.node = "beside" + e.node
+    return page, words
 
 
 def digest(text: str) -> str:
@@ -151,13 +223,17 @@ def digest(text: str) -> str:
 
 def main_text(html: str | None, removed: set[str]) -> str:
     """The text of a page without the removed nodes, the removed contents (``node content``) and all below them."""
-    page = read_page(html)
-    whole = page.elements[0].text
-    gone = [False]
-    for e in page.elements[1:]:
-        poor = bool(removed) and e.text != whole and (e.node in removed or f"{e.node} {digest(e.text)}" in removed)
-        gone.append(gone[e.parent] or poor)
-    return " ".join("".join(text for number, text in page.pieces if not gone[number]).split())
+    page, words = read_page(html)
+    if removed:
+        kept = [True] * len(words)
+        at = 0  # up to here all is decided, as elements come in page order
+        for e in page.elements[1:]:
+            poor = e.end > max(at, e.first) and e.end - e.first < len(words) and (e.node in removed or f"{e.node} {e.content:x}" in removed)
+            if poor and not e.aside:
+                kept[e.first : e.end] = [False] * (e.end - e.first)
+                at = e.end
+        words = [word for word, stays in zip(words, kept) if stays]
+    return " ".join(words)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -171,7 +247,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
             keys, found = [], []
             for html in batch["html"]:
                 # One entry for each different content of a node; the node's first one counts the page.
-                seen = {(e.node, digest(e.text)): digest("/".join(e.children)) for e in read_page(html.as_py()).elements[1:] if e.text}
+                elements = read_page(html.as_py())[0].elements[1:]
+                seen = {(e.node, f"{e.content:x}"): digest("/".join(e.children)) for e in elements if e.end > e.first and not e.aside}
                 first = {node: content for node, content in reversed(seen)}
                 found.append([{"node": n, "content": c, "layout": layout, "first": int(first[n] == c)} for (n, c), layout in seen.items()])
                 keys.append(digest(repr(seen)))
@@ -226,13 +303,19 @@ def removed_branches(tree: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Page id, url and main text of ``pages`` (page_id, url, html)."""
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    removed = removed_branches(style_tree(hosted))
+    removed = stored(removed_branches(style_tree(hosted)), "removed-branches")
+    # The pages of a large site are dealt out in parts, each with the site's removed branches.
+    parts = F.ceil(F.count("*") / SITE_PAGES).cast("int").alias("parts")
+    large = broadcast_if_small(stored(hosted.groupBy("host").agg(parts).where("parts > 1"), "large-sites"))
+    n_parts = F.coalesce("parts", F.lit(1))
+    hosted = hosted.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), n_parts).cast("int"))
+    removed = removed.join(large, "host", "left").select("host", "removed", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
 
     @F.arrow_udf("string")
     def text_of(html: pa.Array, names: pa.Array) -> pa.Array:
         return pa.array([main_text(h.as_py(), set(n.as_py() or ())) for h, n in zip(html, names)], pa.string())
 
-    return hosted.join(removed, "host", "left").select("page_id", "url", text_of("html", "removed").alias("text"))
+    return hosted.join(removed, ["host", "part"], "left").select("page_id", "url", text_of("html", "removed").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

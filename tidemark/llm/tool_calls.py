@@ -14,13 +14,16 @@ they are.
 Defined results: a call without a result has status ``no result``, and one of
 a null conversation or call id never has one. If an id has several results, the
 first turn counts, then the lesser text; several calls of one id share it. Calls that use
-each other in a ring come last, in their own order, with status ``circular``.
+each other in a ring come last, in their own order, with status ``circular``. A
+reference to a call that the message does not make is a problem, too. Half
+characters, such as ``"\\ud800"``, stay escaped.
 Messages without calls give no rows. Other columns are not read.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
@@ -30,11 +33,17 @@ from pyspark.sql import functions as F
 
 REFERENCE = "$result"
 TYPES = {"object": dict, "array": list, "string": str, "number": (int, float), "integer": int, "boolean": bool, "null": type(None)}
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 _CHECKED = "array<struct<place:int,call_id:string,name:string,arguments:string,problem:string>>"
 
 
+def escaped(text: str) -> str:
+    """Half characters, which JSON can name but UTF-8 cannot hold, as their escapes."""
+    return _HALF_CHARACTER.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: Any) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def references(value: Any) -> set[str]:
@@ -85,12 +94,15 @@ def checked_calls(calls: list[dict | None], schemas: dict[str, dict]) -> list[di
             problem = "unknown tool" if schema is None else mismatch(value, schema)
         except (ValueError, RecursionError):
             problem = "arguments: not JSON"
-        found.append({"call_id": call["id"], "name": call["name"], "arguments": arguments, "problem": problem})
+        found.append({"call_id": call["id"], "name": call["name"], "arguments": arguments, "problem": problem and escaped(problem)})
         uses[i] = used
     by_id: dict[str, int] = {}
     for i, call in enumerate(found):
         by_id.setdefault(call["call_id"], i)
     before = {i: {by_id[u] for u in used if u in by_id} for i, used in uses.items()}
+    for i, used in uses.items():
+        if unknown := sorted(str(u) for u in used if u not in by_id):
+            found[i]["problem"] = found[i]["problem"] or escaped(f"arguments: no call {unknown[0]} in this message")
     order: list[int] = []
     sorter = TopologicalSorter(before)
     try:
@@ -137,7 +149,7 @@ def linked_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     made = made.select("conv_id", "turn", "call.*")
     given = messages.where("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
     results = given.agg(F.min(F.struct("turn", "text")).alias("first")).select("conv_id", "call_id", F.col("first.text").alias("result"), F.lit(True).alias("given"))
-    linked = made.join(results, ["conv_id", "call_id"], "left")
+    linked = made.join(results.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
     status = F.coalesce("problem", F.when(F.col("given"), "ok").otherwise("no result"))
     complete = F.when(F.col("problem").isNull() & F.col("given"), F.col("arguments"))
     return linked.withColumn("status", status).select(
