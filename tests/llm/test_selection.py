@@ -141,3 +141,18 @@ def test_url_rules(spark):
     urls = spark.createDataFrame([(u,) for u in expected], "url string")
     found = url_rules.judge_urls(urls, url_rules.SITE_RULES + url_rules.SPAM_RULES).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == expected
+
+
+def test_url_rules_against_every_rule(spark):
+    rng = random.Random(8)
+    rules = url_rules.SITE_RULES + url_rules.SPAM_RULES
+    words = ["casino", "online", "free", "bets", "ads", "track", "example", "www", "cheap", "pills", "news", "de", "fr", "Casino", "seo", "links"]
+    urls = {f"http://{'.'.join(rng.choices(words, k=rng.randint(1, 3)))}.{rng.choice(['com', 'org', 'net'])}/{rng.choice('-/_').join(rng.choices(words, k=3))}" for _ in range(400)}
+    found = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    blocked = 0
+    for row in found:
+        fitting = [r for r in rules if re.search(r.pattern, row.host + row.path)]
+        best = max(fitting, key=lambda r: (r.is_site, len(r.name), r.verdict, r.name), default=None)
+        assert row.verdict == (best.verdict if best else "allow") and row.rule == (best.name if best and best.is_site else None)
+        blocked += row.verdict == "block"
+    assert len(found) == len(urls) and 50 < blocked < 350

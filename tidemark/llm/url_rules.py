@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,14 +135,24 @@ def word_frequencies(addresses: DataFrame, rules: Sequence[UrlRule]) -> dict[str
     return {r["word"]: r["n"] for r in seen.groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
-def rule_index(rules: Sequence[UrlRule], frequency: dict[str, int]) -> Column:
-    """A constant map from word to the rules filed under it."""
+def rule_index(rules: Sequence[UrlRule], frequency: dict[str, int]) -> Callable[[Column], Column]:
+    """A function from a word to the rules filed under it, or null.
+
+    Spark finds a map's key by walking all keys, so words are dealt out to as
+    many small maps as there are words, and a lookup costs the same for any
+    number of rules.
+    """
     filed: dict[str, list[dict[str, object]]] = {}
     for rule in rules:
         entry = {"is_site": rule.is_site, "length": len(rule.name), "verdict": rule.verdict, "name": rule.name, "pattern": rule.pattern}
         filed.setdefault(min(rule.words, key=lambda w: (frequency.get(w, 0), w)), []).append(entry)
+    slots: list[dict[str, object]] = [{} for _ in range(max(1, len(filed)))]
+    for word, entries in filed.items():
+        slots[crc32(word.encode()) % len(slots)][word] = entries
     # Spark reads the text once, while it plans the query.
-    return F.from_json(F.lit(json.dumps(filed)), "map<string,array<struct<is_site:boolean,length:int,verdict:string,name:string,pattern:string>>>")
+    entry_type = "struct<is_site:boolean,length:int,verdict:string,name:string,pattern:string>"
+    index = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,array<{entry_type}>>>")
+    return lambda word: F.get(index, (F.crc32(word) % len(slots)).cast("int"))[word]
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], default: str = "allow") -> DataFrame:
@@ -155,7 +166,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], default: str = "allow"
     parts = urls.withColumns({"host": host, "path": path})
     address = F.concat("host", "path")
     index = rule_index(rules, word_frequencies(parts.select(address.alias("address")), rules))
-    fetched = F.flatten(F.filter(F.transform(url_words(address), lambda w: index[w]), lambda found: found.isNotNull()))
+    fetched = F.flatten(F.filter(F.transform(url_words(address), index), lambda found: found.isNotNull()))
     fitting = F.filter(fetched, lambda rule: F.rlike(address, rule["pattern"]))
     # array_max orders by the fields in turn; 'block' is greater than 'allow'.
     return (
