@@ -70,21 +70,21 @@ class BatchEncoder:
         return ids, np.add.reduceat(counts, starts) if len(starts) else counts
 
 
-def slices(texts: pa.Array) -> Iterator[range]:
-    """The rows of a column in groups of about SLICE_BYTES, a very long text being a group of its own."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[range]:
+    """The rows of a column in groups of about ``size`` bytes, a very long text being a group of its own."""
     upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         before = upto[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(upto, before + SLICE_BYTES, "right")))
+        end = max(at + 1, int(np.searchsorted(upto, before + size, "right")))
         yield range(at, end)
         at = end
 
 
-def ids_column(encoder: BatchEncoder, texts: pa.Array) -> pa.Array:
+def ids_column(encoder: BatchEncoder, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> pa.Array:
     """The ids of each text as one binary value of little-endian unsigned 32-bit integers."""
     parts = [pa.array([], pa.binary())]
-    for rows in slices(texts):
+    for rows in slices(texts, slice_bytes):
         ids, counts = encoder.encode_batch(texts.slice(rows.start, len(rows)))
         offsets = np.concatenate([[0], 4 * np.cumsum(counts)]).astype(np.int32)
         parts.append(pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]))

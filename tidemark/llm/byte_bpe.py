@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from tidemark.llm.batch_encoder import MAX_WORDS, BatchEncoder, ids_column
+from tidemark.llm.batch_encoder import BatchEncoder, ids_column
 
+# Words that a task keeps and bytes of text that it encodes at once: with less, it takes less memory and more time.
+MAX_WORDS, SLICE_BYTES = 300_000, 3 << 20
 # How text is split before merging: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -114,7 +116,7 @@ def encode_text(spark: SparkSession, text: Column, ranks_path: str, max_words: i
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BatchEncoder(tokenizer.value, max_words)
         for texts in columns:
-            yield ids_column(encoder, texts)
+            yield ids_column(encoder, texts, SLICE_BYTES)
 
     return encode(text)
 
