@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,19 @@ _SPACE_IN_RUN = re.compile(r" (?=\s|\Z)")
 _WORD_START = re.compile(r"(?= \S)")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """A worker's tokenizer, kept between its tasks, as building one leaves much memory in pieces."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class BatchEncoder:
     """Ids by a tokenizer file's content; special tokens' names in a text are ordinary text."""
 
     def __init__(self, tokenizer_json: str, max_words: int = MAX_WORDS):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        tokenizer = _tokenizer(tokenizer_json)
         self._first = WordIds(tokenizer, max_words=max_words // 8)
         self._spaced = WordIds(tokenizer, prefix=" ", max_words=max_words)
 
