@@ -65,3 +65,11 @@ def test_freshness_statuses(spark):
     assert w.status == "warn"
     (e,) = quality.source_freshness(stamps.where(F.lit(False)), "t", as_of, "feed").collect()
     assert (e.status, e.max_loaded_at) == ("error", None)
+
+
+def test_estimates_count_empty_strings_and_one_zero(spark):
+    df = spark.createDataFrame([("", 0.0, None), ("", -0.0, None), (" ", 1.5, None)], "a string, b double, c string")
+    found = profiling.approx_distinct_profile({"t": df}).collect()
+    assert [(r.column_name, r.row_count, r.approx_distinct) for r in found] == [("a", 3, 2), ("b", 3, 2), ("c", 3, 0)]
+    none = profiling.approx_distinct_profile({"t": df.where("b > 2")}).collect()
+    assert [(r.row_count, r.approx_distinct) for r in none] == [(0, 0)] * 3

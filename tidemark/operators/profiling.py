@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,11 +63,19 @@ def profile_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def column_profile(name: str, df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01) -> DataFrame:
+def _estimated_distinct(df: DataFrame, column: str, precision: int) -> Column:
+    """Distinct values by a sketch of ``2 ** precision`` registers."""
+    is_float = isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
+    # Adding zero makes -0.0 equal to 0.0; the letter keeps empty strings, which sketches pass over.
+    value = F.col(column) + F.lit(0.0) if is_float else F.col(column)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), value.cast("string")), precision))
+
+
+def column_profile(name: str, df: DataFrame, exact_distinct: bool = True, precision: int = 14) -> DataFrame:
     """One row per column: ordinal, type, row count, NULL count and distinct count.
 
-    Distinct counts are exact (``count(DISTINCT)``) or HyperLogLog++
-    estimates with relative standard deviation ``rsd``.
+    Distinct counts are exact (``count(DISTINCT)``) or HyperLogLog estimates
+    with a standard error of about ``1.04 / sqrt(2 ** precision)``.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -76,7 +84,7 @@ def column_profile(name: str, df: DataFrame, exact_distinct: bool = True, rsd: f
         if exact_distinct:
             aggs.append(F.countDistinct(F.col(c)).alias(f"d{i}"))
         else:
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
+            aggs.append(_estimated_distinct(df, c, precision).alias(f"d{i}"))
     stats = df.agg(*aggs)
     entries = F.array(
         *[
@@ -132,21 +140,7 @@ def profile_candidate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return prof.where(F.col("distinct_count") == F.col("row_count")).select("table_name", "column_name")
 
 
-def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column, with exact row counts."""
-    prof = _union([column_profile(n, df, exact_distinct=False, rsd=rsd) for n, df in tables.items()])
+def approx_distinct_profile(tables: Mapping[str, DataFrame], precision: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates per column, with exact row counts."""
+    prof = _union([column_profile(n, df, exact_distinct=False, precision=precision) for n, df in tables.items()])
     return prof.select("table_name", "column_name", "row_count", F.col("distinct_count").alias("approx_distinct"))
-
-
-PROFILE_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("ordinal", T.IntegerType()),
-        T.StructField("data_type", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("null_count", T.LongType()),
-        T.StructField("distinct_count", T.LongType()),
-        T.StructField("is_candidate_key", T.BooleanType()),
-    ]
-)
