@@ -6,7 +6,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import customers, features, incremental, marts, sales, staging
+from tidemark.operators import (
+    customers,
+    features,
+    geography,
+    incremental,
+    kpis,
+    marts,
+    model_inputs,
+    profiling,
+    references,
+    sales,
+    staging,
+)
 from tidemark.sources.raw import schema_of
 
 
@@ -197,3 +209,162 @@ def test_drift_names_missing_extra_and_changed_rows(staged):
     expected = fact.where("order_id <> 'o2'").withColumn("seller_id", seller)
     got = rows(incremental.table_drift(stored, expected, ["order_id", "order_item_id"]), "order_id")
     assert got == [("o1", 2, "changed", ["seller_id"]), ("o2", 1, "extra", []), ("o3", 1, "missing", [])]
+
+
+# Ninety-one days after the last order of c1.
+NINETY_ONE_DAYS_ON = dt.datetime(2018, 7, 2)
+
+
+def months(found):
+    """Rows whose first value is a month, with its number instead."""
+    return [(r[0].month, *r[1:]) for r in found]
+
+
+def test_revenue_counts_each_payment_of_a_valid_order_once(staged):
+    got = months(rows(kpis.payment_revenue(staged["orders"], staged["payments"]), "order_month"))
+    assert got == [(1, Decimal("26.00"), 1, 26.0), (4, Decimal("42.00"), 2, 21.0)]
+    assert rows(kpis.total_revenue(staged["orders"], staged["payments"])) == [(Decimal("68.00"), 3, pytest.approx(68 / 3))]
+    nothing = staged["orders"].where("order_status = 'canceled'")
+    assert rows(kpis.total_revenue(nothing, staged["payments"])) == [(Decimal("0.00"), 0, None)]
+
+
+def test_customers_and_units_of_a_month(staged):
+    assert months(rows(kpis.active_customers(staged["orders"]), "order_month")) == [(1, 1), (4, 2)]
+    assert months(rows(kpis.units_sold(staged["items"], staged["orders"]), "order_month")) == [(1, 2), (4, 1)]
+    ltv = features.customer_ltv(staged["orders"], staged["items"], staged["payments"])
+    assert rows(kpis.repeat_purchase_rate(ltv)) == [(2, 1, 0.5)]
+    assert rows(kpis.repeat_purchase_rate(ltv.limit(0))) == [(0, 0, None)]
+
+
+def test_review_scores_and_answers(staged):
+    assert rows(kpis.average_review_score(staged["reviews"], staged["orders"])) == [(2, 3.5)]
+    # Only the poor review is answered, a day and a half after it was written.
+    answered = F.when(F.col("review_score") == 2, F.col("review_created_at") + F.expr("interval 36 hours"))
+    reviews = staged["reviews"].withColumn("review_answered_at", answered)
+    assert months(rows(kpis.review_response_time(reviews, staged["orders"]), "review_month")) == [(1, 2, 1, 1, 1.0), (4, 5, 1, 0, None)]
+    # The seller of two units in an order has its review once.
+    assert rows(marts.seller_review_metrics(reviews, staged["items"]), "seller_id") == [("s1", 1, 2.0, 1, 1.0), ("s2", 1, 5.0, 0, 0.0)]
+
+
+def test_a_customer_is_inactive_after_more_than_ninety_days(staged):
+    day_before = NINETY_ONE_DAYS_ON - dt.timedelta(days=1)
+    assert rows(kpis.churn_rate(staged["orders"], day_before)) == [(2, 0, 0.0)]
+    assert rows(kpis.churn_rate(staged["orders"], NINETY_ONE_DAYS_ON)) == [(2, 1, 0.5)]
+    by_state = kpis.churn_by_segment(staged["orders"], staged["customers"], NINETY_ONE_DAYS_ON)
+    assert rows(by_state, "customer_state") == [("mg", 1, 0, 0.0), ("sp", 1, 1, 1.0)]
+    ltv = features.customer_ltv(staged["orders"], staged["items"], staged["payments"])
+    assert rows(kpis.retention_targets(ltv, day_before)) == []
+    assert rows(kpis.retention_targets(ltv, NINETY_ONE_DAYS_ON)) == [(1, "c1", Decimal("83.00"), ts("2018-04-02 00:01:00"), 91)]
+
+
+def test_sales_rank_puts_equal_products_in_order_of_their_ids(staged):
+    unsold = staged["products"].where("product_id = 'p3'").withColumn("product_id", F.lit("p0"))
+    got = kpis.product_sales_rank(staged["items"], staged["orders"], staged["products"].unionByName(unsold), k=3)
+    assert rows(got, "direction", "rank") == [
+        ("best", 1, "p1", 2), ("best", 2, "p2", 1), ("best", 3, "p0", 0),
+        ("worst", 1, "p0", 0), ("worst", 2, "p3", 0), ("worst", 3, "p2", 1),
+    ]
+
+
+def test_next_month_grows_by_two_percent(staged):
+    monthly = features.monthly_revenue_forecast(staged["items"], staged["orders"])
+    volume = features.order_volume_forecast(staged["orders"])
+    assert months(rows(kpis.next_month_forecast(monthly, volume))) == [(5, pytest.approx(35.7), pytest.approx(2.04))]
+    assert rows(kpis.next_month_forecast(monthly.limit(0), volume)) == []
+
+
+def test_categories_change_also_in_months_without_sales(staged):
+    tables = staged["items"], staged["orders"], staged["products"]
+    drivers = months(rows(kpis.revenue_change_drivers(*tables), "order_month", "category"))
+    assert [(m, c, int(change), int(total)) for m, c, _, _, change, total in drivers] == [
+        (2, "beleza", -24, -24), (2, "pc_gamer", 0, -24), (3, "beleza", 0, 0), (3, "pc_gamer", 0, 0), (4, "beleza", 0, 35), (4, "pc_gamer", 35, 35),
+    ]
+    growth = months(rows(kpis.category_growth(*tables), "order_month", "rank"))
+    assert [(m, c, g, r) for m, c, _, _, g, r in growth] == [
+        (2, "beleza", -1.0, 1), (2, "pc_gamer", None, 2), (3, "beleza", None, 1), (3, "pc_gamer", None, 2), (4, "beleza", None, 1), (4, "pc_gamer", None, 2),
+    ]
+
+
+def test_payment_types_share_a_month(staged):
+    got = months(rows(kpis.payment_type_mix(staged["orders"], staged["payments"]), "order_month", "payment_type"))
+    assert got == [
+        (1, "credit_card", 1, Decimal("20.00"), pytest.approx(20 / 26)),
+        (1, "voucher", 1, Decimal("6.00"), pytest.approx(6 / 26)),
+        (4, "boleto", 1, Decimal("7.00"), pytest.approx(7 / 42)),
+        (4, "credit_card", 1, Decimal("35.00"), pytest.approx(35 / 42)),
+    ]
+
+
+def test_an_order_is_late_from_the_day_after_its_estimate(staged):
+    # o1 comes two days late, o4 later on the estimated day, o2 not yet; o3 is late but cancelled.
+    hours = F.when(F.col("order_id").isin("o1", "o3"), 48).when(F.col("order_id") == "o4", 3)
+    arrived = F.col("estimated_delivery_at") + F.make_dt_interval(hours=hours)
+    orders = staged["orders"].withColumn("delivered_customer_at", arrived)
+    got = rows(kpis.delivery_performance(orders, staged["customers"]), "customer_state")
+    assert [(r[0], r[1].month, *r[2:]) for r in got] == [("mg", 4, 1, 0, 0.0, None), ("sp", 1, 1, 1, 1.0, 2.0)]
+
+
+def test_cube_counts_a_customer_once_in_every_total(staged):
+    cube = sales.sales_cube(staged["items"], staged["orders"], staged["customers"], staged["products"])
+    got = {(r[0] and r[0].month, r[1], r[2]): (int(r[3]), *r[4:]) for r in cube.collect()}
+    january, april, both = (24, 2, 1, 1), (35, 1, 1, 1), (59, 3, 2, 1)
+    expected = {(None, state, None): both for state in (None, "sp")}
+    for month, category, value in ((1, "beleza", january), (4, "pc_gamer", april)):
+        for state in (None, "sp"):
+            expected |= {(month, state, category): value, (month, state, None): value, (None, state, category): value}
+    assert got == expected
+
+
+def test_freight_by_distance(spark, staged):
+    # One degree along the equator is 111 km. The far outlier does not move a median of three points.
+    points = [(1, 0.0, 0.0), (1, 0.0, 0.0), (1, 50.0, 50.0), (2, 0.0, 1.0)]
+    places = spark.createDataFrame(points, "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double")
+    orders = staged["orders"].withColumn("delivered_customer_at", F.col("order_purchase_at") + F.expr("interval 2 minutes"))
+    tables = orders, staged["items"], staged["customers"], staged["sellers"]
+    assert rows(geography.shipping_by_distance(*tables, places), "distance_band_km") == [(0, 2, 2.0, 1.0), (100, 1, 5.0, 0.0)]
+    unknown = places.where("geolocation_zip_code_prefix = 1")
+    assert rows(geography.shipping_by_distance(*tables, unknown), "distance_band_km") == [(None, 1, 5.0, 0.0), (0, 2, 2.0, 1.0)]
+
+
+def test_order_history_numbers_versions_and_counts_repeats(staged):
+    first = staged["orders"].where("order_id = 'o1'").withColumn("updated_at", F.lit("2018-01-02").cast("timestamp_ntz"))
+    later = first.withColumns({
+        "order_status": F.lit("returned"),
+        "updated_at": F.lit("2018-01-09").cast("timestamp_ntz"),
+        "received_at": F.lit("2018-01-10").cast("timestamp_ntz"),
+        "batch_id": F.lit(1).cast("bigint"),
+    })
+    history = incremental.order_history(first, later.unionByName(later.withColumn("batch_id", F.lit(2).cast("bigint"))))
+    got = rows(history.select("version", "order_status", "valid_from", "valid_to", "is_current", "deliveries"), "version")
+    assert got == [
+        (1, "delivered", ts("2018-01-02"), ts("2018-01-09"), False, 1), (2, "returned", ts("2018-01-09"), None, True, 2)
+    ]
+
+
+def test_references_to_missing_rows_fail_and_null_does_not(staged):
+    orders = staged["orders"].withColumn("customer_id", F.when(F.col("order_id") != "o4", F.col("customer_id")))
+    tables = {"orders": orders, "customers": staged["customers"].where("customer_id = 'c1'")}
+    got = references.check_references(tables, [("orders", "customer_id", "customers", "customer_id")])
+    assert rows(got) == [("orders", "customer_id", "customers", 2, 1, False)]
+
+
+def test_keys_have_neither_nulls_nor_repeats(spark):
+    table = spark.createDataFrame([(1, 1, 1), (2, None, 1), (3, 2, 2)], "key int, gap int, twice int")
+    assert rows(profiling.profile_candidate_keys({"t": table})) == [("t", "key")]
+
+
+def test_model_inputs_of_customers_and_months(spark, staged):
+    ltv = features.customer_ltv(staged["orders"], staged["items"], staged["payments"])
+    churn = features.churn_prediction_dataset(staged["orders"])
+    per_day = pytest.approx(2 / 91)
+    assert rows(model_inputs.churn_features(churn, ltv), "customer_id") == [
+        ("c1", 91, 1, 2, 83.0, 41.5, 91, True, 41.5, per_day, 1.0, 0),
+        ("c3", None, 0, 1, 0.0, 0.0, 0, False, 0.0, 0.0, None, 0),
+    ]
+    assert rows(model_inputs.ltv_features(ltv)) == [("c1", 2, 83.0, 41.5, 91, True, 41.5, per_day)]
+    monthly = features.monthly_revenue_forecast(staged["items"], staged["orders"])
+    assert months(rows(model_inputs.forecast_features(monthly), "order_month")) == [
+        (1, 24.0, 0.0, 35.0, 0, 1, 24.0, 0.0), (4, 35.0, 24.0, 0.0, 1, 4, 11.0, 0.0)
+    ]
+    labels = spark.createDataFrame([(1,), (0,), (0,)], "churn_label int")
+    assert rows(model_inputs.balanced_class_weights(labels), "churn_label") == [(0, 2, 0.75), (1, 1, 1.5)]
