@@ -191,8 +191,8 @@ def month_category_grid(items: DataFrame, orders: DataFrame, products: DataFrame
     Items of valid orders are summed per (month, product) before the product
     lookup, so the category join sees the much smaller aggregate. The grid
     spans every calendar month from the first to the last month with
-    revenue; each category's month list is generated from the two bounds,
-    which come back from Spark as one tiny row.
+    revenue. The two bounds are a scalar subquery that reads only months; a
+    category holds one sum for each month, so its series fits in a map.
     """
     per_month_product = (
         items.select("order_id", "product_id", "total_item_value")
@@ -205,23 +205,18 @@ def month_category_grid(items: DataFrame, orders: DataFrame, products: DataFrame
         .groupBy("order_month", F.coalesce("product_category_name", F.lit("unknown")).alias("category"))
         .agg(money_sum("value").alias("revenue"))
     )
-    bounds = cells.agg(F.min("order_month").alias("lo"), F.max("order_month").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return cells.select(
-            "order_month", "category", "revenue", F.col("revenue").alias("prior_revenue")
-        ).where(F.lit(False))
-    months = F.explode(
-        F.sequence(
-            ntz_lit(bounds["lo"]).cast("date"), ntz_lit(bounds["hi"]).cast("date"), F.expr("interval 1 month")
-        ).cast("array<timestamp_ntz>")
-    )
-    grid = cells.select("category").distinct().select("category", months.alias("order_month"))
-    filled = grid.join(cells, ["order_month", "category"], "left").select(
-        "order_month", "category", F.coalesce("revenue", F.lit(0).cast(MONEY_TYPE)).alias("revenue")
+    first, last = (cells.agg(edge("order_month")).scalar() for edge in (F.min, F.max))
+    span = F.sequence(first.cast("date"), last.cast("date"), F.expr("interval 1 month")).cast("array<timestamp_ntz>")
+    dated = F.when(F.col("order_month").isNotNull(), F.struct("order_month", "revenue"))
+    series = cells.groupBy("category").agg(F.map_from_entries(F.collect_list(dated)).alias("by_month"))
+    filled = series.select("category", "by_month", F.explode(span).alias("order_month")).select(
+        "order_month",
+        "category",
+        F.coalesce(F.try_element_at("by_month", F.col("order_month")), F.lit(0).cast(MONEY_TYPE)).alias("revenue"),
     )
     prior = F.lag("revenue").over(Window.partitionBy("category").orderBy("order_month"))
     return filled.select("order_month", "category", "revenue", prior.alias("prior_revenue")).where(
-        F.col("order_month") > ntz_lit(bounds["lo"])
+        F.col("order_month") > first
     )
 
 
