@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import assistant, nearest, retrieval, vector_index
+from tidemark.operators import assistant, nearest, retrieval, vector_index, word_scores
 from tidemark.plans import assistant_jobs
 from tidemark.sources.warehouse import Warehouse
 
@@ -57,6 +58,32 @@ def test_retrieval_finds_the_phrase(spark):
     assert [(h.question_id, h.rank, h.source) for h in hits] == [(1, 1, "a.md")]
 
 
+def test_word_search_in_blocks_equals_scoring_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(word_scores, "PART_POSTINGS", 40)
+    monkeypatch.setattr(word_scores, "QUESTION_BLOCK", 3)
+    rng = random.Random(5)
+    words = ["revenue", "churn", "order", "états", "seller", "late", "review", "state", "freight"]
+    texts = {f"f{i:02}.md": " ".join(rng.choices(words, k=rng.randint(1, 8))) for i in range(50)} | {"twin.md": "late order", "again.md": "late order"}
+    asked = {i: " ".join(rng.choices([*words, "unknown"], k=rng.randint(1, 5))) for i in range(20)} | {20: "late order", 21: "Order LATE", 22: "?", 23: None}
+    chunks = retrieval.chunk_documents(docs(spark, list(texts.items())))
+    vocab = retrieval.vocabulary(chunks)
+    postings = retrieval.tfidf_index(chunks, vocab)
+    idf, weights = {r.term: r.idf for r in vocab.collect()}, {}
+    for r in postings.collect():
+        weights.setdefault(r.source, {})[r.term] = r.weight
+    expected = {}
+    for q, question in asked.items():
+        raw = {t: n * idf[t] for t, n in Counter((question or "").lower().split()).items() if t in idf}
+        norm = sum(w * w for w in raw.values()) ** 0.5
+        scores = [(-round(sum(w / norm * held.get(t, 0) for t, w in raw.items()), 6), source) for source, held in weights.items() if raw]
+        best = sorted(s for s in scores if s[0] < 0)[:4]
+        expected |= {(q, rank): source for rank, (_, source) in enumerate(best, 1)}
+    questions = spark.createDataFrame(list(asked.items()), "question_id long, question string")
+    found = retrieval.tfidf_search(postings, vocab, questions)
+    assert {(r.question_id, r["rank"]): r.source for r in found.collect()} == expected
+    assert expected[20, 1] == expected[21, 1] == "again.md"
+
+
 def test_prompt_contains_context_and_question(spark):
     chunks = spark.createDataFrame([("ltv.md", 0, "Lifetime value is the revenue a customer brings over time.")],
                                    "source string, chunk int, text string")
