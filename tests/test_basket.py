@@ -47,3 +47,26 @@ def test_recommendations_skip_bought_products(spark):
                                                schema_of("order_items")))
     got = {(r.customer_id, r.rank): (r.product_id, r.score) for r in basket.recommend_products(it, o).collect()}
     assert got == {("c1", 1): ("c", 2), ("c2", 1): ("c", 2), ("c3", 1): ("b", 2), ("c4", 1): ("b", 2)}
+
+
+def test_recommendations_match_brute_force_and_read_few_partners(spark, monkeypatch):
+    monkeypatch.setattr(basket, "LIST_PIECE", 3)
+    rng = random.Random(8)
+    # "p00" is in most baskets, so that it has by far the most partners.
+    rows = {(f"o{o:03}", f"c{rng.randrange(60):02}", p) for o in range(260) for p in ["p00"] * (o % 5 > 0) + [f"p{int(rng.random() ** 2 * 40):02}" for _ in range(rng.choice([0, 1, 1, 3]))]}
+    customer_of = {o: c for o, c, _ in sorted(rows)}
+    orders = spark.createDataFrame([(o, c, "delivered") for o, c in customer_of.items()], "order_id string, customer_id string, order_status string")
+    items = spark.createDataFrame([(o, p) for o, _, p in rows], "order_id string, product_id string")
+    bought, expected = {}, {}
+    for o, _, p in rows:
+        bought.setdefault(customer_of[o], set()).add(p)
+    pairs = brute_pairs({(o, p) for o, _, p in rows}, 2)
+    for c, products in bought.items():
+        scores = Counter()
+        for (a, b), n in pairs.items():
+            scores[b] += n * (a in products and b not in products)
+            scores[a] += n * (b in products and a not in products)
+        best = sorted((-n, q) for q, n in scores.items() if n)[:5]
+        expected |= {(c, rank): (q, -n) for rank, (n, q) in enumerate(best, 1)}
+    found = basket.recommend_products(items, orders)
+    assert {(r.customer_id, r["rank"]): (r.product_id, r.score) for r in found.collect()} == expected

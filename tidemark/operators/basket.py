@@ -17,6 +17,8 @@ from tidemark.session import ensure_checkpoint_dir
 # Products of one basket, and customers of one product, in a slice.
 BASKET_SLICE = 200
 PRODUCT_SLICE = 100_000
+# Partners of one product that are read at a time.
+LIST_PIECE = 10
 
 
 def _tasks(df: DataFrame) -> int:
@@ -91,9 +93,11 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
     """Per customer, the ``k`` unbought products most often bought with what they bought.
 
     Score of product q for customer c is the sum of pair counts between q
-    and the products c bought. Scores are summed map-side per (customer,
-    product), and the top ``k`` per customer is a partial top-k before the
-    final shuffle.
+    and the products c bought. Very many customers share a few products that
+    have very many partners. So of each customer's product with the most
+    partners, only the best partners are read: one for each product that the
+    customer has, and ``k`` more. A product behind those, if it is no partner of
+    the customer's other products, has ``k`` unbought ones before it.
     """
     valid = orders.where(valid_order()).select("order_id", "customer_id")
     bought = items.select("order_id", "product_id").join(valid, "order_id").select("customer_id", "product_id").distinct()
@@ -101,17 +105,46 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
     both_ways = pairs.select(F.col("product_a").alias("p"), F.col("product_b").alias("q"), "pair_orders").unionByName(
         pairs.select(F.col("product_b").alias("p"), F.col("product_a").alias("q"), "pair_orders")
     )
-    buyers = bought.withColumnRenamed("product_id", "p")
-    slices = _slices(buyers, "p", PRODUCT_SLICE)
-    scores = (
-        buyers.join(slices, "p")
-        .select("customer_id", "p", _own_slice("customer_id"))
+    best_first = Window.partitionBy("p").orderBy(F.col("pair_orders").desc(), F.col("q").asc())
+    ensure_checkpoint_dir(items.sparkSession)
+    partners = both_ways.withColumn("place", F.row_number().over(best_first)).checkpoint()
+
+    lists = partners.groupBy("p").agg(F.count(F.lit(1)).alias("length"))
+    buyers = bought.withColumnRenamed("product_id", "p").join(lists, "p")
+    longest = buyers.groupBy("customer_id").agg(F.max(F.struct("length", "p")).alias("longest"), F.count(F.lit(1)).alias("products"))
+    longest = longest.select("customer_id", F.col("longest.p").alias("main"), F.least("longest.length", F.col("products") + k).alias("depth"))
+
+    # All partners of the other products, with what the main product adds to their scores.
+    others = buyers.join(longest, "customer_id").where(F.col("p") != F.col("main")).select("customer_id", "main", "p")
+    slices = _slices(others, "p", PRODUCT_SLICE)
+    partial = (
+        others.join(slices, "p")
+        .select("customer_id", "main", "p", _own_slice("customer_id"))
         .repartition(_tasks(bought), "p", "slice")
-        .join(both_ways.join(slices, "p").select("p", "q", "pair_orders", _every_slice()), ["p", "slice"])
-        .groupBy("customer_id", "q")
+        .join(partners.join(slices, "p").select("p", "q", "pair_orders", _every_slice()), ["p", "slice"])
+        .where(F.col("q") != F.col("main"))
+        .groupBy("customer_id", "main", "q")
         .agg(F.sum("pair_orders").alias("score"))
+    )
+    added = partners.select(F.col("p").alias("main"), "q", "pair_orders")
+    whole = partial.join(added, ["main", "q"], "left").select(
+        "customer_id", "q", (F.col("score") + F.coalesce("pair_orders", F.lit(0))).alias("score")
+    )
+    # The main product's best partners, met piece by piece so that no list is read further than needed.
+    piece = F.floor((F.col("place") - 1) / LIST_PIECE)
+    pieces = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("depth") - 1) / LIST_PIECE)))
+    best = (
+        longest.select("customer_id", F.col("main").alias("p"), "depth", pieces.alias("piece"))
+        .join(partners.withColumn("piece", piece), ["p", "piece"])
+        .where(F.col("place") <= F.col("depth"))
+        .select("customer_id", "q", F.col("pair_orders").alias("score"))
+    )
+    # Where both have a product, the whole score is the higher one.
+    scores = (
+        whole.unionByName(best)
+        .groupBy("customer_id", "q")
+        .agg(F.max("score").alias("score"))
         .join(bought.withColumnRenamed("product_id", "q"), ["customer_id", "q"], "left_anti")
-        .where(F.col("score") > 0)
     )
     order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("q").asc())
     ranked = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
