@@ -205,6 +205,16 @@ def plain_vector(text: str):
     return vector / np.linalg.norm(vector) if vector.any() else None
 
 
+def test_vectors_are_encoded_a_few_texts_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "ENCODED_ROWS", 3)
+    texts = ["late review", "?", None, "review Review états", "", "order", "x", "a late order, late"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    found = {r.id: r.vector for r in vector_index.encode_texts(asked, "text").collect()}
+    for i, text in enumerate(texts):
+        expected = plain_vector(text or "")
+        assert found[i] is None if expected is None else np.array_equal(found[i], expected)
+
+
 def test_search_of_a_small_knowledge_base(spark):
     rng = random.Random(3)
     words = ["revenue", "churn", "Order", "états", "seller", "x", "late", "review", "state", "freight"]

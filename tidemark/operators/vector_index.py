@@ -6,18 +6,23 @@ of the whole file, which tells whether the file has changed since.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidemark.operators.nearest import nearest
 from tidemark.operators.retrieval import chunk_documents, tokens
 
 # Positions of the default encoder's vectors.
 DEFAULT_WIDTH = 384
+# Texts whose vectors are held at a time.
+ENCODED_ROWS = 500
 
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
@@ -32,11 +37,15 @@ def encode_texts(df: DataFrame, text_col: str, encoder: Encoder | None = None, w
     if encoder is None:
         places = F.transform(terms, lambda t: (F.conv(F.substring(F.md5(t.cast("binary")), 1, 8), 16, 10).cast("bigint") % width).cast("int"))
 
-        @F.pandas_udf("array<double>")
-        def encode(column: pd.Series) -> pd.Series:
-            return pd.Series([_unit(np.bincount(places, minlength=width)) if places is not None and len(places) else None for places in column])
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, ENCODED_ROWS):
+                    some = batch.slice(at, ENCODED_ROWS)
+                    vectors = _count_vectors(some["vector"], width)
+                    yield pa.RecordBatch.from_arrays([*some.columns[:-1], vectors], names=some.schema.names)
 
-        return df.withColumn("vector", encode(places))
+        schema = StructType([*df.schema.fields, StructField("vector", ArrayType(DoubleType()))])
+        return df.select("*", places.alias("vector")).mapInArrow(count, schema)
 
     @F.pandas_udf("array<double>")
     def encode_by_caller(column: pd.Series) -> pd.Series:
@@ -46,6 +55,17 @@ def encode_texts(df: DataFrame, text_col: str, encoder: Encoder | None = None, w
     return df.withColumn("vector", encode_by_caller(F.when(F.size(terms) > 0, F.col(text_col))))
 
 
+def _count_vectors(places: pa.ListArray, width: int) -> pa.ListArray:
+    """A unit vector for each row, of how often it names each place; NULL for rows that name none."""
+    named = pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False)
+    at = np.repeat(np.arange(len(named)), named) * width + pc.list_flatten(places).to_numpy(zero_copy_only=False)
+    vectors = np.bincount(at, minlength=len(named) * width).reshape(-1, width).astype(np.float64)
+    vectors = vectors[named > 0]
+    vectors /= np.sqrt((vectors * vectors).sum(1, keepdims=True))
+    ends = np.concatenate([[0], np.cumsum(named > 0)]) * width
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(vectors.ravel()), mask=pa.array(named == 0))
+
+
 def _unit(vector: np.ndarray) -> np.ndarray:
     return vector / (np.linalg.norm(vector) or 1.0)
 
