@@ -197,6 +197,12 @@ def test_vector_search_takes_any_number_of_questions_and_mixed_lengths(spark, mo
     assert {(r.question_vec_id, r["rank"]): r.vec_id for r in rough} == expected
 
 
+def test_vector_search_sends_few_copies_of_a_large_index(spark):
+    vectors = spark.range(200_000).select("id", F.array(F.rand(1)).alias("vector"))
+    sides = nearest.meetings(vectors, vectors.withColumnRenamed("id", "question"), ["id"], "question")
+    assert all(side.count() <= 10 * 200_000 for side in sides)
+
+
 def plain_vector(text: str):
     """Hashed term counts of a text of plain words, as a unit vector."""
     vector = np.zeros(384)

@@ -7,12 +7,20 @@ only its best rows, so neither side ever passes through one task or the driver.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-INDEX_PART, QUESTION_BLOCK = 4096, 1024
+# Each index row travels once for every block of questions, and each question once
+# for every part of the index. So there are only about as many meetings as keep a
+# cluster busy, unless blocks and parts would outgrow a task's memory.
+MEETINGS, SMALLEST = 64, 1024
+INDEX_PART, QUESTION_BLOCK = 32_768, 32_768
+# Distances that a task holds at a time.
+HELD_DISTANCES = 1 << 23
 # Distances closer than this share of the vectors' size can change places when computed another way.
 SLACK = 2e-6
 
@@ -20,7 +28,10 @@ SLACK = 2e-6
 def _by_length(column: pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Row numbers and matrix of the vectors of each length."""
     rows = column.combine_chunks()
-    flat, ends = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64), np.cumsum(lengths := np.diff(rows.offsets.to_numpy()))
+    flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    ends = np.cumsum(lengths := np.diff(rows.offsets.to_numpy()))
+    if len(lengths) and lengths[0] and (lengths == lengths[0]).all():
+        return {int(lengths[0]): (np.arange(len(lengths)), flat.reshape(len(lengths), -1))}
     found = {}
     for length in np.unique(lengths[lengths > 0]):
         at = np.flatnonzero(lengths == length)
@@ -41,15 +52,12 @@ def _best(question: np.ndarray, vectors: np.ndarray, rough: np.ndarray, k: int)
     return close[order], distance[order]
 
 
-def nearest(index: DataFrame, questions: DataFrame, k: int, keys: list[str], question_key: str) -> DataFrame:
-    """The ``k`` nearest index rows (``keys``, vector) of each question (``question_key``, vector).
-
-    Returns ``question_key, rank, keys, distance`` by Euclidean distance,
-    compared after rounding to 6 decimals, ties by ``keys``. Index rows whose
-    vector has another length than a question's are skipped for it.
-    """
-    parts = max(1, -(-index.count() // INDEX_PART))
-    blocks = max(1, -(-questions.count() // QUESTION_BLOCK))
+def meetings(index: DataFrame, questions: DataFrame, keys: list[str], question_key: str) -> tuple[DataFrame, DataFrame]:
+    """Questions and index rows with the ``block`` and ``part`` of every meeting that they take part in."""
+    held_rows, asked_rows = index.count(), questions.count()
+    size = max(SMALLEST, math.isqrt(held_rows * asked_rows // MEETINGS))
+    parts = max(1, -(-held_rows // min(size, INDEX_PART)))
+    blocks = max(1, -(-asked_rows // min(size, QUESTION_BLOCK)))
 
     def own(n: int, columns: list[str]) -> Column:
         return F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
@@ -59,6 +67,16 @@ def nearest(index: DataFrame, questions: DataFrame, k: int, keys: list[str], que
 
     asked = questions.select(question_key, "vector", own(blocks, [question_key]).alias("block"), every(parts).alias("part"))
     held = index.select(*keys, "vector", every(blocks).alias("block"), own(parts, keys).alias("part"))
+    return asked, held
+
+
+def nearest(index: DataFrame, questions: DataFrame, k: int, keys: list[str], question_key: str) -> DataFrame:
+    """The ``k`` nearest index rows (``keys``, vector) of each question (``question_key``, vector).
+
+    Returns ``question_key, rank, keys, distance`` by Euclidean distance,
+    compared after rounding to 6 decimals, ties by ``keys``. Index rows whose
+    vector has another length than a question's are skipped for it.
+    """
 
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by([(key, "ascending") for key in keys])
@@ -69,20 +87,26 @@ def nearest(index: DataFrame, questions: DataFrame, k: int, keys: list[str], que
                 if length not in candidates:
                     continue
                 places, others = candidates[length]
-                squares = (vectors * vectors).sum(1)[:, None] + (others * others).sum(1) - 2.0 * vectors @ others.T
-                rough = np.sqrt(np.maximum(squares, 0.0))
-                for i, question in enumerate(vectors):
-                    found, distance = _best(question, others, rough[i], k)
-                    wanted.append(np.full(len(found), at[i]))
-                    rows.append(places[found])
-                    distances.append(distance)
+                sizes, step = (others * others).sum(1), max(1, HELD_DISTANCES // len(others))
+                for first in range(0, len(vectors), step):
+                    some = vectors[first : first + step]
+                    squares = (some * some).sum(1)[:, None] + sizes - 2.0 * some @ others.T
+                    rough = np.sqrt(np.maximum(squares, 0.0))
+                    for i, question in enumerate(some):
+                        found, distance = _best(question, others, rough[i], k)
+                        wanted.append(np.full(len(found), at[first + i]))
+                        rows.append(places[found])
+                        distances.append(distance)
         taken = held.select(keys).take(pa.array(np.concatenate(rows) if rows else [], pa.int64()))
         ids = asked[question_key].take(pa.array(np.concatenate(wanted) if wanted else [], pa.int64()))
         return taken.add_column(0, question_key, ids).append_column("distance", pa.array(np.concatenate(distances) if distances else [], pa.float64()))
 
     fields = [f"`{question_key}` {questions.schema[question_key].dataType.simpleString()}"]
     fields += [f"`{key}` {index.schema[key].dataType.simpleString()}" for key in keys]
-    met = asked.groupBy("block", "part").cogroup(held.groupBy("block", "part")).applyInArrow(meet, ", ".join([*fields, "distance double"]))
+    # A fixed partition count: the work lies in the pairs, not in the size of the rows.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, held = (side.repartition(tasks, "block", "part").groupBy("block", "part") for side in meetings(index, questions, keys, question_key))
+    met = asked.cogroup(held).applyInArrow(meet, ", ".join([*fields, "distance double"]))
     order = Window.partitionBy(question_key).orderBy(F.round("distance", 6), *keys)
     ranked = met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(question_key, F.col("rank").cast("int").alias("rank"), *keys, "distance")
