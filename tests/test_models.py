@@ -133,3 +133,25 @@ def test_regression_metrics_agree_with_mllib(spark, inputs):
     for metric, value in (("mae", ours.mae), ("rmse", ours.rmse), ("r2", ours.r2)):
         ev = RegressionEvaluator(labelCol="total_revenue", predictionCol="predicted_ltv", metricName=metric)
         assert value == pytest.approx(ev.evaluate(preds), rel=1e-9)
+
+
+def test_many_rows_train_as_few_groups(spark, monkeypatch):
+    monkeypatch.setattr(models, "SINGLE_ROWS", 1000)
+    # Made up for the test: customers with three orders and more come back and spend 50 for each order.
+    orders = (F.col("id") % 6 + 1).alias("total_orders")
+    rows = spark.range(40_000).select(
+        F.concat(F.lit("c"), "id").alias("customer_id"), orders, (F.col("id") % 7 * 10.0).alias("total_revenue"),
+        (F.col("id") % 5).alias("days_since_last_order"), F.lit(9).alias("customer_age_days"),
+        F.when(F.col("id") % 4 == 0, F.lit("2024-05-01")).otherwise(F.lit("2024-01-01")).cast("timestamp_ntz").alias("cutoff"),
+        F.when(orders >= 3, 0).otherwise(1).alias("churn_label"), (orders * 50).cast("decimal(38,2)").alias("actual_spend"),
+    )
+    data = models.numeric_inputs(rows, models.SNAPSHOT_INPUTS).select("*", F.col("actual_spend").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    _, groups = models.grouped_rows(data, models.SNAPSHOT_INPUTS, False, 32)
+    assert groups.count() <= 6 * 7 * 5 * models.GROUP_SHARES
+    assert groups.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first() == data.agg(F.count("*"), F.sum("label")).first()
+    churn = models.train_churn_forecast(rows)
+    assert type(churn.model.stages[0]).__name__ == "Bucketizer"
+    assert churn.predictions.count() == 10_000
+    assert churn.predictions.where((F.col("churn_probability") > 0.5) != (F.col("churn_label") == 1)).isEmpty()
+    spend = models.train_spend_forecast(rows).predictions
+    assert spend.where(F.abs(F.col("predicted_spend") - F.col("actual_spend").cast("double")) > 10).isEmpty()
