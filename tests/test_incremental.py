@@ -143,3 +143,18 @@ def test_held_results_outlast_later_runs(spark, data_root):
     incremental_jobs.fact_sales_incremental(spark, data_dir)
     incremental_jobs.merge_order_updates(spark, data_dir)
     assert (sorted_rows(fact), sorted_rows(orders)) == before
+
+
+def test_stream_reads_a_batch_once(spark, data_root, tmp_path):
+    i = Inputs(spark, str(data_root / "sf0.001"))
+    state, target = str(tmp_path / "state"), str(tmp_path / "fact")
+    stream.initialize(spark, i.orders, i.items, state, target)
+    feed, rows_read = i.raw("order_updates"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert stream.apply_batch(spark, feed.mapInArrow(counted, feed.schema), i.items, state, target) > 0
+    assert rows_read.value == feed.count()

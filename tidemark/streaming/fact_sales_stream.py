@@ -94,7 +94,16 @@ def apply_batch(
     """Merge one batch of raw feed rows into the state and the fact; returns changed orders."""
     buckets = buckets or stored_bucket_count(spark, state_path)
     feed = stage_order_columns(raw_batch, "batch_id", "received_at").withColumn("from_feed", F.lit(1))
-    incoming = newest_versions(feed, columns=STATE_COLUMNS, rank_columns=RANK_COLUMNS)
+    # Read by several steps, each of which would otherwise read and shuffle the batch again.
+    incoming = newest_versions(feed, columns=STATE_COLUMNS, rank_columns=RANK_COLUMNS).persist()
+    try:
+        return _merge(spark, incoming, items, state_path, target_path, buckets)
+    finally:
+        incoming.unpersist()
+
+
+def _merge(spark: SparkSession, incoming: DataFrame, items: DataFrame, state_path: str, target_path: str, buckets: int) -> int:
+    """Merge the newest versions of a batch into the state and the fact; returns changed orders."""
     stored = spark.read.parquet(state_path)
     ids = broadcast_if_small(incoming.select("order_id"))
     touched_buckets = _distinct_values(incoming.select(order_bucket(buckets).alias(BUCKET_COLUMN)), BUCKET_COLUMN)
@@ -145,12 +154,7 @@ def start(
     buckets = stored_bucket_count(spark, state_path)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        # The batch is read several times (keys, buckets, merge); keep it for the batch's duration.
-        batch.persist()
-        try:
-            apply_batch(spark, batch, items, state_path, target_path, buckets)
-        finally:
-            batch.unpersist()
+        apply_batch(spark, batch, items, state_path, target_path, buckets)
 
     return (
         feed.writeStream.foreachBatch(each)
