@@ -84,6 +84,13 @@ def test_word_search_in_blocks_equals_scoring_every_pair(spark, monkeypatch):
     assert expected[20, 1] == expected[21, 1] == "again.md"
 
 
+def test_terms_of_a_chunk_stay_where_the_chunk_is(spark, capsys):
+    chunks = retrieval.chunk_documents(docs(spark, [("a.md", "late order late"), ("b.md", "early order")]))
+    retrieval.tfidf_index(chunks, retrieval.vocabulary(chunks).localCheckpoint()).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if " Exchange hashpartitioning" in line]
+    assert len(moved) == 1 and "term" not in moved[0]
+
+
 def test_prompt_contains_context_and_question(spark):
     chunks = spark.createDataFrame([("ltv.md", 0, "Lifetime value is the revenue a customer brings over time.")],
                                    "source string, chunk int, text string")
