@@ -91,6 +91,17 @@ def test_terms_of_a_chunk_stay_where_the_chunk_is(spark, capsys):
     assert len(moved) == 1 and "term" not in moved[0]
 
 
+def test_log_moves_no_answer_texts(spark, capsys):
+    answers = spark.createDataFrame([(1, True, "", "Churn is losing customers.", ["a.md"])],
+                                    "question_id long, is_safe boolean, reason string, answer string, sources array<string>")
+    questions = spark.createDataFrame([(1, "What is churn?")], "question_id long, question string")
+    log = assistant.query_log(answers.hint("merge"), questions)
+    assert log.first().answer_length == 26
+    log.explain(True)
+    logical = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert logical.index("Join") < logical.index("length(answer")
+
+
 def test_prompt_contains_context_and_question(spark):
     chunks = spark.createDataFrame([("ltv.md", 0, "Lifetime value is the revenue a customer brings over time.")],
                                    "source string, chunk int, text string")

@@ -163,13 +163,17 @@ def answer_questions(
 
 
 def query_log(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    """One log record per question: text, status, reason, answer length and sources."""
-    joined = answers.join(questions.select("question_id", "question"), "question_id", "left")
-    return joined.select(
+    """One log record per question: text, status, reason, answer length and sources.
+
+    The answers are measured before they are joined, so that their texts stay where they are.
+    """
+    outcomes = answers.select(
         "question_id",
-        "question",
         F.when(F.col("is_safe"), F.lit("answered")).otherwise(F.lit("rejected")).alias("status"),
         "reason",
         F.when(F.col("is_safe"), F.length("answer")).cast("int").alias("answer_length"),
         "sources",
     )
+    return outcomes.join(questions.select("question_id", "question"), "question_id", "left").select(
+        "question_id", "question", "status", "reason", "answer_length", "sources"
+    )
