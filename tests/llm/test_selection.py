@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import byte_gru, language_id, ngram_join, source_mix, url_rules
 from tidemark.llm.prefix_tree import Groups, PrefixTree, similar
+from tidemark.llm.shingles import shingle_set
 
 
 def brute_components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
@@ -43,6 +44,21 @@ def test_similar_documents(spark, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()} == expected
 
 
+def test_frequent_shingles_are_counted_in_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COUNTED_TOGETHER", 3)
+    often, seldom = (" ".join(f"{name}{i}" for i in range(40)) for name in "os")
+    texts = [f"{often} {seldom if i < 9 else ''} own{i}" for i in range(10)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    least, more, _ = ngram_join.frequent_shingles(docs)
+
+    def found(text, level):
+        shingles = shingle_set(text)
+        return ngram_join.is_set(level, (shingles[shingles < ngram_join.HALF] & np.uint64(ngram_join.FILTER_BITS - 1)).astype(np.int64))
+
+    assert len(found(often, least)) and found(often, least).all()
+    assert not found(seldom, least).any() and not found(often, more).any()
+
+
 def test_prefix_tree_against_all_pairs():
     rng = random.Random(3)
     for _ in range(200):

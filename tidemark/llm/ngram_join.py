@@ -15,8 +15,8 @@ all shingles, have a shingle in common. So:
    also meet the other parts.
 5. Links are closed to components.
 
-The order puts shingles last that many documents have, by levels that a tenth of
-the documents shows, and sorts by hash besides. So few documents meet over a
+The order puts shingles last that many documents have, by levels of their counts
+in all documents, and sorts by hash besides. So few documents meet over a
 passage, however many quote it. The order decides how much work there is,
 never what is found.
 
@@ -43,9 +43,11 @@ from tidemark.llm.shingles import shingle_set
 from tidemark.llm.stored import stored
 
 PERCENT = 80
-# One document in this many shows how frequent shingles are; a shingle comes the
-# later, the more of these numbers of such documents have it.
-ORDER_SHARE, FREQUENT_IN = 10, (3, 24, 192)
+# A shingle comes the later, the more of these numbers of documents have it.
+FREQUENT_IN = (10, 80, 640)
+# Shingles are counted in so many equal ranges of the lower half of all hashes, and
+# so many documents at a time are dealt out to them.
+COUNT_RANGES, HALF, COUNTED_TOGETHER = 1024, np.uint64(1 << 63), 10_000
 # Most documents and shingles that one tree takes before a centre is parted.
 TREE_DOCUMENTS, TREE_SHINGLES = 2000, 4_000_000
 # Bits of each filter of frequent shingles, shared shingles or wanted documents.
@@ -54,19 +56,29 @@ FILTER_BITS = 1 << 26
 
 
 def frequent_shingles(docs: DataFrame) -> list[np.ndarray]:
-    """A filter of shingles for each number in FREQUENT_IN, from least to most frequent."""
+    """A filter of shingles for each number in FREQUENT_IN, from least to most frequent.
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    All documents are counted. A shingle travels as four bytes, next to others of
+    its hash range, and is told apart by these and the range.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
+            for at in range(0, batch.num_rows, COUNTED_TOGETHER):
+                sets = [shingle_set(text.as_py()) for text in batch["text"][at : at + COUNTED_TOGETHER]]
                 # Beginnings lie in the lower half of the hashes, but for few documents.
-                shingles = shingle_set(text.as_py()).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(shingles[shingles >= 0])], ["shingle"])
-
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ORDER_SHARE)) == 0).select("text")
-    counts = some.mapInArrow(explode, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT_IN[0])
-    place = F.col("shingle").bitwiseAND(FILTER_BITS - 1).alias("place")
-    frequent = stored(counts.select(place, "count"), "frequent-shingles")
+                shingles = np.sort(np.concatenate([one[: np.searchsorted(one, HALF)] for one in sets]))
+                ranges, starts = np.unique(shingles // (HALF // np.uint64(COUNT_RANGES)), return_index=True)
+                parts = [part.tobytes() for part in np.split(shingles.astype(np.uint32), starts[1:])] if len(ranges) else []
+                yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), pa.array(parts, pa.binary())], ["range", "shingles"])
+
+    def count(table: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32), return_counts=True)
+        found = counts >= FREQUENT_IN[0]
+        return pa.table({"place": shingles[found].astype(np.int64) & (FILTER_BITS - 1), "count": counts[found]})
+
+    dealt = docs.select("text").mapInArrow(deal, "range int, shingles binary")
+    frequent = stored(dealt.groupBy("range").applyInArrow(count, "place long, count long"), "frequent-shingles")
     return [bitmap(frequent.where(F.col("count") >= least)) for least in FREQUENT_IN]
 
 
