@@ -102,6 +102,22 @@ def test_log_moves_no_answer_texts(spark, capsys):
     assert logical.index("Join") < logical.index("length(answer")
 
 
+def test_questions_of_the_same_words_share_their_texts(spark, data_root, capsys):
+    chunks = spark.createDataFrame([("a.md", 0, "Churn is losing customers.")], "source string, chunk int, text string")
+    asked = spark.createDataFrame([(1, "Define churn"), (2, "churn, DEFINE"), (3, "?"), (4, None)], "question_id long, question string")
+    hits = spark.createDataFrame([("churn define", 1, "a.md", 0)], "words string, rank int, source string, chunk int")
+    questions = retrieval.with_words(asked)
+    prompts = {r.question_id: r.prompt for r in assistant.build_prompts(questions, hits, chunks, key="words").collect()}
+    answers = {r.question_id: r.answer for r in assistant.extractive_answers(questions, hits, chunks, key="words").collect()}
+    assert sorted(prompts) == sorted(answers) == [1, 2, 3]
+    assert [q for q in prompts if "losing customers" in prompts[q]] == [q for q in answers if "losing customers" in answers[q]] == [1, 2]
+    for job in (assistant_jobs.build_prompts, assistant_jobs.extractive_answers):
+        result = job(spark, str(data_root / "sf0.001"))
+        capsys.readouterr()
+        result.explain()
+        assert "hashpartitioning(question_id" not in capsys.readouterr().out
+
+
 def test_prompt_contains_context_and_question(spark):
     chunks = spark.createDataFrame([("ltv.md", 0, "Lifetime value is the revenue a customer brings over time.")],
                                    "source string, chunk int, text string")

@@ -58,20 +58,27 @@ def screen_questions(questions: DataFrame, column: str = "question", patterns: S
     )
 
 
-def _ranked_blocks(hits: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per question, its hits as an array of ``(rank, source, text)`` in rank order.
+def _ranked_blocks(hits: DataFrame, chunks: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, its hits as an array of ``(rank, source, text)`` in rank order.
 
     A question has at most ``k`` hits, so the collected array is bounded.
     """
     with_text = hits.join(chunks.select("source", "chunk", "text"), ["source", "chunk"], "left")
-    return with_text.groupBy("question_id").agg(
+    return with_text.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("rank", "source", "text"))).alias("blocks")
     )
 
 
-def build_prompts(questions: DataFrame, hits: DataFrame, chunks: DataFrame, system: str = DEFAULT_SYSTEM) -> DataFrame:
-    """``question_id, prompt``: system text, the hits as context, then the question."""
-    blocks = _ranked_blocks(hits, chunks)
+def build_prompts(
+    questions: DataFrame, hits: DataFrame, chunks: DataFrame, system: str = DEFAULT_SYSTEM, key: str = "question_id"
+) -> DataFrame:
+    """``question_id, prompt``: system text, the hits as context, then the question.
+
+    ``key`` is the column of both ``questions`` and ``hits`` that tells which hits a
+    question has. Where many questions share their hits, a key that they share too
+    looks up and moves the texts once for all of them.
+    """
+    blocks = _ranked_blocks(hits, chunks, key)
     context = F.coalesce(
         F.array_join(
             F.transform(
@@ -83,8 +90,8 @@ def build_prompts(questions: DataFrame, hits: DataFrame, chunks: DataFrame, syst
         ),
         F.lit(""),
     )
-    asked = questions.where(F.col("question").isNotNull()).select("question_id", "question")
-    return asked.join(blocks, "question_id", "left").select(
+    asked = questions.where(F.col("question").isNotNull())
+    return asked.join(blocks, key, "left").select(
         "question_id",
         F.concat(
             F.lit(system + "\n\nContext:\n"), context, F.lit("\n\nUser question: "), F.col("question"), F.lit("\n\nAnswer:")
@@ -109,11 +116,11 @@ def extractive_text(blocks: Column) -> Column:
     )
 
 
-def extractive_answers(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
-    """``question_id, answer`` built from the hits without a language model."""
-    blocks = _ranked_blocks(hits, chunks)
-    asked = questions.where(F.col("question").isNotNull()).select("question_id")
-    return asked.join(blocks, "question_id", "left").select("question_id", extractive_text(F.col("blocks")).alias("answer"))
+def extractive_answers(questions: DataFrame, hits: DataFrame, chunks: DataFrame, key: str = "question_id") -> DataFrame:
+    """``question_id, answer`` built from the hits without a language model; ``key`` as in ``build_prompts``."""
+    blocks = _ranked_blocks(hits, chunks, key)
+    asked = questions.where(F.col("question").isNotNull())
+    return asked.join(blocks, key, "left").select("question_id", extractive_text(F.col("blocks")).alias("answer"))
 
 
 def generate(prompts: Column, generator: Callable[..., Sequence[str]], max_new_tokens: int = MAX_NEW_TOKENS) -> Column:
@@ -133,21 +140,22 @@ def answer_questions(
     chunks: DataFrame,
     generator: Callable[..., Sequence[str]] | None = None,
     system: str = DEFAULT_SYSTEM,
+    key: str = "question_id",
 ) -> DataFrame:
     """``question_id, is_safe, reason, answer, sources`` for every question.
 
-    ``hits`` must come from retrieval over the safe questions only. Unsafe
+    ``hits`` must come from retrieval over the safe questions only; ``key`` as in ``build_prompts``. Unsafe
     questions get a NULL answer and no sources. With a generator the answer
     is its stripped output for the prompt, falling back to the extractive
     text when empty.
     """
-    screened = questions.select("question_id", "question", screen(F.col("question")).alias("s"))
-    blocks = _ranked_blocks(hits, chunks)
-    joined = screened.join(blocks, "question_id", "left")
+    screened = questions.withColumn("s", screen(F.col("question")))
+    blocks = _ranked_blocks(hits, chunks, key)
+    joined = screened.join(blocks, key, "left")
     fallback = extractive_text(F.col("blocks"))
     if generator is not None:
         prompts = build_prompts(questions.join(screened.where("s.is_safe").select("question_id"), "question_id", "left_semi"),
-                                hits, chunks, system)
+                                hits, chunks, system, key)
         joined = joined.join(prompts, "question_id", "left")
         answer = F.coalesce(F.nullif(generate(F.col("prompt"), generator), F.lit("")), fallback)
     else:
