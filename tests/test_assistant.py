@@ -84,6 +84,17 @@ def test_word_search_in_blocks_equals_scoring_every_pair(spark, monkeypatch):
     assert expected[20, 1] == expected[21, 1] == "again.md"
 
 
+def test_word_search_moves_the_index_once(spark, capsys):
+    postings = spark.createDataFrame([("late", "a.md", 0, 0.6), ("late", "b.md", 0, 1.0), ("order", "a.md", 0, 0.8)],
+                                     "term string, source string, chunk int, weight double")
+    asked = spark.createDataFrame([("late order", "late", 0.6), ("late order", "order", 0.8)], "words string, term string, weight double")
+    found = word_scores.best_chunks(postings.coalesce(1), asked, 4)
+    assert {r.source: round(r.score, 6) for r in found.collect()} == {"a.md": 1.0, "b.md": 0.6}
+    found.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if " Exchange hashpartitioning" in line]
+    assert not [line for line in moved if "hashpartitioning(source" in line]
+
+
 def test_terms_of_a_chunk_stay_where_the_chunk_is(spark, capsys):
     chunks = retrieval.chunk_documents(docs(spark, [("a.md", "late order late"), ("b.md", "early order")]))
     retrieval.tfidf_index(chunks, retrieval.vocabulary(chunks).localCheckpoint()).explain()
