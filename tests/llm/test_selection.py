@@ -44,6 +44,19 @@ def test_similar_documents(spark, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()} == expected
 
 
+def test_only_one_of_equal_documents_meets_others(spark):
+    text, other, lone = (" ".join(f"{name}{i}" for i in range(50)) for name in "tol")
+    near = f"{text} end"
+    # Document 4 comes twice: once as a copy of 1, once as one of 7. Document 9 repeats in other letters what only 8 has.
+    rows = [(1, text), (2, text), (3, near), (4, text), (4, other), (5, near), (7, other), (8, lone), (9, lone.upper()), (None, text), (10, None), (11, ""), (12, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    described = ngram_join.features(docs, 80)
+    met = ngram_join.meetings(described, ngram_join.distinct_sets(described), 80)
+    assert {r.doc_id for r in met.collect()} == {1, 3, 4}
+    found = {(r.doc_id, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
+    assert found == {(i, 1) for i in (1, 2, 3, 4, 5, 7)} | {(8, 8), (9, 8), (None, None), (10, 10), (11, 11), (12, 12)}
+
+
 def test_frequent_shingles_are_counted_in_all_documents(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "COUNTED_TOGETHER", 3)
     often, seldom = (" ".join(f"{name}{i}" for i in range(40)) for name in "os")

Link equal documents without comparing their shingle sets

Symptom: ngram_join shuffles more per document the more documents it gets: 215 MB for 51,282 documents, 1,361 MB for 256,410.
Fix: Each document gets a digest of its shingle set. Documents with equal digests are linked to the least of them, and only that one meets other documents.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1154 -> 599 s, shuffle 1.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.42 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14861 -> 7990 s, shuffle 27.64 -> 16.19 GB, spill 6.12 -> 6.12 GB, read 30.13 -> 30.29 GB, longest task 632 -> 651 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 4576 -> 3252 s, shuffle 0.35 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.93 GB, longest task 415 -> 229 s, peak JVM execution memory of a task 111 -> 142 MB.

@@ -5,7 +5,8 @@ all shingles, have a shingle in common. So:
 
 1. Each document posts the shingles of its set's beginning.
 2. Every posted shingle names a centre: the least document that posts it. All
-   documents that share a beginning's shingle meet at that centre.
+   documents that share a beginning's shingle meet at that centre. Of documents
+   with equal sets only the least goes there; the others are linked to it.
 3. A document leaves a centre where no other document's counts of shingles by
    hash range allow enough overlap. This drops most documents that merely
    quote the same passage, at a small part of the size of their sets.
@@ -28,6 +29,7 @@ id keeps its row and links with nothing. Other columns are not read.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,12 +103,12 @@ def range_counts(elements: np.ndarray) -> np.ndarray:
 
 
 def features(docs: DataFrame, percent: int) -> DataFrame:
-    """Per document: set size, the beginning of its set and its range counts."""
+    """Per document: set size, the beginning of its set, its range counts and a digest that equal sets share."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, beginnings, counts = [], [], []
+            sizes, beginnings, counts, digests = [], [], [], []
             for text in batch["text"]:
                 elements = shingle_set(text.as_py())
                 size = len(elements)
@@ -114,10 +116,11 @@ def features(docs: DataFrame, percent: int) -> DataFrame:
                 sizes.append(size)
                 beginnings.append(start.view(np.int64))
                 counts.append(range_counts(elements).tobytes() if size else b"")
-            arrays = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(beginnings, pa.list_(pa.int64())), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "beginning", "counts"])
+                digests.append(hashlib.blake2b(elements, digest_size=16).digest())
+            arrays = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(beginnings, pa.list_(pa.int64())), pa.array(counts, pa.binary()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "size", "beginning", "counts", "digest"])
 
-    schema = "doc_id long, size long, beginning array<long>, counts binary"
+    schema = "doc_id long, size long, beginning array<long>, counts binary, digest binary"
     return stored(docs.select("doc_id", "text").mapInArrow(describe, schema), "shingle-features")
 
 
@@ -181,9 +184,15 @@ def may_match(sizes: np.ndarray, counts: list[np.ndarray], percent: int) -> np.n
     return keep
 
 
-def meetings(described: DataFrame, percent: int) -> DataFrame:
-    """Who goes into which tree: (doc_id, centre, part, parts)."""
-    posts = stored(centres(described), "centres")
+def distinct_sets(described: DataFrame) -> DataFrame:
+    """The least document with each set that is not empty: (digest, first)."""
+    known = described.where("doc_id is not null and size > 0")
+    return stored(known.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
+
+
+def meetings(described: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Who goes into which tree: (doc_id, centre, part, parts), only documents that are the first with a set."""
+    posts = stored(centres(described).join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "centres")
     load = posts.join(described.select("doc_id", "size"), "doc_id").groupBy("centre").agg(F.count("*").alias("documents"), F.sum("size").alias("shingles"))
     parts = F.ceil(F.greatest(F.col("documents") / TREE_DOCUMENTS, F.col("shingles") / TREE_SHINGLES)).cast("int")
     large = stored(load.select("centre", parts.alias("parts")).where("parts > 1"), "large-centres")
@@ -246,11 +255,13 @@ def tree_links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similarity_links(docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents, though not every pair of them."""
-    met = meetings(described, percent)
+    firsts = distinct_sets(described)
+    met = meetings(described, firsts, percent)
     sets = sets_of(docs, met)
     found = stored(tree_links(met, sets, percent), "tree-links")
     loose = found.where("parts > 1 and loose").select(F.col("a").alias("doc_id"), "centre", "parts").distinct()
-    links = found.select("a", "b")
+    copies = described.join(firsts, "digest").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    links = found.select("a", "b").unionByName(copies)
     if loose.isEmpty():
         return links
     # Each block of loose documents meets every part of its centre.
