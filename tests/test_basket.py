@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import basket
 
@@ -70,3 +71,15 @@ def test_recommendations_match_brute_force_and_read_few_partners(spark, monkeypa
         expected |= {(c, rank): (q, -n) for rank, (n, q) in enumerate(best, 1)}
     found = basket.recommend_products(items, orders)
     assert {(r.customer_id, r["rank"]): (r.product_id, r.score) for r in found.collect()} == expected
+
+
+def test_recommendations_read_sales_once(spark, tmp_path):
+    sales = [("o1", "c1", "a"), ("o1", "c1", "b"), ("o2", "c2", "a"), ("o2", "c2", "b"), ("o3", "c3", "a"), ("o3", "c3", "alone"),
+             ("o4", None, "b"), ("o5", "c5", None), (None, "c6", "a"), ("o7", "c7", "a"), ("o7", "c7", "a")]
+    spark.createDataFrame(sales, "order_id string, customer_id string, product_id string").write.parquet(f"{tmp_path}/sales")
+    items = spark.read.parquet(f"{tmp_path}/sales")
+    orders = items.select("order_id", "customer_id", F.lit("delivered").alias("order_status")).distinct()
+    found = basket.recommend_products(items, orders)
+    assert {(r.customer_id, r["rank"], r.product_id, r.score) for r in found.collect()} == {("c3", 1, "b", 2), (None, 1, "a", 2), ("c7", 1, "b", 2)}
+    # What customers bought is joined and stored before, not again for each use.
+    assert not found.inputFiles()

@@ -110,7 +110,8 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
     partners = both_ways.withColumn("place", F.row_number().over(best_first)).checkpoint()
 
     lists = partners.groupBy("p").agg(F.count(F.lit(1)).alias("length"))
-    buyers = bought.withColumnRenamed("product_id", "p").join(lists, "p")
+    # What else each customer bought has no partners and so is never recommended.
+    buyers = bought.withColumnRenamed("product_id", "p").join(lists, "p").checkpoint()
     longest = buyers.groupBy("customer_id").agg(F.max(F.struct("length", "p")).alias("longest"), F.count(F.lit(1)).alias("products"))
     longest = longest.select("customer_id", F.col("longest.p").alias("main"), F.least("longest.length", F.col("products") + k).alias("depth"))
 
@@ -144,7 +145,7 @@ def recommend_products(items: DataFrame, orders: DataFrame, k: int = 5, min_orde
         whole.unionByName(best)
         .groupBy("customer_id", "q")
         .agg(F.max("score").alias("score"))
-        .join(bought.withColumnRenamed("product_id", "q"), ["customer_id", "q"], "left_anti")
+        .join(buyers.select("customer_id", F.col("p").alias("q")), ["customer_id", "q"], "left_anti")
     )
     order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("q").asc())
     ranked = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
