@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import staging
+from tidemark.operators import features, marts, staging
 from tidemark.operators.profiling import profile_contents
 from tidemark.plans import load_jobs
 from tidemark.sources import csv_exports
@@ -82,3 +83,23 @@ def test_exports_survive_the_way_through_csv(spark, data_root, tmp_path):
     for name in RAW_TABLES:
         loaded, df = Warehouse(spark).read(name, RAW), read_raw(spark, data_dir, name).replace("", None)
         assert loaded.count() == df.count() and df.exceptAll(loaded).isEmpty()
+
+
+def test_tables_from_stored_order_totals(spark):
+    # Made-up rows: an order that comes twice, ids and values that are null, orders without items or payments.
+    orders = spark.createDataFrame(
+        [("a", "c1", "delivered", "2022-01-03"), ("a", "c1", "delivered", "2022-01-03"), ("b", "c1", "shipped", "2022-02-01"), ("c", None, "delivered", None),
+         ("d", "c2", "canceled", "2022-02-02"), ("e", "c3", None, "2022-02-02"), (None, "c2", "delivered", "2022-03-01"), ("f", "c4", "delivered", "2022-04-01")],
+        "order_id string, customer_id string, order_status string, day string",
+    ).select("*", F.col("day").cast("timestamp_ntz").alias("order_purchase_at"), F.col("day").cast("timestamp_ntz").alias("updated_at"))
+    items = spark.sql("SELECT col1 AS order_id, CAST(col2 AS decimal(19,2)) AS total_item_value FROM VALUES ('a', 3.5), ('a', 2), ('b', NULL), ('c', 7), ('d', 1), (NULL, 9)")
+    payments = spark.sql("SELECT col1 AS order_id, CAST(col2 AS decimal(18,2)) AS payment_value FROM VALUES ('a', 1), ('a', 4.5), ('c', NULL), ('f', 2), (NULL, 9)")
+    customers = spark.createDataFrame([("c1", "sp"), ("c2", "rj"), ("c4", None)], "customer_id string, customer_state string")
+    totals = marts.order_totals(orders, items, payments).checkpoint()
+    for alone, shared in (
+        (marts.revenue_summary(orders, items, payments), marts.revenue_summary(orders, items, payments, totals=totals)),
+        (marts.revenue_by_state(orders, customers, items), marts.revenue_by_state(orders, customers, items, totals)),
+        (features.customer_ltv(orders, items, payments), features.customer_ltv(orders, items, payments, totals=totals)),
+        (features.monthly_revenue_forecast(items, orders), features.monthly_revenue_forecast(items, orders, totals=totals)),
+    ):
+        assert alone.count() and sorted(map(str, alone.collect())) == sorted(map(str, shared.collect()))

Sum up each order once when refreshing the warehouse

Symptom: refresh_warehouse reads 18,845,875 rows to load and rebuild tables from 0.10 GB of exports.
Evidence: Four tables (revenue_summary, revenue_by_state, customer_ltv, monthly_revenue_forecast) each summed up items per order and joined them to the valid orders, two of them with payments too. The loaded raw tables were also counted once for a result that nobody read.
Fix: The sums per valid order are computed once (marts.order_totals), stored in the checkpoint folder and given to the four tables. The unused count is gone. Called alone, the four functions compute the sums themselves as before.
Effect: at 1 GB of input CPU 1448 -> 1215 s, shuffle 6.46 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.92 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 331 MB; at 6 GB of input CPU 5473 -> 3883 s, shuffle 39.14 -> 35.61 GB, spill 0.00 -> 0.00 GB, read 36.89 -> 29.74 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 596 -> 537 MB; with hot keys, at 1 GB of input CPU 1448 -> 1172 s, shuffle 6.37 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MONEY_TYPE, day_diff, money_sum, month_start, valid_order
-from tidemark.operators.marts import items_per_order, payments_per_order
+from tidemark.operators.marts import order_totals
 
 
 def by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def customer_ltv(
     payments: DataFrame,
     fan_out: bool = True,
     customers: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Per-customer lifetime value features over valid orders.
 
@@ -34,24 +35,19 @@ def customer_ltv(
     payments would; ``fan_out=False`` counts each once. Orders without
     items have NULL value and are skipped by the averages. With
     ``customers``, rows are per person (``customer_unique_id``) instead of
-    per customer id.
+    per customer id. ``totals`` are the stored ``order_totals`` of the orders,
+    items and payments, if at hand.
     """
-    if customers is not None:
-        orders = by_person(orders, customers)
-    items_o = items_per_order(items)
-    pays_o = payments_per_order(payments)
-    per_order = (
-        orders.where(valid_order())
-        .select("order_id", "customer_id", "order_purchase_at", "updated_at")
-        .join(items_o, "order_id", "left")
-        .join(pays_o, "order_id", "left")
-    )
+    if totals is None:
+        totals = order_totals(orders if customers is None else by_person(orders, customers), items, payments)
+    elif customers is not None:
+        totals = by_person(totals, customers)
     if fan_out:
         item_fan = F.greatest(F.coalesce("payment_rows", F.lit(0)), F.lit(1))
         pay_fan = F.greatest(F.coalesce("item_rows", F.lit(0)), F.lit(1))
     else:
         item_fan = pay_fan = F.lit(1)
-    per_order = per_order.select(
+    per_order = totals.select(
         "order_id",
         "customer_id",
         "order_purchase_at",
@@ -122,25 +118,33 @@ def churn_prediction_dataset(orders: DataFrame, gap_days: int = 90, customers: D
     )
 
 
-def monthly_item_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_item_revenue(items: DataFrame, orders: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """``order_month, revenue`` - item value of valid orders per purchase month.
 
     Items are summed per order before meeting the orders, so the join sees
     one row per order and the month aggregation is partial on every task.
+    ``totals`` are the stored ``order_totals``, if at hand.
     """
-    valid = orders.where(valid_order()).select("order_id", month_start("order_purchase_at").alias("order_month"))
-    per_order = items.groupBy("order_id").agg(F.sum("total_item_value").alias("value"))
-    return valid.join(per_order, "order_id").groupBy("order_month").agg(money_sum("value").alias("revenue"))
+    month = month_start("order_purchase_at").alias("order_month")
+    if totals is None:
+        valid = orders.where(valid_order()).select("order_id", month)
+        per_order = items.groupBy("order_id").agg(F.sum("total_item_value").alias("value"))
+        sold = valid.join(per_order, "order_id")
+    else:
+        sold = totals.where("item_rows is not null").select(month, F.col("items_value").alias("value"))
+    return sold.groupBy("order_month").agg(money_sum("value").alias("revenue"))
 
 
-def monthly_revenue_forecast(items: DataFrame, orders: DataFrame, growth: float = 1.02) -> DataFrame:
+def monthly_revenue_forecast(
+    items: DataFrame, orders: DataFrame, growth: float = 1.02, totals: DataFrame | None = None
+) -> DataFrame:
     """Monthly revenue with the neighbouring months' revenue and a naive forecast.
 
     Neighbours go by row order, so months without revenue are skipped. The
     forecast is the month's own revenue grown by ``growth`` unless the prior
     row is missing or zero. The window runs over one row per month.
     """
-    monthly = monthly_item_revenue(items, orders)
+    monthly = monthly_item_revenue(items, orders, totals)
     by_month = Window.orderBy("order_month")
     prior = F.lag("revenue").over(by_month)
     nxt = F.lead("revenue").over(by_month)

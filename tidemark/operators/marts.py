@@ -120,23 +120,37 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per valid order: its customer and times, and the sums and row counts of its items and payments.
+
+    Several marts need these rows. A job that builds more than one of them can
+    store the result and give it to each as ``totals``.
+    """
+    return (
+        orders.where(valid_order())
+        .select("order_id", "customer_id", "order_purchase_at", "updated_at")
+        .join(items_per_order(items), "order_id", "left")
+        .join(payments_per_order(payments), "order_id", "left")
+    )
+
+
 def _fan(rows: str, fan_out: bool):
     return F.greatest(F.coalesce(F.col(rows), F.lit(0)), F.lit(1)) if fan_out else F.lit(1)
 
 
-def revenue_summary(orders: DataFrame, items: DataFrame, payments: DataFrame, fan_out: bool = True) -> DataFrame:
+def revenue_summary(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, fan_out: bool = True, totals: DataFrame | None = None
+) -> DataFrame:
     """One row: distinct valid orders, revenue, average item value and active customers.
 
     With ``fan_out`` (the default) each item counts once per payment row of
     its order, reproducing a join of items to payments; ``fan_out=False``
-    counts each item once.
+    counts each item once. ``totals`` are the stored ``order_totals`` of the
+    three tables, if at hand.
     """
-    valid = orders.where(valid_order()).select("order_id", "customer_id")
-    joined = (
-        valid.join(items_per_order(items), "order_id", "left")
-        .join(payments_per_order(payments).select("order_id", "payment_rows"), "order_id", "left")
-        .withColumn("fan", _fan("payment_rows", fan_out))
-    )
+    if totals is None:
+        totals = order_totals(orders, items, payments)
+    joined = totals.withColumn("fan", _fan("payment_rows", fan_out))
     value = F.col("items_value") * F.col("fan")
     return joined.agg(
         F.countDistinct("order_id").alias("total_orders"),
@@ -182,20 +196,21 @@ def revenue_by_category(
     )
 
 
-def revenue_by_state(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+def revenue_by_state(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Revenue, distinct orders and average order value per customer state.
 
     Valid orders are reduced to one row per customer before the customer
     lookup, so a customer holding a large share of orders never skews the
     join; orders without items still count, and unknown customers form the
-    NULL state.
+    NULL state. ``totals`` are the stored ``order_totals``, if at hand.
     """
-    per_customer = (
-        orders.where(valid_order())
-        .select("order_id", "customer_id")
-        .join(items_per_order(items).select("order_id", "items_value"), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(F.sum("items_value").alias("revenue"), F.countDistinct("order_id").alias("orders"))
+    if totals is None:
+        valid = orders.where(valid_order()).select("order_id", "customer_id")
+        totals = valid.join(items_per_order(items).select("order_id", "items_value"), "order_id", "left")
+    per_customer = totals.groupBy("customer_id").agg(
+        F.sum("items_value").alias("revenue"), F.countDistinct("order_id").alias("orders")
     )
     states = per_customer.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import features, marts, profiling
 from tidemark.operators.staging_views import STAGING_QUERIES
 from tidemark.plans.warehouse_jobs import publish
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.csv_exports import load_csv_tables
 from tidemark.sources.raw import RAW_TABLES, table_path, validate_schema
 from tidemark.sources.warehouse import MARTS, RAW, STAGING, Warehouse
@@ -79,6 +80,9 @@ def refresh_from_raw(spark: SparkSession) -> DataFrame:
     staged = {name: spark.table(f"{STAGING}.{name}") for name in STAGING_QUERIES}
     o, it, p, r = staged["stg_orders"], staged["stg_order_items"], staged["stg_order_payments"], staged["stg_order_reviews"]
     c, s, pr, t = staged["stg_customers"], staged["stg_sellers"], staged["stg_products"], staged["stg_category_translation"]
+    ensure_checkpoint_dir(spark)
+    # Four tables are sums of these rows.
+    totals = marts.order_totals(o, it, p).checkpoint()
     builds = {
         "dim_customers": lambda: marts.dim_customers(c),
         "dim_sellers": lambda: marts.dim_sellers(s),
@@ -86,14 +90,14 @@ def refresh_from_raw(spark: SparkSession) -> DataFrame:
         "fact_payments": lambda: marts.fact_payments(p, o),
         "fact_reviews": lambda: marts.fact_reviews(r, o),
         "fact_sales": lambda: marts.fact_sales(it, o),
-        "revenue_summary": lambda: marts.revenue_summary(o, it, p),
+        "revenue_summary": lambda: marts.revenue_summary(o, it, p, totals=totals),
         "revenue_by_category": lambda: marts.revenue_by_category(it, pr, t),
-        "revenue_by_state": lambda: marts.revenue_by_state(o, c, it),
+        "revenue_by_state": lambda: marts.revenue_by_state(o, c, it, totals),
         "revenue_by_seller": lambda: marts.revenue_by_seller(it, o, s),
         "product_review_metrics": lambda: marts.product_review_metrics(r, it),
-        "customer_ltv": lambda: features.customer_ltv(o, it, p),
+        "customer_ltv": lambda: features.customer_ltv(o, it, p, totals=totals),
         "churn_prediction_dataset": lambda: features.churn_prediction_dataset(o),
-        "monthly_revenue_forecast": lambda: features.monthly_revenue_forecast(it, o),
+        "monthly_revenue_forecast": lambda: features.monthly_revenue_forecast(it, o, totals=totals),
         "order_volume_forecast": lambda: features.order_volume_forecast(o),
     }
     published = [(name, STAGING, df) for name, df in staged.items()]
@@ -103,5 +107,5 @@ def refresh_from_raw(spark: SparkSession) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw exports from ``data_dir``, then rebuild everything from the raw layer."""
-    ingest_raw_tables(spark, data_dir).count()
+    ingest_raw_tables(spark, data_dir)
     return refresh_from_raw(spark)
