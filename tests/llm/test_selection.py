@@ -44,6 +44,12 @@ def test_similar_documents(spark, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()} == expected
 
 
+def test_shingle_sets_ascend_without_repeats():
+    for text, size in ((None, 0), (" ", 0), ("a", 1), ("a b", 1), ("a " * 30, 1), ("a b c " * 20, 3), (" ".join(map(str, range(300))), 296)):
+        shingles = shingle_set(text)
+        assert shingles.dtype == np.uint64 and len(shingles) == size and np.array_equal(shingles, np.unique(shingles))
+
+
 def test_only_one_of_equal_documents_meets_others(spark):
     text, other, lone = (" ".join(f"{name}{i}" for i in range(50)) for name in "tol")
     near = f"{text} end"

Find the distinct shingles of a text by sorting

Symptom: Most of the CPU time of ngram_join goes into making shingle sets, at least twice for each document.
Evidence: np.unique took 0.10 of the 0.48 ms that the set of one document takes on average, sorting the same hashes 0.01 ms.
Fix: The hashes are sorted and each is compared with the one before it. The sets are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1154 -> 599 s, shuffle 1.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.42 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14861 -> 7990 s, shuffle 27.64 -> 16.19 GB, spill 6.12 -> 6.12 GB, read 30.13 -> 30.29 GB, longest task 632 -> 651 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 4576 -> 3252 s, shuffle 0.35 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.93 GB, longest task 415 -> 229 s, peak JVM execution memory of a task 111 -> 142 MB.

@@ -56,4 +56,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     joined = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         joined = _mixed(joined * np.uint64(_BASE) + words[i : len(words) - width + 1 + i])
-    return np.unique(joined)
+    # For sets of this size np.unique takes several times as long.
+    joined.sort()
+    is_new = np.ones(len(joined), bool)
+    is_new[1:] = joined[1:] != joined[:-1]
+    return joined[is_new]
